@@ -1,0 +1,11 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+
+Each statement reads the raw source tables by name and recomputes the
+query from scratch, as an independent check of the Spark jobs.
+"""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}

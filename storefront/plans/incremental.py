@@ -1,0 +1,72 @@
+"""Merging a batch of changed and new source rows into a stored Silver table.
+
+The stored table keeps, beside the Silver columns, the raw non-key values
+each row won with (``_raw``), so a later batch row can be compared with it
+by the same tie rule the full rebuild uses.  A merge writes a new version
+of the table: rows whose key is not in the batch are copied, rows whose key
+is in the batch are re-decided between the stored row and the batch's valid
+rows.  Merging the same batch again gives the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ..config import RunContext
+from ..sources.io import path_exists, write_table
+from ..sources.tables import AUDIT_BRONZE, BY_SILVER
+from .silver import order_columns, order_rule
+
+
+def _with_raw(bronze_rows: DataFrame, table: str) -> DataFrame:
+    spec = BY_SILVER[table]
+    tie = [c for c in spec.columns if c != spec.key]
+    return bronze_rows.withColumn("_raw", F.struct(*[F.col(c) for c in tie]))
+
+
+def _clean_orders(raw: DataFrame, run: RunContext) -> DataFrame:
+    return raw.select(*[expr.cast(dtype).alias(name) for name, expr, dtype in order_columns()],
+                      *AUDIT_BRONZE,
+                      F.lit(run.as_of).cast("timestamp_ntz").alias("_processed_at"),
+                      F.lit(run.run_id).alias("_silver_run_id"),
+                      "_raw")
+
+
+def _pick(rows: DataFrame, key: str, tie: list[str]) -> DataFrame:
+    order = [F.col("_loaded_at").desc()] + [F.col(f"_raw.{c}").asc_nulls_last() for c in tie]
+    w = Window.partitionBy(key).orderBy(*order)
+    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def merge_orders(spark: SparkSession, stored: DataFrame | None, batch: DataFrame,
+                 run: RunContext) -> DataFrame:
+    """The stored Silver orders after merging a Bronze batch of shop orders.
+
+    Invalid batch rows (negative or NULL total) change nothing.
+    """
+    spec = BY_SILVER["orders"]
+    tie = [c for c in spec.columns if c != spec.key]
+    valid = _clean_orders(_with_raw(batch.where(order_rule()), "orders"), run)
+    if stored is None:
+        return _pick(valid, spec.key, tie)
+    touched = valid.select(spec.key).distinct()
+    untouched = stored.join(touched, spec.key, "left_anti")
+    contested = stored.join(touched, spec.key, "left_semi").unionByName(valid)
+    return untouched.unionByName(_pick(contested, spec.key, tie))
+
+
+def merge_orders_into(spark: SparkSession, table_root: str, batch: DataFrame,
+                      run: RunContext, version: int) -> tuple[str, int]:
+    """Merge ``batch`` into version ``version - 1`` under ``table_root`` and
+    write version ``version``; rerunning a version rewrites only itself."""
+    previous = f"{table_root}/v={version - 1}"
+    stored = spark.read.parquet(previous) if version > 1 and path_exists(spark, previous) \
+        else None
+    merged = merge_orders(spark, stored, batch, run)
+    path = f"{table_root}/v={version}"
+    return path, write_table(merged, path)
+
+
+def business_columns(df: DataFrame) -> DataFrame:
+    return df.select(*[name for name, _, _ in order_columns()])

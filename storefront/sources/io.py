@@ -8,6 +8,8 @@ what the same run wrote earlier.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,9 @@ def source_exists(spark: SparkSession, source_dir: str, name: str) -> bool:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
+    local = _local_path(path)
+    if local is not None:
+        return os.path.exists(local)
     try:
         spark.read.parquet(path).schema
         return True
@@ -41,6 +46,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _local_path(path: str) -> str | None:
+    """The file-system path when ``path`` is on the local disk, else None."""
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        return None
+    return path
+
+
+def stream_glob(source_dir: str, name: str) -> str:
+    """A path pattern matching exactly one source file, for a file stream
+    (stream sources watch a folder or a pattern, not a single file)."""
+    return f"{source_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Replace the table at ``path`` and return the number of rows written."""
     obs = Observation()
