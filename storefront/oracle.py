@@ -1,11 +1,107 @@
 """Reference SQL (DuckDB dialect) for queries whose result SQL can state.
 
-Each statement reads the raw source tables by name and recomputes the
-query from scratch, as an independent check of the Spark jobs.
+Each statement reads the raw source tables by name and recomputes the query
+from scratch: a chain of CTEs rebuilds Bronze, Silver, the first-load
+dimensions and the facts, then the query's own SQL (kept beside its Spark
+code) runs on top.  This is an independent check of the Spark jobs.
 """
 
 from __future__ import annotations
 
+import re
+
+from .config import FIRST_RUN, SOURCE_SYSTEM
+from .plans import dashboards, dimensions, facts, measures, reports, silver, views
+from .sources.tables import SOURCE_TABLES
+
+_AS_OF = f"TIMESTAMP '{FIRST_RUN.as_of:%Y-%m-%d %H:%M:%S}'"
+_BREAK = r"[\s!-&(-/:-@\[-`{-~]"
+
+
+def _title_case(col: str) -> str:
+    return (f"array_to_string(list_transform(regexp_extract_all(trim({col}, ' '), "
+            f"'{_BREAK}+|[^{_BREAK[1:-1]}]+'), lambda t: upper(t[1]) || lower(t[2:])), '')")
+
+
+def _latest(args: str) -> str:
+    source, _, cond = (a.strip() for a in args.partition(","))
+    spec = next(t for t in SOURCE_TABLES if t.name == source)
+    order = ", ".join(["_loaded_at DESC"] + [f"{c} ASC NULLS LAST" for c in spec.columns
+                                              if c != spec.key])
+    where = f" WHERE {cond}" if cond else ""
+    return (f"(SELECT * FROM bronze_{source}{where} QUALIFY row_number() OVER "
+            f"(PARTITION BY {spec.key} ORDER BY {order}) = 1)")
+
+
+def _date_key(expr: str) -> str:
+    return (f"CAST(CASE WHEN CAST({expr} AS DATE) BETWEEN DATE '2022-01-01' "
+            f"AND DATE '2028-12-31' THEN year({expr}) * 10000 + month({expr}) * 100 "
+            f"+ day({expr}) ELSE -1 END AS BIGINT)")
+
+
+def _pit(args: str) -> str:
+    alias, dim_id, fact_id, ts = (a.strip() for a in args.split(","))
+    return (f"{alias}.{dim_id} = {fact_id} AND {ts} >= {alias}.valid_from "
+            f"AND ({alias}.valid_to IS NULL OR {ts} < {alias}.valid_to)")
+
+
+def render(sql: str, dim_run: str, fact_run: str) -> str:
+    sql = re.sub(r"\{tc\(([^)]*)\)\}", lambda m: _title_case(m.group(1)), sql)
+    sql = re.sub(r"\{latest\(([^)]*)\)\}", lambda m: _latest(m.group(1)), sql)
+    sql = re.sub(r"\{date_key\(([^)]*)\)\}", lambda m: _date_key(m.group(1)), sql)
+    sql = re.sub(r"\{pit\(([^)]*)\)\}", lambda m: _pit(m.group(1)), sql)
+    audit = (f"_loaded_at, _ingestion_id, _source_system, {_AS_OF} AS _processed_at, "
+             f"'{FIRST_RUN.stage('silver').run_id}' AS _silver_run_id")
+    return (sql.replace("{audit}", audit).replace("{as_of}", _AS_OF)
+               .replace("{dim_run}", dim_run).replace("{fact_run}", fact_run))
+
+
+def _chain(dim_run: str, fact_run: str) -> str:
+    ctes = []
+    for t in SOURCE_TABLES:
+        if t.name in ("inventory", "coupons"):
+            continue
+        ctes.append((f"bronze_{t.name}",
+                     f"SELECT *, {_AS_OF} AS _loaded_at, "
+                     f"'{FIRST_RUN.stage('bronze').run_id}' AS _ingestion_id, "
+                     f"'{SOURCE_SYSTEM}' AS _source_system FROM {t.name}"))
+    for name, sql in silver.SILVER_TABLES_SQL.items():
+        ctes.append((f"silver_{name}", sql))
+    ctes += [("stg_dim_customer", dimensions.STG_DIM_CUSTOMER_SQL),
+             ("stg_dim_product", dimensions.STG_DIM_PRODUCT_SQL),
+             ("dim_date", dimensions.DIM_DATE_SQL),
+             ("dim_customer", dimensions.DIM_CUSTOMER_SQL),
+             ("dim_product", dimensions.DIM_PRODUCT_SQL),
+             ("dim_campaign", dimensions.DIM_CAMPAIGN_SQL),
+             ("dim_coupon", dimensions.DIM_COUPON_SQL)]
+    ctes += list(facts.FACTS_SQL.items())
+    ctes += [("vw_sales_detail", views.VW_SALES_DETAIL_SQL),
+             ("vw_customer_360", views.VW_CUSTOMER_360_SQL)]
+    body = ",\n".join(f"{name} AS ({render(sql, dim_run, fact_run)})" for name, sql in ctes)
+    return f"WITH {body}\n"
+
+
+def _over_gold(sql: str) -> str:
+    gold = _chain(FIRST_RUN.stage("golddim").run_id, FIRST_RUN.stage("goldfact").run_id)
+    return f"{gold}SELECT * FROM ({render(sql, '', '')}) AS q"
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    """Query name -> DuckDB statement over the raw tables."""
+    out: dict[str, str] = {}
+    first_dims = _chain(FIRST_RUN.run_id, FIRST_RUN.stage("goldfact").run_id)
+    gold = _chain(FIRST_RUN.stage("golddim").run_id, FIRST_RUN.stage("goldfact").run_id)
+    for name in silver.SILVER_TABLES_SQL:
+        out[f"silver_{name}"] = f"{gold}SELECT * FROM silver_{name}"
+    for name in ("stg_dim_customer", "stg_dim_product", "dim_customer", "dim_product",
+                 "dim_campaign", "dim_coupon"):
+        out[name] = f"{first_dims}SELECT * FROM {name}"
+    for name in facts.FACTS_SQL:
+        out[name] = f"{gold}SELECT * FROM {name}"
+    out["vw_sales_detail"] = f"{gold}SELECT * FROM vw_sales_detail"
+    out["vw_customer_360"] = f"{gold}SELECT * FROM vw_customer_360"
+    for module in (reports, measures, dashboards):
+        for attr, sql in vars(module).items():
+            if attr.endswith("_SQL") and not attr.startswith("_"):
+                out[attr[:-4].lower()] = _over_gold(sql)
+    return out

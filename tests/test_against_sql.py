@@ -1,0 +1,41 @@
+"""Every query with reference SQL returns the same rows as that SQL run by
+DuckDB over the raw tables."""
+
+from __future__ import annotations
+
+import os
+
+import duckdb
+import pytest
+
+from storefront import jobs
+from storefront.oracle import oracle_queries
+
+from .conftest import assert_same_rows, data_dir
+
+QUERIES = oracle_queries()
+# Scale compared; the smallest by default to keep the suite quick.
+SCALE = os.environ.get("STOREFRONT_TEST_SCALE", "sf0.001")
+
+
+def duck(scale: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    folder = data_dir(scale)
+    for f in sorted(os.listdir(folder)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
+    return con
+
+
+@pytest.fixture(scope="module")
+def con_tiny():
+    return duck(SCALE)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_matches_sql(spark, con_tiny, name):
+    result = getattr(jobs, name)(spark, data_dir(SCALE))
+    columns = result.columns
+    expected = con_tiny.execute(
+        f"SELECT {', '.join(columns)} FROM ({QUERIES[name]}) AS q").fetchall()
+    assert_same_rows([tuple(r) for r in result.collect()], expected)
