@@ -19,8 +19,11 @@ _BREAK = r"[\s!-&(-/:-@\[-`{-~]"
 
 
 def _title_case(col: str) -> str:
+    # Unicode's full title-case mapping turns a leading sharp s into "Ss";
+    # DuckDB's upper() gives the capital sharp s instead.
     return (f"array_to_string(list_transform(regexp_extract_all(trim({col}, ' '), "
-            f"'{_BREAK}+|[^{_BREAK[1:-1]}]+'), lambda t: upper(t[1]) || lower(t[2:])), '')")
+            f"'{_BREAK}+|[^{_BREAK[1:-1]}]+'), "
+            f"lambda t: replace(upper(t[1]), 'ẞ', 'Ss') || lower(t[2:])), '')")
 
 
 def _latest(args: str) -> str:
