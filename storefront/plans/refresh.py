@@ -211,8 +211,11 @@ def _silver_frames(wh: Warehouse, silver_run_id: str, run: RunContext) -> dict[s
     from .silver import empty_silver
     tables = wh.stage_tables(silver_run_id, "silver") or {}
     frames = {n: wh.spark.read.parquet(p) for n, (p, _) in tables.items()}
-    for name in ("coupons", "inventory"):
-        frames.setdefault(name, empty_silver(wh.spark, name, run))
+    # A source that is not present yields an empty, typed Silver table, so
+    # the facts built from it are empty rather than failing.
+    for name in SILVER_BUILDERS:
+        if name not in frames:
+            frames[name] = empty_silver(wh.spark, name, run)
     return frames
 
 
