@@ -19,10 +19,20 @@ def lookup_key(fact: DataFrame, id_col: str, dim: DataFrame, dim_id: str, dim_ke
     """Type 1 lookup: the key of the dimension row with the same id, else -1."""
     keys = (dim.where(F.col(dim_id).isNotNull())
                .select(F.col(dim_id).alias("_lk_id"), F.col(dim_key).alias(out_col)))
-    keys = broadcast_if_small(keys, dim_rows)
-    return (fact.join(keys, F.col(id_col) == F.col("_lk_id"), "left")
-                .withColumn(out_col, F.coalesce(F.col(out_col), F.lit(UNKNOWN_KEY).cast("bigint")))
-                .drop("_lk_id"))
+    hinted = broadcast_if_small(keys, dim_rows)
+    if hinted is not keys:
+        joined = fact.join(hinted, F.col(id_col) == F.col("_lk_id"), "left")
+    else:
+        # Most orders carry no campaign or coupon: keep NULL ids out of the
+        # shuffle, where they would all land in one task.
+        missing = F.col(id_col).isNull()
+        unmatched = fact.where(missing).withColumn("_lk_id", F.lit(None).cast("bigint")) \
+                        .withColumn(out_col, F.lit(None).cast("bigint"))
+        joined = (fact.where(~missing).join(keys, F.col(id_col) == F.col("_lk_id"), "left")
+                      .unionByName(unmatched))
+    return (joined.withColumn(out_col, F.coalesce(F.col(out_col),
+                                                  F.lit(UNKNOWN_KEY).cast("bigint")))
+                  .drop("_lk_id"))
 
 
 def lookup_point_in_time(fact: DataFrame, id_col: str, ts_col: str, dim: DataFrame,

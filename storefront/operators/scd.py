@@ -56,7 +56,8 @@ def scd1_upsert(previous: DataFrame | None, source: DataFrame, business_key: str
     is missing from the source keep their values.  NULL ids are not loaded.
     """
     columns = unknown.columns
-    if previous is None:
+    first_load = previous is None
+    if first_load:
         previous = unknown.limit(0)
     source = source.where(F.col(business_key).isNotNull())
     audit = {"_dim_run_id": F.lit(run.run_id),
@@ -65,7 +66,8 @@ def scd1_upsert(previous: DataFrame | None, source: DataFrame, business_key: str
     joined = source.join(prev_keys, business_key, "left")
     matched = joined.where(F.col(key_col).isNotNull()).withColumns(audit).select(*columns)
     fresh = joined.where(F.col(key_col).isNull()).drop(key_col).withColumns(audit)
-    fresh = sequential_keys(fresh, business_key, key_col, _max_key(previous, key_col))
+    fresh = sequential_keys(fresh, business_key, key_col,
+                            0 if first_load else _max_key(previous, key_col))
     kept = previous.join(source.select(business_key), business_key, "left_anti")
     result = kept.select(*columns).unionByName(matched).unionByName(fresh.select(*columns))
     return with_unknown(result, unknown.withColumns(audit), key_col)
@@ -84,7 +86,8 @@ def scd2_apply(previous: DataFrame | None, staged: DataFrame, business_key: str,
     """
     columns = unknown.columns
     as_of = F.lit(run.as_of).cast("timestamp_ntz")
-    if previous is None:
+    first_load = previous is None
+    if first_load:
         previous = unknown.limit(0)
     staged = staged.where(F.col(business_key).isNotNull())
 
@@ -114,7 +117,8 @@ def scd2_apply(previous: DataFrame | None, staged: DataFrame, business_key: str,
                     .withColumn("is_current", F.lit(True))
                     .withColumn("_dim_run_id", F.lit(run.run_id))
                     .drop("_seen"))
-    opened = sequential_keys(opened, business_key, key_col, _max_key(previous, key_col))
+    opened = sequential_keys(opened, business_key, key_col,
+                             0 if first_load else _max_key(previous, key_col))
     result = closed.unionByName(opened.select(*columns))
     return with_unknown(result, unknown.withColumn("_dim_run_id", F.lit(run.run_id)), key_col)
 

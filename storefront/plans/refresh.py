@@ -122,18 +122,20 @@ class Warehouse:
 
 
 def _run_objects(wh: Warehouse, names: list[str], load: Callable[[str], tuple[str, int]],
-                 ) -> dict[str, tuple]:
-    """Load each object, concurrently; returns name -> (started, ended, path, rows, error)."""
+                 as_of=None) -> dict[str, tuple]:
+    """Load each object, concurrently; returns name -> (started, ended, path, rows, error).
+
+    Start times are never before the run's ``as_of``."""
     results: dict[str, tuple] = {}
     lock = threading.Lock()
 
     def one(name: str) -> None:
-        started = utc_now()
+        started = max(utc_now(), as_of) if as_of else utc_now()
         try:
             path, rows = load(name)
-            outcome = (started, utc_now(), path, rows, None)
+            outcome = (started, max(utc_now(), started), path, rows, None)
         except Exception as exc:
-            outcome = (started, utc_now(), None, None, _error_text(exc))
+            outcome = (started, max(utc_now(), started), None, None, _error_text(exc))
         with lock:
             results[name] = outcome
 
@@ -167,7 +169,7 @@ def bronze_ingest(wh: Warehouse, source_dir: str, run: RunContext) -> DataFrame:
         df = bronze_stamp(read_source(wh.spark, source_dir, name), run)
         return path, write_table(df, path)
 
-    results = _run_objects(wh, names, load)
+    results = _run_objects(wh, names, load, run.as_of)
     rows = [(run.run_id, run.source_system, n, s, e, c, c, _status(err), err)
             for n in names for (s, e, _, c, err) in [results[n]]]
     log = wh.write_log("bronze", run.run_id, rows, BRONZE_LOG_SCHEMA)
@@ -194,7 +196,7 @@ def silver_refresh(wh: Warehouse, bronze_run_id: str, run: RunContext) -> DataFr
         path = wh.table_path(run.run_id, "silver", name)
         return path, write_table(df, path)
 
-    results = _run_objects(wh, names, load)
+    results = _run_objects(wh, names, load, run.as_of)
     rows = [(run.run_id, n, s, e, c, _status(err), err)
             for n in names for (s, e, _, c, err) in [results[n]]]
     log = wh.write_log("silver", run.run_id, rows, SILVER_LOG_SCHEMA)
@@ -252,7 +254,7 @@ def gold_dimensions_refresh(wh: Warehouse, silver_run_id: str, run: RunContext)
         path = wh.table_path(run.run_id, "gold", name)
         return path, write_table(df, path)
 
-    results = _run_objects(wh, list(DIMENSIONS), load)
+    results = _run_objects(wh, list(DIMENSIONS), load, run.as_of)
     rows = [(run.run_id, n, s, e, c, _status(err), err)
             for n in DIMENSIONS for (s, e, _, c, err) in [results[n]]]
     log = wh.write_log("gold_dimensions", run.run_id, rows, GOLD_LOG_SCHEMA)
@@ -293,7 +295,7 @@ def gold_facts_refresh(wh: Warehouse, silver_run_id: str, dims_run_id: str,
             return path, write_table(df, path, partition_by=["event_month"])
         return path, write_table(df, path)
 
-    results = _run_objects(wh, names, load)
+    results = _run_objects(wh, names, load, run.as_of)
     rows = [(run.run_id, n, s, e, c, _status(err), err)
             for n in names for (s, e, _, c, err) in [results[n]]]
     log = wh.write_log("gold_facts", run.run_id, rows, GOLD_LOG_SCHEMA)
@@ -371,11 +373,11 @@ def gold_views_refresh(gold: Gold) -> DataFrame:
 
     Stops at the first view that fails; later views stay undefined.
     """
-    counts = []
     for name in VIEW_NAMES:
-        view = getattr(gold, name)()
-        view.createOrReplaceTempView(name)
-        counts.append((name, gold.spark.table(name).count()))
+        getattr(gold, name)().createOrReplaceTempView(name)
+    # Views are defined in order; their counts are independent jobs.
+    with ThreadPoolExecutor(max_workers=len(VIEW_NAMES)) as pool:
+        counts = list(pool.map(lambda n: (n, gold.spark.table(n).count()), VIEW_NAMES))
     return gold.spark.createDataFrame(counts, VIEW_COUNT_SCHEMA)
 
 
