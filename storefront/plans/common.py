@@ -56,11 +56,11 @@ def align(frames: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
 def side_by_side(*frames: DataFrame) -> DataFrame:
     """Put one-row aggregates next to each other in one row.
 
-    Every input has exactly one row (an ungrouped aggregate), so this is a
-    join of single rows on a constant key, broadcast, never a product of
-    data-sized inputs.
+    Every input has exactly one row (an ungrouped aggregate) with its own
+    column names.  The rows are stacked, each leaving the others' columns
+    NULL, and collapsed with ``max``: no join, so no cross product.
     """
-    out = frames[0].withColumn("_one", F.lit(1))
+    stacked = frames[0]
     for f in frames[1:]:
-        out = out.join(F.broadcast(f.withColumn("_one", F.lit(1))), "_one")
-    return out.drop("_one")
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])

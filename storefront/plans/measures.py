@@ -303,10 +303,14 @@ def star_slice(gold: Gold, measures: Sequence[str], by: Sequence[str] = (),
         frames = [a for g, a in per_fact if len(g) == len(by)]
         out = align(frames, list(by))
         for g, a in per_fact:
-            if len(g) < len(by):
-                out = out.join(F.broadcast(a), g, "left") if g else \
-                    out.join(F.broadcast(a.withColumn("_one", F.lit(1))),
-                             F.lit(1) == F.col("_one"), "left").drop("_one")
+            if len(g) < len(by) and g:
+                out = out.join(F.broadcast(a), g, "left")
+            elif not g:
+                # A fact unrelated to every grouping: its one-row total
+                # repeats on each row, attached as literals.
+                total = a.first()
+                out = out.withColumns({c: F.lit(total[c]).cast(a.schema[c].dataType)
+                                       for c in a.columns})
     else:
         out = side_by_side(*[a for _, a in per_fact]) if not by else per_fact[0][1]
     derived = {n: DERIVED[n][1](*[F.col(x) for x in DERIVED[n][0]]) for n in wanted
