@@ -226,6 +226,12 @@ def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.run_summary(_gold(spark, sf_dir).wh.read_log("bronze"))
 
 
+def silver_run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The latest five runs of the Silver run log."""
+    return quality.run_summary(_gold(spark, sf_dir).wh.read_log("silver"),
+                               run_col="silver_run_id", rows_col="row_count")
+
+
 def layer_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.layer_summary(_gold(spark, sf_dir).vw_load_runs())
 

@@ -30,7 +30,7 @@ from ..sources.schema import schema_of
 from ..config import FIRST_RUN, MAX_ERROR_CHARS, RunContext, shared_dir, utc_now
 from ..functions.dates import year_month
 from ..sources.bronze import bronze_stamp
-from ..sources.io import path_exists, read_source, source_exists, write_table
+from ..sources.io import as_source, path_exists, write_table
 from ..sources.tables import BY_SILVER, SOURCE_TABLES
 from . import dimensions as dims_mod
 from .facts import FACT_BUILDERS, DimSet
@@ -152,21 +152,24 @@ def _status(error: str | None) -> str:
 # Bronze
 
 
-def present_sources(spark: SparkSession, source_dir: str) -> list[str]:
-    return [t.name for t in SOURCE_TABLES if source_exists(spark, source_dir, t.name)]
+def present_sources(spark: SparkSession, source) -> list[str]:
+    src = as_source(source)
+    return [t.name for t in SOURCE_TABLES if src.exists(spark, t.name)]
 
 
-def bronze_ingest(wh: Warehouse, source_dir: str, run: RunContext) -> DataFrame:
+def bronze_ingest(wh: Warehouse, source, run: RunContext) -> DataFrame:
     """Snapshot every present source table into Bronze under ``run``.
 
-    Returns the run's log rows; raises StageFailed after logging when any
-    table failed (the others are still loaded).
+    ``source`` is a folder of Parquet files or a source object such as a
+    ``JdbcSource``.  Returns the run's log rows; raises StageFailed after
+    logging when any table failed (the others are still loaded).
     """
-    names = present_sources(wh.spark, source_dir)
+    src = as_source(source)
+    names = present_sources(wh.spark, src)
 
     def load(name: str) -> tuple[str, int]:
         path = wh.table_path(run.run_id, "bronze", name)
-        df = bronze_stamp(read_source(wh.spark, source_dir, name), run)
+        df = bronze_stamp(src.read(wh.spark, name), run)
         return path, write_table(df, path)
 
     results = _run_objects(wh, names, load, run.as_of)
@@ -385,7 +388,7 @@ def gold_views_refresh(gold: Gold) -> DataFrame:
 # The whole job
 
 
-def warehouse_refresh(wh: Warehouse, source_dir: str, run: RunContext) -> DataFrame:
+def warehouse_refresh(wh: Warehouse, source, run: RunContext) -> DataFrame:
     """Run the five stages in order; each starts only if the one before succeeded.
 
     A restart with the same run skips finished stages, so it ends with the
@@ -394,7 +397,7 @@ def warehouse_refresh(wh: Warehouse, source_dir: str, run: RunContext) -> DataFr
     b, s, d, f = (run.stage("bronze"), run.stage("silver"), run.stage("golddim"),
                   run.stage("goldfact"))
     if wh.stage_tables(b.run_id, "bronze") is None:
-        bronze_ingest(wh, source_dir, b)
+        bronze_ingest(wh, source, b)
     if wh.stage_tables(s.run_id, "silver") is None:
         silver_refresh(wh, b.run_id, s)
     if wh.stage_tables(d.run_id, "dimensions") is None:

@@ -34,6 +34,65 @@ def source_exists(spark: SparkSession, source_dir: str, name: str) -> bool:
     return path_exists(spark, source_path(source_dir, name))
 
 
+class ParquetSource:
+    """Source tables stored as ``<folder>/<name>.parquet``."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def exists(self, spark: SparkSession, name: str) -> bool:
+        return source_exists(spark, self.folder, name)
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return read_source(spark, self.folder, name)
+
+
+class JdbcSource:
+    """Source tables in a relational database, read in parallel.
+
+    Each table is split into ``partitions`` ranges of its key between the
+    key's minimum and maximum, so executors read slices concurrently and no
+    row passes through the driver.  Only the two bounds are fetched first.
+    """
+
+    def __init__(self, url: str, properties: dict[str, str], partitions: int = 64,
+                 schema: str | None = None, fetch_size: int = 10_000):
+        self.url = url
+        self.properties = dict(properties, fetchsize=str(fetch_size))
+        self.partitions = partitions
+        self.schema = schema
+
+    def _qualified(self, name: str) -> str:
+        return f"{self.schema}.{name}" if self.schema else name
+
+    def exists(self, spark: SparkSession, name: str) -> bool:
+        try:
+            spark.read.jdbc(self.url, f"(SELECT 1 AS x FROM {self._qualified(name)} WHERE 1 = 0) t",
+                            properties=self.properties).schema
+            return True
+        except Exception:
+            return False
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        key = BY_SOURCE[name].key
+        table = self._qualified(name)
+        bounds = spark.read.jdbc(
+            self.url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b",
+            properties=self.properties).first()
+        if bounds is None or bounds["lo"] is None:
+            return spark.read.jdbc(self.url, table, properties=self.properties)
+        df = spark.read.jdbc(self.url, table, column=key, lowerBound=int(bounds["lo"]),
+                             upperBound=int(bounds["hi"]) + 1, numPartitions=self.partitions,
+                             properties=self.properties)
+        declared = BY_SOURCE[name].schema
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
+
+
+def as_source(source) -> "ParquetSource | JdbcSource":
+    """A folder path means Parquet files; source objects pass through."""
+    return ParquetSource(source) if isinstance(source, str) else source
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
     local = _local_path(path)
