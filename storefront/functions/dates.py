@@ -11,6 +11,12 @@ from ..config import CALENDAR_END, CALENDAR_START
 from .text import col_of
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A timestamp-without-zone literal that keeps its wall-clock value under
+    any session time zone (a Python datetime literal would be shifted)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def yyyymmdd(day: Column) -> Column:
     """Integer ``yyyyMMdd`` of a date."""
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("bigint")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ..config import HISTORY_START, RunContext
+from ..functions.dates import ntz
 from .keys import sequential_keys
 
 UNKNOWN_KEY = -1
@@ -61,7 +62,7 @@ def scd1_upsert(previous: DataFrame | None, source: DataFrame, business_key: str
         previous = unknown.limit(0)
     source = source.where(F.col(business_key).isNotNull())
     audit = {"_dim_run_id": F.lit(run.run_id),
-             "_updated_at": F.lit(run.as_of).cast("timestamp_ntz")}
+             "_updated_at": ntz(run.as_of)}
     prev_keys = previous.where(F.col(business_key).isNotNull()).select(business_key, key_col)
     joined = source.join(prev_keys, business_key, "left")
     matched = joined.where(F.col(key_col).isNotNull()).withColumns(audit).select(*columns)
@@ -85,7 +86,7 @@ def scd2_apply(previous: DataFrame | None, staged: DataFrame, business_key: str,
     untracked columns leave rows as they were.
     """
     columns = unknown.columns
-    as_of = F.lit(run.as_of).cast("timestamp_ntz")
+    as_of = ntz(run.as_of)
     first_load = previous is None
     if first_load:
         previous = unknown.limit(0)
@@ -112,7 +113,7 @@ def scd2_apply(previous: DataFrame | None, staged: DataFrame, business_key: str,
                     .join(known_ids, business_key, "left")
                     .withColumn("valid_from",
                                 F.when(F.col("_seen"), as_of)
-                                 .otherwise(F.lit(HISTORY_START).cast("timestamp_ntz")))
+                                 .otherwise(ntz(HISTORY_START)))
                     .withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
                     .withColumn("is_current", F.lit(True))
                     .withColumn("_dim_run_id", F.lit(run.run_id))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import RunContext
-from ..functions.dates import date_key
+from ..functions.dates import date_key, ntz
 from ..operators.lookups import lookup_key, lookup_point_in_time
 
 
@@ -32,7 +32,7 @@ class DimSet:
 
 
 def _audit(run: RunContext) -> list:
-    return [F.lit(run.as_of).cast("timestamp_ntz").alias("_fact_loaded_at"),
+    return [ntz(run.as_of).alias("_fact_loaded_at"),
             F.lit(run.run_id).alias("_fact_run_id")]
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import RunContext
+from ..functions.dates import ntz
 from ..sources.io import path_exists, write_table
 from ..sources.tables import AUDIT_BRONZE, BY_SILVER
 from .silver import order_columns, order_rule
@@ -28,7 +29,7 @@ def _with_raw(bronze_rows: DataFrame, table: str) -> DataFrame:
 def _clean_orders(raw: DataFrame, run: RunContext) -> DataFrame:
     return raw.select(*[expr.cast(dtype).alias(name) for name, expr, dtype in order_columns()],
                       *AUDIT_BRONZE,
-                      F.lit(run.as_of).cast("timestamp_ntz").alias("_processed_at"),
+                      ntz(run.as_of).alias("_processed_at"),
                       F.lit(run.run_id).alias("_silver_run_id"),
                       "_raw")
 

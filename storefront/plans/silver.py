@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import RunContext
+from ..functions.dates import ntz
 from ..functions.text import lower_trim, title_case, trim_spaces, upper_trim
 from ..operators.cleanse import dedup_latest, floor_at_zero, keep_within
 from ..sources.tables import AUDIT_BRONZE, BY_SILVER
@@ -30,7 +31,7 @@ def _build(bronze: DataFrame, table: str, rule: Column | None,
     return rows.select(
         *[expr.cast(dtype).alias(name) for name, expr, dtype in columns],
         *AUDIT_BRONZE,
-        F.lit(run.as_of).cast("timestamp_ntz").alias("_processed_at"),
+        ntz(run.as_of).alias("_processed_at"),
         F.lit(run.run_id).alias("_silver_run_id"),
     )
 
@@ -202,10 +203,21 @@ def silver_reviews(bronze: DataFrame, run: RunContext) -> DataFrame:
 
 
 def session_seconds(start: str | Column, end: str | Column) -> Column:
-    """Whole-second boundaries crossed between two times; NULL if either is NULL."""
+    """Whole-second boundaries crossed between two times; NULL if either is NULL.
+
+    Full seconds elapsed, plus one when the end's fraction of a second is
+    below the start's.  Computed on the wall-clock values, so the session
+    time zone (and its daylight-saving jumps) never changes the result.
+    """
     start = F.col(start) if isinstance(start, str) else start
     end = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("SECOND", F.date_trunc("second", start), F.date_trunc("second", end))
+
+    def fraction(ts: Column) -> Column:
+        secs = F.extract(F.lit("SECOND"), ts)
+        return secs - F.floor(secs)
+
+    extra = F.when(fraction(end) < fraction(start), 1).otherwise(0)
+    return F.timestamp_diff("SECOND", start, end) + extra
 
 
 def session_rule() -> Column:
@@ -254,7 +266,7 @@ def empty_silver(spark: SparkSession, table: str, run: RunContext) -> DataFrame:
     spec = BY_SILVER[table]
     bronze = spark.createDataFrame([], spec.schema)
     bronze = bronze.withColumns({
-        "_loaded_at": F.lit(run.as_of).cast("timestamp_ntz"),
+        "_loaded_at": ntz(run.as_of),
         "_ingestion_id": F.lit(None).cast("string"),
         "_source_system": F.lit(None).cast("string"),
     })

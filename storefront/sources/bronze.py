@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import RunContext
+from ..functions.dates import ntz
 
 
 def bronze_stamp(df: DataFrame, run: RunContext) -> DataFrame:
@@ -15,7 +16,7 @@ def bronze_stamp(df: DataFrame, run: RunContext) -> DataFrame:
     """
     renamed = df.toDF(*[c.lower() for c in df.columns])
     return renamed.withColumns({
-        "_loaded_at": F.lit(run.as_of).cast("timestamp_ntz"),
+        "_loaded_at": ntz(run.as_of),
         "_ingestion_id": F.lit(run.run_id),
         "_source_system": F.lit(run.source_system),
     })

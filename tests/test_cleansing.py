@@ -114,3 +114,18 @@ def test_customer_age_and_case(spark):
     got = [(r["age"], r["email"], r["city"], r["gender"], r["last_name"]) for r in out.collect()]
     assert [g[0] for g in got] == [None, 13, 120, None, None]
     assert got[0][1:] == ("ann@x.com", "Springfield", "F", "O'keefe")
+
+
+def test_results_ignore_the_session_time_zone(spark):
+    """Wall-clock values stay put under a zone with daylight saving."""
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        start = dt.datetime(2024, 3, 10, 1, 30, 0, 900000)
+        rows = [(1, None, start, dt.datetime(2024, 3, 10, 3, 30, 1, 100000), "a", "b", None,
+                 "c")]
+        out = silver.silver_web_sessions(bronze(spark, "web_sessions", rows), RUN).first()
+        assert out["session_duration_sec"] == 7201
+        assert out["_processed_at"] == RUN.as_of and out["_loaded_at"] == RUN.as_of
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
