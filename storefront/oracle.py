@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 
 from .config import FIRST_RUN, SOURCE_SYSTEM
-from .plans import dashboards, dimensions, facts, measures, reports, silver, views
+from .plans import dashboards, dimensions, facts, measures, quality, reports, silver, views
 from .sources.tables import SOURCE_TABLES
 
 _AS_OF = f"TIMESTAMP '{FIRST_RUN.as_of:%Y-%m-%d %H:%M:%S}'"
@@ -103,7 +103,8 @@ def oracle_queries() -> dict[str, str]:
         out[name] = f"{gold}SELECT * FROM {name}"
     out["vw_sales_detail"] = f"{gold}SELECT * FROM vw_sales_detail"
     out["vw_customer_360"] = f"{gold}SELECT * FROM vw_customer_360"
-    for module in (reports, measures, dashboards):
+    out["dim_date"] = f"{gold}SELECT * FROM dim_date"
+    for module in (reports, measures, dashboards, quality):
         for attr, sql in vars(module).items():
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 out[attr[:-4].lower()] = _over_gold(sql)

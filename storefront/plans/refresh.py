@@ -334,8 +334,11 @@ class Gold:
     def spark(self) -> SparkSession:
         return self.wh.spark
 
+    def path(self, name: str) -> str:
+        return self._tables[name][0]
+
     def table(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self._tables[name][0])
+        df = self.spark.read.parquet(self.path(name))
         return df.drop("event_month") if "event_month" in df.columns else df
 
     def rows(self, name: str) -> int | None:

@@ -37,5 +37,6 @@ def test_query_matches_sql(spark, con_tiny, name):
     result = getattr(jobs, name)(spark, data_dir(SCALE))
     columns = result.columns
     expected = con_tiny.execute(
-        f"SELECT {', '.join(columns)} FROM ({QUERIES[name]}) AS q").fetchall()
+        f"SELECT {', '.join(f'\"{c}\"' for c in columns)} FROM ({QUERIES[name]}) AS q"
+    ).fetchall()
     assert_same_rows([tuple(r) for r in result.collect()], expected)

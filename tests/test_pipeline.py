@@ -97,3 +97,18 @@ def test_no_source_tables_fails(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     with pytest.raises(StageFailed):
         warehouse_refresh(wh, str(empty), RUN)
+
+
+def test_month_partitioned_facts_hold_the_same_rows(spark, tmp_path):
+    source = data_dir("sf0.001")
+    plain = Warehouse(spark, str(tmp_path / "plain"))
+    parted = Warehouse(spark, str(tmp_path / "parted"), partition_facts=True)
+    warehouse_refresh(plain, source, RUN)
+    warehouse_refresh(parted, source, RUN)
+    a = gold_of_run(plain, RUN).fact_sales
+    b = gold_of_run(parted, RUN).fact_sales
+    assert a.columns == b.columns
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    months = spark.read.parquet(gold_of_run(parted, RUN).path("fact_sales")) \
+                  .select("event_month").distinct().count()
+    assert months > 12
