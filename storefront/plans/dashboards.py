@@ -425,3 +425,20 @@ MARKETING_CHANNEL_REVENUE_SQL = """
     SELECT m.channel, CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS revenue
     FROM fact_sales f JOIN dim_campaign m ON f.campaign_key = m.campaign_key
     GROUP BY m.channel"""
+
+# The drill-through for the customer with the highest lifetime revenue, as
+# the packaged job chooses it.
+CUSTOMER_TIMELINE_SQL = """
+    WITH top AS (SELECT customer_id FROM vw_customer_360
+                 ORDER BY total_revenue DESC, customer_id LIMIT 1),
+         keys AS (SELECT customer_key FROM dim_customer
+                  WHERE customer_id = (SELECT customer_id FROM top))
+    SELECT 'order' AS event_type, min(order_date) AS event_time, order_id AS event_id,
+           CAST(sum(net_revenue) AS DECIMAL(22,2)) AS amount, CAST(NULL AS BIGINT) AS rating
+    FROM fact_sales WHERE customer_key IN (SELECT customer_key FROM keys) GROUP BY order_id
+    UNION ALL
+    SELECT 'return', return_date, return_id, CAST(refund_amount AS DECIMAL(22,2)), NULL
+    FROM fact_returns WHERE customer_key IN (SELECT customer_key FROM keys)
+    UNION ALL
+    SELECT 'review', review_date, review_id, NULL, rating
+    FROM fact_reviews WHERE customer_key IN (SELECT customer_key FROM keys)"""

@@ -218,3 +218,12 @@ COHORT_RETENTION_MONTHLY_SQL = """
            CAST(count(*) AS DOUBLE) / size.cohort_size AS retention
     FROM a JOIN first USING (customer_id) JOIN size USING (cm)
     GROUP BY first.cm, a.m - first.cm, size.cohort_size"""
+
+REVENUE_BY_SHIP_DATE_SQL = """
+    WITH first_ship AS (SELECT order_id, min(shipped_date) AS first_shipped
+                        FROM fact_shipments WHERE shipped_date IS NOT NULL GROUP BY order_id),
+         per_order AS (SELECT order_id, sum(net_revenue) AS r FROM fact_sales GROUP BY order_id)
+    SELECT coalesce(strftime(s.first_shipped, '%Y-%m'), 'Unshipped') AS ship_month,
+           count(*) AS orders, CAST(sum(p.r) AS DECIMAL(22,2)) AS revenue
+    FROM per_order p LEFT JOIN first_ship s ON p.order_id = s.order_id
+    GROUP BY 1 ORDER BY 1"""
