@@ -13,6 +13,7 @@ import re
 from .config import FIRST_RUN, SOURCE_SYSTEM
 from .plans import dashboards, dimensions, facts, measures, quality, reports, silver, views
 from .sources.tables import SOURCE_TABLES
+from .streaming import sessions
 
 _AS_OF = f"TIMESTAMP '{FIRST_RUN.as_of:%Y-%m-%d %H:%M:%S}'"
 _BREAK = r"[\s!-&(-/:-@\[-`{-~]"
@@ -104,7 +105,7 @@ def oracle_queries() -> dict[str, str]:
     out["vw_sales_detail"] = f"{gold}SELECT * FROM vw_sales_detail"
     out["vw_customer_360"] = f"{gold}SELECT * FROM vw_customer_360"
     out["dim_date"] = f"{gold}SELECT * FROM dim_date"
-    for module in (reports, measures, dashboards, quality):
+    for module in (reports, measures, dashboards, quality, sessions):
         for attr, sql in vars(module).items():
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 out[attr[:-4].lower()] = _over_gold(sql)

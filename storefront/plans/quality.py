@@ -288,3 +288,14 @@ RECONCILE_SILVER_SQL = " UNION ALL ".join(
                            ("payments", "payments"), ("shipments", "shipments"),
                            ("order_returns", "returns"), ("reviews", "reviews"),
                            ("web_sessions", "web_sessions")))
+
+RECONCILE_BRONZE_SQL = """
+    SELECT table_name, source_rows, bronze_rows, bronze_rows - source_rows AS diff,
+           CASE WHEN bronze_rows = source_rows THEN 'OK' ELSE 'MISMATCH' END AS status,
+           bool_and(bronze_rows = source_rows) OVER () AS all_match
+    FROM (""" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS source_rows, "
+    f"(SELECT count(*) FROM bronze_{t}) AS bronze_rows"
+    for t in ("categories", "suppliers", "products", "customers", "marketing_campaigns",
+              "shop_orders", "order_items", "payments", "shipments", "order_returns",
+              "reviews", "web_sessions")) + ")"

@@ -87,3 +87,18 @@ def latest_hourly_counts(spark: SparkSession, table_root: str) -> DataFrame:
     last = all_batches.agg(F.max("batch")).first()[0]
     return (all_batches.where(F.col("batch") == last)
             .select(F.col("window_start").cast("timestamp_ntz"), "source", "sessions"))
+
+
+# Reference SQL (DuckDB) over the Silver CTEs: once the whole source has
+# arrived, each stream equals its batch result.
+WEB_SESSIONS_STREAM_INGEST_SQL = """
+    SELECT session_id, customer_id, session_start, session_end, session_duration_sec, source,
+           medium, campaign_id, device
+    FROM silver_web_sessions"""
+
+SESSIONS_HOURLY_STREAM_SQL = """
+    SELECT date_trunc('hour', session_start) AS window_start,
+           lower(trim(source, ' ')) AS source, count(DISTINCT session_id) AS sessions
+    FROM web_sessions
+    WHERE session_end IS NULL OR session_end >= session_start
+    GROUP BY 1, 2"""
