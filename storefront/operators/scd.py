@@ -57,18 +57,17 @@ def scd1_upsert(previous: DataFrame | None, source: DataFrame, business_key: str
     is missing from the source keep their values.  NULL ids are not loaded.
     """
     columns = unknown.columns
-    first_load = previous is None
-    if first_load:
-        previous = unknown.limit(0)
     source = source.where(F.col(business_key).isNotNull())
     audit = {"_dim_run_id": F.lit(run.run_id),
              "_updated_at": ntz(run.as_of)}
+    if previous is None:
+        fresh = sequential_keys(source.withColumns(audit), business_key, key_col, 0)
+        return fresh.select(*columns).unionByName(unknown.withColumns(audit))
     prev_keys = previous.where(F.col(business_key).isNotNull()).select(business_key, key_col)
     joined = source.join(prev_keys, business_key, "left")
     matched = joined.where(F.col(key_col).isNotNull()).withColumns(audit).select(*columns)
     fresh = joined.where(F.col(key_col).isNull()).drop(key_col).withColumns(audit)
-    fresh = sequential_keys(fresh, business_key, key_col,
-                            0 if first_load else _max_key(previous, key_col))
+    fresh = sequential_keys(fresh, business_key, key_col, _max_key(previous, key_col))
     kept = previous.join(source.select(business_key), business_key, "left_anti")
     result = kept.select(*columns).unionByName(matched).unionByName(fresh.select(*columns))
     return with_unknown(result, unknown.withColumns(audit), key_col)
@@ -87,10 +86,17 @@ def scd2_apply(previous: DataFrame | None, staged: DataFrame, business_key: str,
     """
     columns = unknown.columns
     as_of = ntz(run.as_of)
-    first_load = previous is None
-    if first_load:
-        previous = unknown.limit(0)
     staged = staged.where(F.col(business_key).isNotNull())
+    unknown = unknown.withColumn("_dim_run_id", F.lit(run.run_id))
+    if previous is None:
+        # Every id is new and starts its history at the beginning of time.
+        opened = staged.withColumns({
+            "valid_from": ntz(HISTORY_START),
+            "valid_to": F.lit(None).cast("timestamp_ntz"),
+            "is_current": F.lit(True),
+            "_dim_run_id": F.lit(run.run_id)})
+        keyed = sequential_keys(opened, business_key, key_col, 0)
+        return keyed.select(*columns).unionByName(unknown)
 
     current = previous.where(F.col("is_current") & F.col(business_key).isNotNull())
     changed = (current.select(business_key, key_col, F.col(hash_col).alias("_old_hash"))
@@ -118,10 +124,9 @@ def scd2_apply(previous: DataFrame | None, staged: DataFrame, business_key: str,
                     .withColumn("is_current", F.lit(True))
                     .withColumn("_dim_run_id", F.lit(run.run_id))
                     .drop("_seen"))
-    opened = sequential_keys(opened, business_key, key_col,
-                             0 if first_load else _max_key(previous, key_col))
+    opened = sequential_keys(opened, business_key, key_col, _max_key(previous, key_col))
     result = closed.unionByName(opened.select(*columns))
-    return with_unknown(result, unknown.withColumn("_dim_run_id", F.lit(run.run_id)), key_col)
+    return with_unknown(result, unknown, key_col)
 
 
 def current_rows(dim: DataFrame) -> DataFrame:
