@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from .config import FIRST_RUN, shared_dir
 from .plans import dashboards, measures, quality, reports
 from .plans import dimensions as dims
-from .plans.refresh import (Gold, Warehouse, _fingerprint, bronze_ingest as _bronze_ingest,
-                            first_run, gold_dimensions_refresh as _gold_dims,
-                            gold_facts_refresh as _gold_facts, gold_of_run,
-                            gold_views_refresh as _gold_views, silver_refresh as _silver_refresh,
+from .plans.refresh import (Gold, Warehouse, bronze_ingest as _bronze_ingest, first_run,
+                            gold_dimensions_refresh as _gold_dims,
+                            gold_facts_refresh as _gold_facts,
+                            gold_views_refresh as _gold_views, silver_frames,
+                            silver_refresh as _silver_refresh, source_fingerprint,
                             warehouse_refresh as _warehouse_refresh)
 from .sources.io import stream_glob
 from .streaming import sessions as streams
@@ -28,7 +29,7 @@ def _gold(spark: SparkSession, sf_dir: str) -> Gold:
 
 
 def job_warehouse(spark: SparkSession, sf_dir: str, job: str) -> Warehouse:
-    root = f"{shared_dir(spark)}/storefront/{job}-{_fingerprint(sf_dir)}"
+    root = f"{shared_dir(spark)}/storefront/{job}-{source_fingerprint(sf_dir)}"
     return Warehouse(spark, root)
 
 
@@ -117,16 +118,14 @@ silver_web_sessions = _silver("web_sessions")
 
 def silver_coupons(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver coupons; empty when the source has no coupon table."""
-    from .plans.refresh import _silver_frames
     g = _gold(spark, sf_dir)
-    return _silver_frames(g.wh, g.silver_run_id, FIRST_RUN.stage("silver"))["coupons"]
+    return silver_frames(g.wh, g.silver_run_id, FIRST_RUN.stage("silver"))["coupons"]
 
 
 def silver_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver inventory; empty when the source has no inventory table."""
-    from .plans.refresh import _silver_frames
     g = _gold(spark, sf_dir)
-    return _silver_frames(g.wh, g.silver_run_id, FIRST_RUN.stage("silver"))["inventory"]
+    return silver_frames(g.wh, g.silver_run_id, FIRST_RUN.stage("silver"))["inventory"]
 
 
 # -- dimensions (first load, run r1) -------------------------------------------------

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..sources.io import read_source, source_exists
 from ..sources.tables import SOURCE_TABLES
 from .common import ratio, side_by_side
-from .refresh import Gold, Warehouse
+from .refresh import BY_SILVER_NAME, Gold, Warehouse
 
 EXPECTED_SOURCES = tuple(t.name for t in SOURCE_TABLES)
 
@@ -64,7 +64,6 @@ def reconcile_bronze(spark: SparkSession, source_dir: str, bronze: dict[str, str
 def reconcile_silver(spark: SparkSession, bronze: dict[str, str],
                      silver: dict[str, str]) -> DataFrame:
     """Bronze rows against Silver rows per Silver table, with the share kept."""
-    from .refresh import BY_SILVER_NAME
     brz = _counts(spark, {BY_SILVER_NAME[n]: spark.read.parquet(p) for n, p in bronze.items()},
                   "table_name", "bronze_rows")
     slv = _counts(spark, {n: spark.read.parquet(p) for n, p in silver.items()},

@@ -34,7 +34,7 @@ from ..sources.io import as_source, path_exists, write_table
 from ..sources.tables import BY_SILVER, SOURCE_TABLES
 from . import dimensions as dims_mod
 from .facts import FACT_BUILDERS, DimSet
-from .silver import SILVER_BUILDERS
+from .silver import SILVER_BUILDERS, empty_silver
 from .views import vw_customer_360, vw_load_runs, vw_sales_detail
 
 BRONZE_LOG_SCHEMA = schema_of(
@@ -212,8 +212,9 @@ def silver_refresh(wh: Warehouse, bronze_run_id: str, run: RunContext) -> DataFr
 BY_SILVER_NAME = {t.name: t.silver for t in SOURCE_TABLES}
 
 
-def _silver_frames(wh: Warehouse, silver_run_id: str, run: RunContext) -> dict[str, DataFrame]:
-    from .silver import empty_silver
+def silver_frames(wh: Warehouse, silver_run_id: str,
+                  run: RunContext) -> dict[str, DataFrame]:
+    """The Silver tables of a run by name; absent sources give empty typed tables."""
     tables = wh.stage_tables(silver_run_id, "silver") or {}
     frames = {n: wh.spark.read.parquet(p) for n, (p, _) in tables.items()}
     # A source that is not present yields an empty, typed Silver table, so
@@ -248,7 +249,7 @@ def build_dimension(spark: SparkSession, name: str, silver: dict[str, DataFrame]
 
 def gold_dimensions_refresh(wh: Warehouse, silver_run_id: str, run: RunContext) -> DataFrame:
     """Maintain the five dimensions from Silver, starting from the promoted state."""
-    silver = _silver_frames(wh, silver_run_id, run)
+    silver = silver_frames(wh, silver_run_id, run)
     previous = wh.previous_dimensions(run.run_id) or {}
 
     def load(name: str) -> tuple[str, int]:
@@ -285,7 +286,7 @@ def dim_set(spark: SparkSession, tables: dict[str, tuple[str, int]]) -> DimSet:
 def gold_facts_refresh(wh: Warehouse, silver_run_id: str, dims_run_id: str,
                        run: RunContext) -> DataFrame:
     """Rebuild the six facts from Silver and the dimensions of ``dims_run_id``."""
-    silver = _silver_frames(wh, silver_run_id, run)
+    silver = silver_frames(wh, silver_run_id, run)
     dims = dim_set(wh.spark, wh.stage_tables(dims_run_id, "dimensions"))
     names = list(FACT_BUILDERS)
 
@@ -426,7 +427,7 @@ _FIRST_RUNS: dict[tuple[str, str], Gold] = {}
 _FIRST_RUN_LOCK = threading.Lock()
 
 
-def _fingerprint(source_dir: str) -> str:
+def source_fingerprint(source_dir: str) -> str:
     """Identifies the source files and this code, so a stored load is reused
     only while both are unchanged."""
     h = hashlib.sha1(os.path.abspath(source_dir).encode())
@@ -446,7 +447,7 @@ def _fingerprint(source_dir: str) -> str:
 
 
 def first_run_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    root = f"{shared_dir(spark)}/storefront/first-load-{_fingerprint(source_dir)}"
+    root = f"{shared_dir(spark)}/storefront/first-load-{source_fingerprint(source_dir)}"
     partition = spark.conf.get("spark.storefront.partitionFacts", "false") == "true"
     return Warehouse(spark, root, partition_facts=partition)
 

@@ -10,7 +10,7 @@ import io
 from storefront import jobs
 from storefront.config import FIRST_RUN
 from storefront.plans.facts import FACT_BUILDERS
-from storefront.plans.refresh import _silver_frames, dim_set, first_run
+from storefront.plans.refresh import dim_set, first_run, silver_frames
 from storefront.plans.silver import silver_order_items
 from storefront.sources.bronze import bronze_stamp
 from storefront.sources.io import read_source
@@ -28,7 +28,7 @@ def plan_of(df) -> str:
 
 def test_facts_use_equi_joins_without_python(spark, tiny_dir):
     gold = first_run(spark, tiny_dir)
-    silver = _silver_frames(gold.wh, gold.silver_run_id, FIRST_RUN)
+    silver = silver_frames(gold.wh, gold.silver_run_id, FIRST_RUN)
     dims = dim_set(spark, gold.wh.stage_tables(gold.dims_run_id, "dimensions"))
     for name, (builder, _) in FACT_BUILDERS.items():
         plan = plan_of(builder(silver, dims, FIRST_RUN))
