@@ -13,17 +13,15 @@ from .reports import _revenue_by_product
 
 
 def _with_customer(gold: Gold, fact: DataFrame, *cols: str) -> DataFrame:
-    return fact.join(gold.dim_customer.select("customer_key", *cols), "customer_key")
+    return fact.join(gold.dim("dim_customer", "customer_key", *cols), "customer_key")
 
 
 def _with_product(gold: Gold, fact: DataFrame, *cols: str) -> DataFrame:
-    return fact.join(gold.dim_product.select("product_key", *cols), "product_key")
+    return fact.join(gold.dim("dim_product", "product_key", *cols), "product_key")
 
 
 def _with_campaign(gold: Gold, fact: DataFrame, *cols: str) -> DataFrame:
-    # Campaigns are a short marketing list; the key table is tiny.
-    return fact.join(F.broadcast(gold.dim_campaign.select("campaign_key", *cols)),
-                     "campaign_key")
+    return fact.join(gold.dim("dim_campaign", "campaign_key", *cols), "campaign_key")
 
 
 # -- executive -----------------------------------------------------------------

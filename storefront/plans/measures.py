@@ -49,8 +49,8 @@ def _safe_customers(gold: Gold) -> DataFrame:
     """Distinct customer ids behind the sales' customer keys; versions of one
     customer count once and the unknown member not at all."""
     keys = gold.fact_sales.select("customer_key").distinct()
-    ids = gold.dim_customer.where(F.col("customer_key") != -1).select("customer_key",
-                                                                      "customer_id")
+    ids = gold.dim("dim_customer", "customer_key", "customer_id") \
+              .where(F.col("customer_key") != -1)
     return keys.join(ids, "customer_key").agg(
         F.count_distinct("customer_id").alias("active_customers_safe"))
 
@@ -287,10 +287,7 @@ def star_slice(gold: Gold, measures: Sequence[str], by: Sequence[str] = (),
                     if column_dim[c] in related}:
             key = _DIM_KEYS[dim]
             cols = [c for c in set(group_cols) | set(filters) if column_dim[c] == dim]
-            attrs = gold.table(dim).select(key, *cols)
-            if dim in ("dim_date", "dim_campaign", "dim_coupon"):
-                attrs = F.broadcast(attrs)
-            df = df.join(attrs, key, "left")
+            df = df.join(gold.dim(dim, key, *cols), key, "left")
         for c, allowed in filters.items():
             if column_dim[c] in related:
                 df = df.where(F.col(c).isin(list(allowed)))
@@ -304,7 +301,7 @@ def star_slice(gold: Gold, measures: Sequence[str], by: Sequence[str] = (),
         out = align(frames, list(by))
         for g, a in per_fact:
             if len(g) < len(by) and g:
-                out = out.join(F.broadcast(a), g, "left")
+                out = out.join(a, g, "left")
             elif not g:
                 # A fact unrelated to every grouping: its one-row total
                 # repeats on each row, attached as literals.

@@ -30,6 +30,7 @@ from ..sources.schema import schema_of
 from ..config import FIRST_RUN, MAX_ERROR_CHARS, RunContext, shared_dir, utc_now
 from ..functions.dates import year_month
 from ..sources.bronze import bronze_stamp
+from ..operators.sizing import broadcast_if_small
 from ..sources.io import as_source, path_exists, write_table
 from ..sources.tables import BY_SILVER, SOURCE_TABLES
 from . import dimensions as dims_mod
@@ -349,6 +350,12 @@ class Gold:
     def silver(self, name: str) -> DataFrame:
         return self.table(f"silver_{name}")
 
+    def dim(self, name: str, *columns: str) -> DataFrame:
+        """Columns of a dimension for joining to facts, hinted for broadcast
+        when the row count recorded at write time is within the bound."""
+        df = self.table(name)
+        return broadcast_if_small(df.select(*columns) if columns else df, self.rows(name))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith(("dim_", "fact_")):
             return self.table(name)
@@ -364,12 +371,14 @@ class Gold:
         return vw_load_runs(*self.logs())
 
     def vw_sales_detail(self) -> DataFrame:
-        return vw_sales_detail(self.fact_sales, self.dim_date, self.dim_customer,
-                               self.dim_product, self.dim_campaign, self.dim_coupon)
+        return vw_sales_detail(self.fact_sales, self.dim_date, self.dim("dim_customer"),
+                               self.dim("dim_product"), self.dim("dim_campaign"),
+                               self.dim("dim_coupon"))
 
     def vw_customer_360(self) -> DataFrame:
         return vw_customer_360(self.fact_sales, self.fact_returns, self.fact_reviews,
-                               self.dim_customer)
+                               self.dim_customer,
+                               self.dim("dim_customer", "customer_key", "customer_id"))
 
 
 VIEW_NAMES = ("vw_load_runs", "vw_sales_detail", "vw_customer_360")

@@ -33,7 +33,7 @@ def monthly_revenue_margin(gold: Gold) -> DataFrame:
 def _revenue_by_product(gold: Gold, *group: str) -> DataFrame:
     per_key = (gold.fact_sales.groupBy("product_key")
                .agg(F.sum("net_revenue").alias("r"), F.sum("quantity").alias("u")))
-    products = gold.dim_product.select("product_key", "product_name", "category_name")
+    products = gold.dim("dim_product", "product_key", "product_name", "category_name")
     return (per_key.join(products, "product_key").groupBy(*group)
             .agg(dec(F.sum("r"), 22).alias("revenue"), F.sum("u").cast("bigint").alias("units")))
 
@@ -50,7 +50,7 @@ def revenue_by_country(gold: Gold) -> DataFrame:
     """Distinct orders and net revenue by the customer's country at order time."""
     per_order = (gold.fact_sales.groupBy("customer_key", "order_id")
                  .agg(F.sum("net_revenue").alias("r")))
-    customers = gold.dim_customer.select("customer_key", "country")
+    customers = gold.dim("dim_customer", "customer_key", "country")
     return (per_order.join(customers, "customer_key").groupBy("country")
             .agg(F.count_distinct("order_id").alias("orders"),
                  dec(F.sum("r"), 22).alias("revenue"))
@@ -69,7 +69,7 @@ def category_sales_vs_refunds(gold: Gold) -> DataFrame:
     per_key = (joined.groupBy("product_key")
                .agg(F.sum(F.col("net_revenue") * F.coalesce("_matches", F.lit(1))).alias("s"),
                     F.sum("_ref").alias("f")))
-    products = gold.dim_product.select("product_key", "category_name")
+    products = gold.dim("dim_product", "product_key", "category_name")
     return (per_key.join(products, "product_key").groupBy("category_name")
             .agg(dec(F.sum("s"), 22).alias("sales_revenue"),
                  dec(F.coalesce(F.sum("f"), F.lit(0)), 20).alias("refunds"))
@@ -126,8 +126,8 @@ def approx_order_value_quantiles(gold: Gold, accuracy: int = 10000) -> DataFrame
 
 def cohort_retention_monthly(gold: Gold) -> DataFrame:
     """Share of each first-order-month cohort buying again in each later month."""
-    ids = gold.dim_customer.where(F.col("customer_key") != -1).select("customer_key",
-                                                                      "customer_id")
+    ids = gold.dim("dim_customer", "customer_key", "customer_id") \
+              .where(F.col("customer_key") != -1)
     months = _calendar(gold).where(F.col("date_key") != -1).select(
         "date_key", (F.col("year") * 12 + F.col("month_num") - 1).alias("m"))
     active = (gold.fact_sales.where((F.col("customer_key") != -1) & (F.col("date_key") != -1))

@@ -100,8 +100,9 @@ def _gold_stub(spark, sales_rows, returns_rows=()):
     returns = spark.createDataFrame(
         list(returns_rows), "order_id bigint, product_key bigint, refund_amount decimal(10,2)")
     products = spark.createDataFrame([(1, "Mugs")], "product_key bigint, category_name string")
-    return SimpleNamespace(fact_sales=sales, fact_returns=returns, dim_product=products,
-                           dim_date=dims.dim_date(spark))
+    tables = {"fact_sales": sales, "fact_returns": returns, "dim_product": products,
+              "dim_date": dims.dim_date(spark)}
+    return SimpleNamespace(**tables, dim=lambda name, *cols: tables[name].select(*cols))
 
 
 def test_growth_measures_over_a_gap(spark):
