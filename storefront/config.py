@@ -41,7 +41,7 @@ class RunContext:
         return replace(self, run_id=f"{prefix}_{self.run_id}")
 
 
-# Parameters of the reference first load used by the packaged jobs.
+# Run id and clock of the first load that the packaged jobs build.
 FIRST_RUN = RunContext("r1", dt.datetime(2026, 2, 1))
 
 

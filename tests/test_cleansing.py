@@ -108,6 +108,7 @@ def test_order_item_totals(spark):
 
 
 def test_customer_age_and_case(spark):
+    # Made-up customers for the test.
     rows = [(i, "ann", "o'keefe", " ANN@X.COM ", None, "usa", "texas", "  springfield ", age,
              " f") for i, age in enumerate([12, 13, 120, 121, None])]
     out = silver.silver_customers(bronze(spark, "customers", rows), RUN).orderBy("customer_id")

@@ -25,6 +25,7 @@ def customers(spark, rows):
 
 
 def ann(city="Austin", signup=dt.date(2020, 1, 1), cid=1):
+    # A made-up customer for the test.
     return (cid, "Ann", "Lee", "ann@x.com", signup, "Usa", "Texas", city, 30, "F")
 
 
