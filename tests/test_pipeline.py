@@ -111,3 +111,21 @@ def test_month_partitioned_facts_hold_the_same_rows(spark, tmp_path):
     months = spark.read.parquet(gold_of_run(parted, RUN).path("fact_sales")) \
                   .select("event_month").distinct().count()
     assert months > 12
+
+
+def test_results_do_not_depend_on_partitioning(spark, tmp_path):
+    source = data_dir("sf0.001")
+    default = Warehouse(spark, str(tmp_path / "a"))
+    warehouse_refresh(default, source, RUN)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        other = Warehouse(spark, str(tmp_path / "b"), parallelism=1)
+        warehouse_refresh(other, source, RUN)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    for name in ("dim_customer", "dim_product", "dim_campaign", "fact_sales", "fact_returns",
+                 "fact_web_sessions"):
+        a = gold_of_run(default, RUN).table(name)
+        b = gold_of_run(other, RUN).table(name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
