@@ -67,6 +67,9 @@ def build_session(master: str | None = None, app_name: str = "storefront",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Independent table loads run as concurrent jobs; share the
+               # executors between them instead of queueing behind the largest.
+               .config("spark.scheduler.mode", "FAIR")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.parquet.inferTimestampNTZ.enabled", "true"))
     if shuffle_partitions:
