@@ -130,36 +130,47 @@ def _growth(current: Column, prior: Column) -> Column:
     return ratio(F.coalesce(current, F.lit(0)) - prior, prior)
 
 
-def revenue_yoy(gold: Gold) -> DataFrame:
+def _months_between(df: DataFrame, first_month: str | None,
+                    last_month: str | None) -> DataFrame:
+    if first_month:
+        df = df.where(F.col("year_month") >= first_month)
+    if last_month:
+        df = df.where(F.col("year_month") <= last_month)
+    return df
+
+
+def revenue_yoy(gold: Gold, first_month: str | None = None,
+                last_month: str | None = None) -> DataFrame:
+    """Revenue against the same month a year earlier.  A month filter keeps
+    rows after the prior-year values are taken, so January still sees the
+    January before."""
     m = _shifted(monthly_revenue(gold), 12, "revenue_py")
-    return (m.select("year_month", "revenue", "revenue_py",
-                     _growth(F.col("revenue"), F.col("revenue_py")).alias("yoy_pct"))
-            .orderBy("year_month"))
+    out = m.select("year_month", "revenue", "revenue_py",
+                   _growth(F.col("revenue"), F.col("revenue_py")).alias("yoy_pct"))
+    return _months_between(out, first_month, last_month).orderBy("year_month")
 
 
-def revenue_mom(gold: Gold) -> DataFrame:
+def revenue_mom(gold: Gold, first_month: str | None = None,
+                last_month: str | None = None) -> DataFrame:
     m = _shifted(monthly_revenue(gold), 1, "revenue_prior_month")
-    return (m.select("year_month", "revenue", "revenue_prior_month",
-                     _growth(F.col("revenue"), F.col("revenue_prior_month")).alias("mom_pct"))
-            .orderBy("year_month"))
+    out = m.select("year_month", "revenue", "revenue_prior_month",
+                   _growth(F.col("revenue"), F.col("revenue_prior_month")).alias("mom_pct"))
+    return _months_between(out, first_month, last_month).orderBy("year_month")
 
 
-def revenue_ytd(gold: Gold) -> DataFrame:
+def revenue_ytd(gold: Gold, first_month: str | None = None,
+                last_month: str | None = None) -> DataFrame:
     w = Window.partitionBy("year").orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
-    return (monthly_revenue(gold)
-            .select("year_month", "revenue", dec(F.sum("revenue").over(w), 22).alias("revenue_ytd"))
-            .orderBy("year_month"))
+    out = monthly_revenue(gold).select(
+        "year_month", "revenue", dec(F.sum("revenue").over(w), 22).alias("revenue_ytd"))
+    return _months_between(out, first_month, last_month).orderBy("year_month")
 
 
 def revenue_running_total(gold: Gold, first_month: str | None = None,
                           last_month: str | None = None) -> DataFrame:
     """Running total across months, never reset at a year end.  A date filter
     applies before the total, which then starts at the first selected month."""
-    m = monthly_revenue(gold)
-    if first_month:
-        m = m.where(F.col("year_month") >= first_month)
-    if last_month:
-        m = m.where(F.col("year_month") <= last_month)
+    m = _months_between(monthly_revenue(gold), first_month, last_month)
     # At most a few hundred months: one ordered window over them is cheap.
     w = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
     return (m.select("year_month", "revenue",

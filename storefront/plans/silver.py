@@ -190,8 +190,14 @@ def silver_returns(bronze: DataFrame, run: RunContext) -> DataFrame:
     ], run)
 
 
-def silver_reviews(bronze: DataFrame, run: RunContext) -> DataFrame:
-    return _build(bronze, "reviews", c("rating").isNotNull(), [
+def silver_reviews(bronze: DataFrame, run: RunContext,
+                   drop_out_of_range: bool = False) -> DataFrame:
+    """Reviews with a rating.  A rating outside 1-5 becomes NULL and the review
+    stays; ``drop_out_of_range`` drops such reviews instead."""
+    rule = c("rating").isNotNull()
+    if drop_out_of_range:
+        rule = rule & c("rating").between(1, 5)
+    return _build(bronze, "reviews", rule, [
         ("review_id", c("review_id"), "bigint"),
         ("order_id", c("order_id"), "bigint"),
         ("product_id", c("product_id"), "bigint"),

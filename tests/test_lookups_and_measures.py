@@ -131,3 +131,27 @@ def test_star_slice_unrelated_dimension_shows_grand_total(spark, tiny_dir):
     assert sessions == {gold.fact_web_sessions.count()}
     total = sum(r["total_revenue"] for r in out.collect() if r["total_revenue"] is not None)
     assert total == gold.fact_sales.agg(F.sum("net_revenue")).first()[0]
+
+
+def test_date_filters_apply_after_prior_periods_but_before_running_total(spark):
+    gold = _gold_stub(spark, [(1, 1, 20230315, 1, Decimal("40.00")),
+                              (2, 1, 20240315, 1, Decimal("50.00")),
+                              (3, 1, 20240415, 1, Decimal("10.00"))])
+    yoy = measures.revenue_yoy(gold, "2024-01", "2024-12").collect()
+    march = next(r for r in yoy if r["year_month"] == "2024-03")
+    assert len(yoy) == 12 and march["revenue_py"] == Decimal("40.00")
+    run = {r["year_month"]: r["running_total"]
+           for r in measures.revenue_running_total(gold, "2024-01").collect()}
+    assert run["2024-02"] is None and run["2024-04"] == Decimal("60.00")
+
+
+def test_reviews_strict_reading_drops_out_of_range(spark):
+    from storefront.plans.silver import silver_reviews
+    from storefront.sources.bronze import bronze_stamp
+    from storefront.sources.tables import BY_SOURCE
+    ts = dt.datetime(2024, 5, 1)
+    raw = bronze_stamp(spark.createDataFrame(
+        [(i, 1, 1, 1, rating, "ok", ts) for i, rating in enumerate([None, 0, 3, 7])],
+        BY_SOURCE["reviews"].schema), RUN)
+    assert [r["rating"] for r in silver_reviews(raw, RUN, drop_out_of_range=True)
+            .collect()] == [3]
