@@ -260,23 +260,25 @@ DERIVED: dict[str, tuple[tuple[str, ...], Callable[..., Column]]] = {
 }
 
 
-def _dimension_of(gold: Gold, column: str) -> str:
+def _dimension_of(gold: Gold, column: str) -> str | None:
+    """The dimension holding ``column``, or None for a fact's own column."""
     for name in _DIM_KEYS:
         if column in gold.table(name).columns:
             return name
-    raise KeyError(f"no dimension has a column {column!r}")
+    return None
 
 
 def star_slice(gold: Gold, measures: Sequence[str], by: Sequence[str] = (),
                filters: dict[str, Sequence] | None = None) -> DataFrame:
     """Evaluate named measures grouped by dimension attributes under filters.
 
-    ``by`` names dimension columns (``year``, ``category_name``, ...);
-    ``filters`` maps dimension columns to allowed values.  A filter or
-    grouping reaches a fact only through the fact's own keys: a measure whose
-    fact is unrelated to a grouping dimension shows its total on every row,
-    and an unrelated filter leaves it unfiltered.  Each fact is aggregated on
-    its own and the results are aligned on the group columns.
+    ``by`` and ``filters`` name dimension columns (``year``,
+    ``category_name``, ...) or a fact's own columns (``reason``,
+    ``carrier``); ``filters`` maps each to its allowed values.  A grouping or
+    filter reaches a fact only through the fact's own keys or columns: a
+    measure whose fact is unrelated to a grouping shows its total on every
+    row, and an unrelated filter leaves it unfiltered.  Each fact is
+    aggregated on its own and the results are aligned on the group columns.
     """
     filters = dict(filters or {})
     wanted = list(measures)
@@ -291,16 +293,21 @@ def star_slice(gold: Gold, measures: Sequence[str], by: Sequence[str] = (),
 
     per_fact = []
     for fact, names in by_fact.items():
-        related = _FACT_DIMENSIONS[fact]
         df = gold.table(fact)
-        group_cols = [c for c in by if column_dim[c] in related]
+        related = set(_FACT_DIMENSIONS[fact])
+
+        def reaches(c: str) -> bool:
+            dim = column_dim[c]
+            return dim in related if dim else c in df.columns
+
+        group_cols = [c for c in by if reaches(c)]
         for dim in {column_dim[c] for c in list(group_cols) + list(filters)
-                    if column_dim[c] in related}:
+                    if column_dim[c] and reaches(c)}:
             key = _DIM_KEYS[dim]
             cols = [c for c in set(group_cols) | set(filters) if column_dim[c] == dim]
             df = df.join(gold.dim(dim, key, *cols), key, "left")
         for c, allowed in filters.items():
-            if column_dim[c] in related:
+            if reaches(c):
                 df = df.where(F.col(c).isin(list(allowed)))
         aggs = [MEASURES[n].aggregate().alias(n) for n in names]
         agg = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)

@@ -155,3 +155,17 @@ def test_reviews_strict_reading_drops_out_of_range(spark):
         BY_SOURCE["reviews"].schema), RUN)
     assert [r["rating"] for r in silver_reviews(raw, RUN, drop_out_of_range=True)
             .collect()] == [3]
+
+
+def test_star_slice_filters_reach_only_related_facts(spark, tiny_dir):
+    from storefront.plans.refresh import first_run
+    gold = first_run(spark, tiny_dir)
+    reasons = [r["reason"] for r in gold.fact_returns.select("reason").distinct()
+               .where("reason IS NOT NULL").limit(1).collect()]
+    out = measures.star_slice(gold, ["total_returns", "total_sessions", "total_revenue"],
+                              filters={"reason": reasons}).first()
+    assert out["total_returns"] == gold.fact_returns.where(F.col("reason").isin(reasons)).count()
+    assert out["total_sessions"] == gold.fact_web_sessions.count()
+    by_year = measures.star_slice(gold, ["total_revenue", "total_returns"], by=["year"],
+                                  filters={"category_name": ["Unknown"]})
+    assert by_year.count() >= 1
