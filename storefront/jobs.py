@@ -319,7 +319,8 @@ def approx_active_customers_monthly(spark: SparkSession, sf_dir: str) -> DataFra
 def star_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A dashboard slice: sales, returns and web measures by year and category.
 
-    Web sessions have no product, so their total repeats on every row."""
+    Web sessions have a date but no product, so each year's sessions repeat
+    on every category row of that year."""
     return measures.star_slice(
         _gold(spark, sf_dir),
         ["total_revenue", "total_orders", "gross_margin_pct", "total_returns",

@@ -260,6 +260,17 @@ DERIVED: dict[str, tuple[tuple[str, ...], Callable[..., Column]]] = {
 }
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join on ``on`` where NULL matches NULL (an unknown year is a group)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in on],
+                           *[c for c in right.columns if c not in on])
+    cond = None
+    for c in on:
+        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, "left").drop(*[f"_r_{c}" for c in on])
+
+
 def _dimension_of(gold: Gold, column: str) -> str | None:
     """The dimension holding ``column``, or None for a fact's own column."""
     for name in _DIM_KEYS:
@@ -319,7 +330,7 @@ def star_slice(gold: Gold, measures: Sequence[str], by: Sequence[str] = (),
         out = align(frames, list(by))
         for g, a in per_fact:
             if len(g) < len(by) and g:
-                out = out.join(a, g, "left")
+                out = _join_null_safe(out, a, g)
             elif not g:
                 # A fact unrelated to every grouping: its one-row total
                 # repeats on each row, attached as literals.
@@ -437,3 +448,28 @@ REVENUE_YOY_LATEST_YEAR_SQL = """
            CAST(cur.r - prev.r AS DOUBLE) / nullif(prev.r, 0) AS yoy_pct
     FROM l LEFT JOIN y cur ON cur.year = l.latest_year
     LEFT JOIN y prev ON prev.year = l.latest_year - 1"""
+
+# The packaged slice: sales, returns and web measures by year and category;
+# sessions have a date but no product, so each year's sessions repeat on
+# every category row of that year.
+STAR_SLICE_SQL = """
+    WITH s AS (SELECT d.year, p.category_name, sum(f.net_revenue) AS rev,
+                      count(DISTINCT f.order_id) AS orders, sum(f.gross_margin) AS gm,
+                      count(*) AS lines
+               FROM fact_sales f LEFT JOIN dim_date d ON f.date_key = d.date_key
+               LEFT JOIN dim_product p ON f.product_key = p.product_key GROUP BY 1, 2),
+         r AS (SELECT d.year, p.category_name, count(*) AS returns
+               FROM fact_returns f LEFT JOIN dim_date d ON f.date_key = d.date_key
+               LEFT JOIN dim_product p ON f.product_key = p.product_key GROUP BY 1, 2),
+         w AS (SELECT d.year, count(*) AS sessions FROM fact_web_sessions f
+               LEFT JOIN dim_date d ON f.date_key = d.date_key GROUP BY 1)
+    SELECT coalesce(s.year, r.year) AS year,
+           coalesce(s.category_name, r.category_name) AS category_name,
+           CAST(s.rev AS DECIMAL(22,2)) AS total_revenue, s.orders AS total_orders,
+           CAST(s.gm AS DOUBLE) / nullif(s.rev, 0) AS gross_margin_pct,
+           r.returns AS total_returns, CAST(r.returns AS DOUBLE) / nullif(s.lines, 0)
+               AS return_rate,
+           w.sessions AS total_sessions
+    FROM s FULL OUTER JOIN r ON s.year IS NOT DISTINCT FROM r.year
+                            AND s.category_name IS NOT DISTINCT FROM r.category_name
+    LEFT JOIN w ON w.year IS NOT DISTINCT FROM coalesce(s.year, r.year)"""
