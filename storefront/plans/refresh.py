@@ -295,10 +295,13 @@ def gold_facts_refresh(wh: Warehouse, silver_run_id: str, dims_run_id: str,
         builder, event_col = FACT_BUILDERS[name]
         df = builder(silver, dims, run)
         path = wh.table_path(run.run_id, "gold", name)
+        # Rows sorted by event time inside each file give tight Parquet
+        # min/max statistics, so date filters skip row groups.
         if wh.partition_facts:
             df = df.withColumn("event_month", F.coalesce(year_month(event_col), F.lit("none")))
+            df = df.sortWithinPartitions("event_month", event_col)
             return path, write_table(df, path, partition_by=["event_month"])
-        return path, write_table(df, path)
+        return path, write_table(df.sortWithinPartitions(event_col), path)
 
     results = _run_objects(wh, names, load, run.as_of)
     rows = [(run.run_id, n, s, e, c, _status(err), err)
