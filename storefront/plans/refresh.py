@@ -26,12 +26,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.schema import schema_of
 from ..config import FIRST_RUN, MAX_ERROR_CHARS, RunContext, shared_dir, utc_now
 from ..functions.dates import year_month
-from ..sources.bronze import bronze_stamp
 from ..operators.sizing import broadcast_if_small
+from ..sources.bronze import bronze_stamp
 from ..sources.io import as_source, path_exists, write_table
+from ..sources.schema import schema_of
 from ..sources.tables import BY_SILVER, SOURCE_TABLES
 from . import dimensions as dims_mod
 from .facts import FACT_BUILDERS, DimSet
@@ -111,6 +111,9 @@ class Warehouse:
              .coalesce(1).write.mode("overwrite")
              .parquet(f"{self.root}/state/promoted={run.run_id}"))
 
+    def is_promoted(self, run_id: str) -> bool:
+        return path_exists(self.spark, f"{self.root}/state/promoted={run_id}")
+
     def previous_dimensions(self, run_id: str) -> dict[str, tuple[str, int]] | None:
         path = f"{self.root}/state"
         if not path_exists(self.spark, path):
@@ -418,6 +421,9 @@ def warehouse_refresh(wh: Warehouse, source, run: RunContext) -> DataFrame:
         silver_refresh(wh, b.run_id, s)
     if wh.stage_tables(d.run_id, "dimensions") is None:
         gold_dimensions_refresh(wh, s.run_id, d)
+    elif not wh.is_promoted(d.run_id):
+        # Stopped between the dimension marker and the promotion.
+        wh.promote(d)
     if wh.stage_tables(f.run_id, "facts") is None:
         gold_facts_refresh(wh, s.run_id, d.run_id, f)
     gold = Gold(wh, s.run_id, d.run_id, f.run_id)

@@ -94,9 +94,17 @@ def as_source(source) -> "ParquetSource | JdbcSource":
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """True when ``path`` holds a readable Parquet table.
+
+    A folder written by Spark counts only once its job committed (the
+    ``_SUCCESS`` marker exists), so a write cut short is treated as absent.
+    """
     local = _local_path(path)
     if local is not None:
+        if os.path.isdir(local):
+            return os.path.exists(os.path.join(local, "_SUCCESS")) or any(
+                os.path.exists(os.path.join(local, d, "_SUCCESS"))
+                for d in os.listdir(local) if "=" in d)
         return os.path.exists(local)
     try:
         spark.read.parquet(path).schema

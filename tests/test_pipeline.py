@@ -129,3 +129,21 @@ def test_results_do_not_depend_on_partitioning(spark, tmp_path):
         a = gold_of_run(default, RUN).table(name)
         b = gold_of_run(other, RUN).table(name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_restart_after_a_stop_before_promotion(spark, tmp_path, monkeypatch):
+    source = data_dir("sf0.001")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+
+    def stop(self, run):
+        raise KeyboardInterrupt("stopped")
+
+    monkeypatch.setattr(Warehouse, "promote", stop)
+    with pytest.raises(KeyboardInterrupt):
+        warehouse_refresh(wh, source, RUN)
+    monkeypatch.undo()
+    dims_run = RUN.stage("golddim").run_id
+    assert wh.stage_tables(dims_run, "dimensions") is not None and not wh.is_promoted(dims_run)
+    assert warehouse_refresh(wh, source, RUN).count() == 35
+    assert wh.is_promoted(dims_run)
+    assert wh.previous_dimensions(RUN2.stage("golddim").run_id) is not None
