@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +34,15 @@ def sequential_keys(df: DataFrame, order_col: str, key_col: str, offset: int = 0
         return df.withColumn(key_col, (F.lit(offset) + F.row_number().over(w)).cast("bigint"))
 
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * ranges))))
-    cut_array = F.array(*[F.lit(c) for c in cuts])
-    ranged = df.withColumn(
-        "_range", F.size(F.filter(cut_array, lambda b: b < F.col(order_col))))
+    cuts = df.approxQuantile(order_col, probs, 1.0 / (4 * ranges))
+    # Any monotone assignment of ids to ranges gives the same keys, so the
+    # cut points may be rounded to doubles; the bucketizer binary-searches
+    # them inside the JVM.
+    splits = [-math.inf] + sorted({float(c) for c in cuts}) + [math.inf]
+    ranged = (Bucketizer(splits=splits, inputCol="_order", outputCol="_range")
+              .transform(df.withColumn("_order", F.col(order_col).cast("double")))
+              .withColumn("_range", F.col("_range").cast("int"))
+              .drop("_order"))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: bounded by the number of ranges, so broadcasting it is safe.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
