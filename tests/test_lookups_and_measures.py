@@ -169,3 +169,57 @@ def test_star_slice_filters_reach_only_related_facts(spark, tiny_dir):
     by_year = measures.star_slice(gold, ["total_revenue", "total_returns"], by=["year"],
                                   filters={"category_name": ["Unknown"]})
     assert by_year.count() >= 1
+
+
+def test_customer_who_moved_counts_once_in_360_and_safe_count(spark):
+    from storefront.plans import views
+    start, moved = dt.datetime(1900, 1, 1), dt.datetime(2024, 6, 1)
+    # Made-up customer history for the test: one person, two versions.
+    dim = spark.createDataFrame(
+        [(1, 7, "Ann Lee", "Austin", start, moved, False),
+         (2, 7, "Ann Lee", "Springfield", moved, None, True),
+         (-1, None, "Unknown", "Unknown", start, None, True)],
+        "customer_key bigint, customer_id bigint, full_name string, city string, "
+        "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean")
+    for c in ("email", "state", "country", "age_band", "gender"):
+        dim = dim.withColumn(c, F.lit(None).cast("string"))
+    dim = dim.withColumn("signup_date", F.lit(None).cast("date"))
+    sales = spark.createDataFrame(
+        [(10, 1, Decimal("5.00"), Decimal("1.00"), dt.datetime(2024, 1, 1)),
+         (11, 2, Decimal("7.00"), Decimal("2.00"), dt.datetime(2024, 7, 1))],
+        "order_id bigint, customer_key bigint, net_revenue decimal(12,2), "
+        "gross_margin decimal(12,2), order_date timestamp_ntz")
+    empty_returns = spark.createDataFrame([], "customer_key bigint, refund_amount decimal(10,2)")
+    empty_reviews = spark.createDataFrame([], "customer_key bigint, rating bigint")
+    c360 = views.vw_customer_360(sales, empty_returns, empty_reviews, dim).collect()
+    assert len(c360) == 1 and c360[0]["total_orders"] == 2
+    assert c360[0]["total_revenue"] == Decimal("12.00") and c360[0]["city"] == "Springfield"
+    tables = {"fact_sales": sales.withColumn("quantity", F.lit(1)), "dim_customer": dim}
+    gold = SimpleNamespace(**tables, dim=lambda name, *cols: tables[name].select(*cols))
+    m = measures.measures_customers(gold).first()
+    assert (m["active_customers"], m["active_customers_safe"]) == (2, 1)
+
+
+def test_session_minutes_count_sessions_without_duration(spark):
+    web = spark.createDataFrame([(1, 120), (2, None)], "session_id bigint, "
+                                                        "session_duration_sec bigint")
+    sales = spark.createDataFrame([(1,)], "order_id bigint")
+    gold = SimpleNamespace(fact_web_sessions=web, fact_sales=sales)
+    r = measures.measures_web(gold).first()
+    assert (r["total_sessions"], r["avg_session_minutes"], r["conversion_rate"]) == (2, 1.0, 0.5)
+
+
+def test_top_products_break_ties_the_same_way_every_time(spark):
+    rows = [(i, i, 20240101, 1, Decimal("10.00")) for i in range(11)]
+    sales = spark.createDataFrame(
+        rows, "order_id bigint, product_key bigint, date_key bigint, customer_key bigint, "
+              "net_revenue decimal(12,2)").withColumn("quantity", F.lit(1).cast("bigint"))
+    products = spark.createDataFrame([(i, f"P{i:02d}", "Mugs") for i in range(11)],
+                                     "product_key bigint, product_name string, "
+                                     "category_name string")
+    tables = {"fact_sales": sales, "dim_product": products}
+    gold = SimpleNamespace(**tables, dim=lambda name, *cols: tables[name].select(*cols))
+    for partitions in (1, 5):
+        tables["fact_sales"] = sales.repartition(partitions)
+        names = [r["product_name"] for r in reports.top_products(gold).collect()]
+        assert names == [f"P{i:02d}" for i in range(10)]
