@@ -467,7 +467,8 @@ def source_fingerprint(source_dir: str) -> str:
 def first_run_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     root = f"{shared_dir(spark)}/storefront/first-load-{source_fingerprint(source_dir)}"
     partition = spark.conf.get("spark.storefront.partitionFacts", "false") == "true"
-    return Warehouse(spark, root, partition_facts=partition)
+    parallelism = int(spark.conf.get("spark.storefront.loadParallelism", "4"))
+    return Warehouse(spark, root, parallelism=parallelism, partition_facts=partition)
 
 
 def first_run(spark: SparkSession, source_dir: str) -> Gold:
