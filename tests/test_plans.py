@@ -51,3 +51,24 @@ def test_reports_push_filters_and_prune_columns(spark, tiny_dir):
     for name in ("customer_ranking", "marketing_campaign_roi", "exec_kpis", "vw_customer_360"):
         assert not any(word in plan_of(getattr(jobs, name)(spark, tiny_dir))
                        for word in FORBIDDEN), name
+
+
+def test_shuffled_lookups_spread_null_ids_by_salt(spark, tiny_dir):
+    gold = first_run(spark, tiny_dir)
+    silver = silver_frames(gold.wh, gold.silver_run_id, FIRST_RUN)
+    dims = dim_set(spark, gold.wh.stage_tables(gold.dims_run_id, "dimensions"))
+    dims.rows = {}
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                            "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        for k in saved:
+            spark.conf.set(k, "-1")
+        df = FACT_BUILDERS["fact_web_sessions"][0](silver, dims, FIRST_RUN)
+        text = plan_of(df)
+        assert "hashpartitioning(_pit_key" in text and "hashpartitioning(_lk_key" in text
+        assert df.count() == gold.fact_web_sessions.count()
+        guests = df.where("customer_key = -1").count()
+        assert guests == gold.fact_web_sessions.where("customer_key = -1").count()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
