@@ -58,8 +58,8 @@ def test_shuffled_lookups_spread_null_ids_by_salt(spark, tiny_dir):
     silver = silver_frames(gold.wh, gold.silver_run_id, FIRST_RUN)
     dims = dim_set(spark, gold.wh.stage_tables(gold.dims_run_id, "dimensions"))
     dims.rows = {}
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
-                                            "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    saved = {k: spark.conf.get(k, None) for k in (
+        "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
     try:
         for k in saved:
             spark.conf.set(k, "-1")
@@ -71,4 +71,7 @@ def test_shuffled_lookups_spread_null_ids_by_salt(spark, tiny_dir):
         assert guests == gold.fact_web_sessions.where("customer_key = -1").count()
     finally:
         for k, v in saved.items():
-            spark.conf.set(k, v)
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
