@@ -6,7 +6,7 @@ so each join sees one row per key instead of one per fact row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import dec, ratio
@@ -125,7 +125,13 @@ def approx_order_value_quantiles(gold: Gold, accuracy: int = 10000) -> DataFrame
 
 
 def cohort_retention_monthly(gold: Gold) -> DataFrame:
-    """Share of each first-order-month cohort buying again in each later month."""
+    """Share of each first-order-month cohort buying again in each later month.
+
+    One pass over the sales: each customer's months with a purchase, the
+    first of them by a window over the customer, then counts per (cohort,
+    period).  Every customer buys in their cohort month, so period 0 holds
+    the cohort size.
+    """
     ids = gold.dim("dim_customer", "customer_key", "customer_id") \
               .where(F.col("customer_key") != -1)
     months = _calendar(gold).where(F.col("date_key") != -1).select(
@@ -134,14 +140,16 @@ def cohort_retention_monthly(gold: Gold) -> DataFrame:
               .select("customer_key", "date_key").distinct()
               .join(months, "date_key").join(ids, "customer_key")
               .select("customer_id", "m").distinct())
-    first = active.groupBy("customer_id").agg(F.min("m").alias("cohort_m"))
-    sized = first.groupBy("cohort_m").agg(F.count(F.lit(1)).alias("cohort_size"))
-    periods = (active.join(first, "customer_id")
+    first = F.min("m").over(Window.partitionBy("customer_id"))
+    periods = (active.withColumn("cohort_m", first)
                .groupBy("cohort_m", (F.col("m") - F.col("cohort_m")).alias("period"))
                .agg(F.count(F.lit(1)).alias("active_customers")))
+    # At most (months x months) rows here, so the window over a cohort is small.
+    size = F.max(F.when(F.col("period") == 0, F.col("active_customers"))) \
+            .over(Window.partitionBy("cohort_m"))
     label = F.format_string("%04d-%02d", (F.col("cohort_m") / 12).cast("int"),
                             (F.col("cohort_m") % 12 + 1).cast("int"))
-    return (periods.join(sized, "cohort_m")
+    return (periods.withColumn("cohort_size", size)
             .select(label.alias("cohort"), F.col("period").cast("int").alias("period"),
                     F.col("cohort_size").cast("bigint"),
                     F.col("active_customers").cast("bigint"),
