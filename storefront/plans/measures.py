@@ -122,8 +122,12 @@ def monthly_revenue(gold: Gold) -> DataFrame:
 
 
 def _shifted(monthly: DataFrame, months_back: int, name: str) -> DataFrame:
-    prior = monthly.select((F.col("m") + months_back).alias("m"), F.col("revenue").alias(name))
-    return monthly.join(prior, "m", "left")
+    """Add the revenue of ``months_back`` months earlier.  Every calendar month
+    has a row, so a lag over the month order is the calendar shift; the
+    table has one row per month (a few hundred at most), so one ordered
+    window over it is cheap."""
+    w = Window.orderBy("m")
+    return monthly.withColumn(name, F.lag("revenue", months_back).over(w))
 
 
 def _growth(current: Column, prior: Column) -> Column:
@@ -184,11 +188,13 @@ def revenue_yoy_latest_year(gold: Gold) -> DataFrame:
     per_day = gold.fact_sales.where(F.col("date_key") != -1).groupBy("date_key") \
                   .agg(F.sum("net_revenue").alias("_r"))
     yearly = per_day.join(cal, "date_key").groupBy("year").agg(F.sum("_r").alias("_r"))
-    latest = yearly.agg(F.max("year").alias("latest_year"))
-    both = (latest.join(yearly, F.col("year") == F.col("latest_year"), "left")
-            .select("latest_year", F.col("_r").alias("revenue_latest"))
-            .join(yearly, F.col("year") == F.col("latest_year") - 1, "left")
-            .select("latest_year", "revenue_latest", F.col("_r").alias("revenue_previous")))
+    # One row per calendar year with sales: conditional sums pick the two years.
+    both = yearly.withColumn("_latest", F.max("year").over(Window.partitionBy())) \
+                 .agg(F.max("_latest").alias("latest_year"),
+                      F.sum(F.when(F.col("year") == F.col("_latest"), F.col("_r")))
+                       .alias("revenue_latest"),
+                      F.sum(F.when(F.col("year") == F.col("_latest") - 1, F.col("_r")))
+                       .alias("revenue_previous"))
     return both.select(
         F.col("latest_year").cast("int"),
         dec(F.col("revenue_latest"), 22).alias("revenue_latest"),
