@@ -221,9 +221,10 @@ _DIM_KEYS = {"dim_date": "date_key", "dim_customer": "customer_key",
 
 @dataclass(frozen=True)
 class Measure:
+    """A named aggregate over one fact."""
+
     fact: str
     aggregate: Callable[[], Column]
-    post: Callable[[dict[str, Column]], Column] | None = None
 
 
 def _m(fact: str, agg: Callable[[], Column]) -> Measure:
@@ -330,9 +331,10 @@ def star_slice(gold: Gold, measures: Sequence[str], by: Sequence[str] = (),
         agg = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
         per_fact.append((group_cols, agg))
 
-    full = [g for g, _ in per_fact if len(g) == len(by)]
-    if by and full:
-        frames = [a for g, a in per_fact if len(g) == len(by)]
+    frames = [a for g, a in per_fact if len(g) == len(by)]
+    if by and not frames:
+        raise ValueError("at least one measure's fact must reach every grouping column")
+    if by:
         out = align(frames, list(by))
         for g, a in per_fact:
             if len(g) < len(by) and g:
@@ -344,7 +346,7 @@ def star_slice(gold: Gold, measures: Sequence[str], by: Sequence[str] = (),
                 out = out.withColumns({c: F.lit(total[c]).cast(a.schema[c].dataType)
                                        for c in a.columns})
     else:
-        out = side_by_side(*[a for _, a in per_fact]) if not by else per_fact[0][1]
+        out = side_by_side(*[a for _, a in per_fact])
     derived = {n: DERIVED[n][1](*[F.col(x) for x in DERIVED[n][0]]) for n in wanted
                if n in DERIVED}
     return out.select(*by, *[derived.get(n, F.col(n)).alias(n) for n in wanted])
