@@ -30,7 +30,8 @@ from ..config import FIRST_RUN, MAX_ERROR_CHARS, RunContext, shared_dir, utc_now
 from ..functions.dates import year_month
 from ..operators.sizing import broadcast_if_small
 from ..sources.bronze import bronze_stamp
-from ..sources.io import as_source, path_exists, write_table
+from ..sources.io import (as_source, path_exists, read_bucketed, write_bucketed,
+                          write_table)
 from ..sources.schema import schema_of
 from ..sources.tables import BY_SILVER, SOURCE_TABLES
 from . import dimensions as dims_mod
@@ -68,6 +69,15 @@ class Warehouse:
     root: str
     parallelism: int = 4
     partition_facts: bool = False
+    # Hash buckets on order_id for Silver orders and order lines (0: off).
+    order_buckets: int = 0
+
+    BUCKETED = ("orders", "order_items")
+
+    def catalog_name(self, run_id: str, name: str) -> str:
+        """Catalog name of a bucketed table, unique per warehouse and run."""
+        tag = hashlib.sha1(self.root.encode()).hexdigest()[:10]
+        return f"storefront_{tag}_{run_id}_{name}".replace("-", "_")
 
     def table_path(self, run_id: str, layer: str, name: str) -> str:
         return f"{self.root}/runs/{run_id}/{layer}/{name}"
@@ -201,6 +211,9 @@ def silver_refresh(wh: Warehouse, bronze_run_id: str, run: RunContext) -> DataFr
         src = BY_SILVER[name].name
         df = SILVER_BUILDERS[name](wh.spark.read.parquet(bronze[src][0]), run)
         path = wh.table_path(run.run_id, "silver", name)
+        if wh.order_buckets and name in wh.BUCKETED:
+            return path, write_bucketed(df, path, wh.catalog_name(run.run_id, name),
+                                        "order_id", wh.order_buckets)
         return path, write_table(df, path)
 
     results = _run_objects(wh, names, load, run.as_of)
@@ -221,6 +234,12 @@ def silver_frames(wh: Warehouse, silver_run_id: str,
     """The Silver tables of a run by name; absent sources give empty typed tables."""
     tables = wh.stage_tables(silver_run_id, "silver") or {}
     frames = {n: wh.spark.read.parquet(p) for n, (p, _) in tables.items()}
+    if wh.order_buckets:
+        for name in wh.BUCKETED:
+            if name in tables:
+                frames[name] = read_bucketed(wh.spark, tables[name][0],
+                                             wh.catalog_name(silver_run_id, name), "order_id",
+                                             wh.order_buckets)
     # A source that is not present yields an empty, typed Silver table, so
     # the facts built from it are empty rather than failing.
     for name in SILVER_BUILDERS:
@@ -465,10 +484,16 @@ def source_fingerprint(source_dir: str) -> str:
 
 
 def first_run_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    root = f"{shared_dir(spark)}/storefront/first-load-{source_fingerprint(source_dir)}"
     partition = spark.conf.get("spark.storefront.partitionFacts", "false") == "true"
     parallelism = int(spark.conf.get("spark.storefront.loadParallelism", "4"))
-    return Warehouse(spark, root, parallelism=parallelism, partition_facts=partition)
+    buckets = int(spark.conf.get("spark.storefront.orderBuckets", "0"))
+    # The layout options are part of the folder name: a load stored one way
+    # is never read back as the other.
+    layout = f"p{int(partition)}-b{buckets}"
+    root = (f"{shared_dir(spark)}/storefront/"
+            f"first-load-{source_fingerprint(source_dir)}-{layout}")
+    return Warehouse(spark, root, parallelism=parallelism, partition_facts=partition,
+                     order_buckets=buckets)
 
 
 def first_run(spark: SparkSession, source_dir: str) -> Gold:

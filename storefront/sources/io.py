@@ -139,6 +139,29 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return int(obs.get["rows"])
 
 
+def write_bucketed(df: DataFrame, path: str, table: str, column: str, buckets: int) -> int:
+    """Replace the table at ``path`` with ``buckets`` hash buckets on ``column``,
+    registered in the session catalog as ``table`` so that joins on
+    ``column`` between tables with the same bucketing need no shuffle.
+    One shuffle here (into the buckets) saves one per later join."""
+    obs = Observation()
+    observed = df.repartition(buckets, column).observe(obs, F.count(F.lit(1)).alias("rows"))
+    (observed.write.mode("overwrite").bucketBy(buckets, column).sortBy(column)
+        .option("path", path).saveAsTable(table))
+    return int(obs.get["rows"])
+
+
+def read_bucketed(spark: SparkSession, path: str, table: str, column: str,
+                  buckets: int) -> DataFrame:
+    """A bucketed table by catalog name, registered over ``path`` first when
+    this session has not seen it."""
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet "
+                  f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets} BUCKETS "
+                  f"LOCATION '{path}'")
+    return spark.table(table)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 

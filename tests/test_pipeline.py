@@ -147,3 +147,37 @@ def test_restart_after_a_stop_before_promotion(spark, tmp_path, monkeypatch):
     assert warehouse_refresh(wh, source, RUN).count() == 35
     assert wh.is_promoted(dims_run)
     assert wh.previous_dimensions(RUN2.stage("golddim").run_id) is not None
+
+
+def test_bucketed_orders_join_without_a_shuffle(spark, tmp_path):
+    import contextlib
+    import io
+
+    from storefront.plans.refresh import silver_frames
+
+    source = data_dir("sf0.001")
+    plain = Warehouse(spark, str(tmp_path / "plain"))
+    bucketed = Warehouse(spark, str(tmp_path / "bucketed"), order_buckets=4)
+    warehouse_refresh(plain, source, RUN)
+    warehouse_refresh(bucketed, source, RUN)
+    a = gold_of_run(plain, RUN).fact_sales
+    b = gold_of_run(bucketed, RUN).fact_sales
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+    saved = {k: spark.conf.get(k, None) for k in (
+        "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        for k in saved:
+            spark.conf.set(k, "-1")
+        silver = silver_frames(bucketed, RUN.stage("silver").run_id, RUN.stage("silver"))
+        joined = silver["order_items"].join(silver["orders"], "order_id")
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            joined.explain()
+        assert "SortMergeJoin" in out.getvalue() and "Exchange" not in out.getvalue()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
