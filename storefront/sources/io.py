@@ -31,7 +31,17 @@ def read_source(spark: SparkSession, source_dir: str, name: str,
 
 
 def source_exists(spark: SparkSession, source_dir: str, name: str) -> bool:
-    return path_exists(spark, source_path(source_dir, name))
+    """True when the source table is there, as one file or a folder of files
+    (written by any tool, so no commit marker is required)."""
+    path = source_path(source_dir, name)
+    local = _local_path(path)
+    if local is not None:
+        return os.path.exists(local)
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
 
 
 class ParquetSource:
