@@ -339,18 +339,26 @@ def customer_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- streams ---------------------------------------------------------------------------
 
 
+def _collapse(spark: SparkSession) -> bool:
+    """Collapse exact copies map-side before stream deduplication (default on:
+    a single repeated session may make up a large share of the rows)."""
+    return spark.conf.get("spark.storefront.collapseStreamCopies", "true") == "true"
+
+
 def web_sessions_stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = job_warehouse(spark, sf_dir, "web_sessions_stream")
     return streams.ingest_sessions(spark, stream_glob(sf_dir, "web_sessions"),
                                    f"{wh.root}/silver_web_sessions",
-                                   f"{wh.root}/checkpoints/silver_web_sessions")
+                                   f"{wh.root}/checkpoints/silver_web_sessions",
+                                   collapse=_collapse(spark))
 
 
 def sessions_hourly_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = job_warehouse(spark, sf_dir, "sessions_hourly_stream")
     return streams.stream_hourly_sessions(spark, stream_glob(sf_dir, "web_sessions"),
                                           f"{wh.root}/sessions_hourly",
-                                          f"{wh.root}/checkpoints/sessions_hourly")
+                                          f"{wh.root}/checkpoints/sessions_hourly",
+                                          collapse=_collapse(spark))
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]

@@ -30,21 +30,45 @@ def session_stream(spark: SparkSession, source_path: str,
     return reader.parquet(source_path)
 
 
-def clean_sessions(stream: DataFrame) -> DataFrame:
+def collapse_copies(stream: DataFrame) -> DataFrame:
+    """Drop exact copies inside each task before the stateful deduplication.
+
+    Streaming deduplication has no map-side step, so every copy of one
+    session id is shuffled to the same task.  Removing identical rows within
+    each Arrow batch first bounds what a single hot id sends to one copy per
+    batch.  Rows that differ are all kept for the stateful step.
+    """
+    def collapse(batches):
+        for pdf in batches:
+            yield pdf.drop_duplicates()
+
+    return stream.mapInPandas(collapse, stream.schema)
+
+
+def _unique_sessions(stream: DataFrame, collapse: bool) -> DataFrame:
+    valid = stream.where(session_rule())
+    if collapse:
+        valid = collapse_copies(valid)
+    return valid.dropDuplicates(["session_id"])
+
+
+def clean_sessions(stream: DataFrame, collapse: bool = False) -> DataFrame:
     """Validate, deduplicate across micro-batches, then clean."""
-    unique = stream.where(session_rule()).dropDuplicates(["session_id"])
+    unique = _unique_sessions(stream, collapse)
     return unique.select(*[expr.cast(dtype).alias(name)
                            for name, expr, dtype in session_columns()])
 
 
 def ingest_sessions(spark: SparkSession, source_path: str, table_path: str,
-                    checkpoint_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                    checkpoint_path: str, max_files_per_trigger: int | None = None,
+                    collapse: bool = False) -> DataFrame:
     """Stream sessions into the Silver sessions table until the source is drained.
 
     The Parquet sink commits each micro-batch exactly once through its own
     log, and the checkpoint records progress and the deduplication state.
     """
-    query = (clean_sessions(session_stream(spark, source_path, max_files_per_trigger))
+    query = (clean_sessions(session_stream(spark, source_path, max_files_per_trigger),
+                            collapse)
              .writeStream.format("parquet")
              .option("checkpointLocation", checkpoint_path)
              .outputMode("append")
@@ -54,17 +78,17 @@ def ingest_sessions(spark: SparkSession, source_path: str, table_path: str,
     return spark.read.parquet(table_path).select(*SESSION_BUSINESS)
 
 
-def hourly_session_counts(stream: DataFrame) -> DataFrame:
+def hourly_session_counts(stream: DataFrame, collapse: bool = False) -> DataFrame:
     """Distinct sessions per clock hour of the start time and traffic source."""
-    unique = stream.where(session_rule()).dropDuplicates(["session_id"])
+    unique = _unique_sessions(stream, collapse)
     return (unique.groupBy(F.window("session_start", "1 hour").start.alias("window_start"),
                            lower_trim("source").alias("source"))
             .agg(F.count(F.lit(1)).alias("sessions")))
 
 
 def stream_hourly_sessions(spark: SparkSession, source_path: str, table_root: str,
-                           checkpoint_path: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           checkpoint_path: str, max_files_per_trigger: int | None = None,
+                           collapse: bool = False) -> DataFrame:
     """Maintain the hourly counts as the stream arrives; a late row revises its
     window.  Each micro-batch writes the full, small result table (hours x
     sources) under its batch id, so a replayed batch rewrites only itself."""
@@ -72,7 +96,8 @@ def stream_hourly_sessions(spark: SparkSession, source_path: str, table_root: st
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
 
-    query = (hourly_session_counts(session_stream(spark, source_path, max_files_per_trigger))
+    query = (hourly_session_counts(session_stream(spark, source_path, max_files_per_trigger),
+                                   collapse)
              .writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint_path)
              .foreachBatch(publish)
