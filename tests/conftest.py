@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+import tempfile
 import sys
 
 import pytest
@@ -25,6 +26,9 @@ def data_dir(scale: str) -> str:
 def spark():
     session = build_session("local[*]", app_name="storefront-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        # Only when the session names no shared folder, as on a laptop.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="storefront-tests-"))
     yield session
 
 
