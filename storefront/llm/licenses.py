@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 # Characters between words, once letters are lower case.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
-# The same words before letters are made lower case.
-ANY_CASE_WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]"
+# Runs of such characters before letters are made lower case.
+ANY_CASE_GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Phrases that are reported wherever their words follow each other.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -165,6 +165,12 @@ def _detections(text: Column) -> Column:
     return F.aggregate(found, start, step, lambda x: x["kept"])
 
 
+def _word_count(text: Column) -> Column:
+    """Words of a text, which are what lies between gaps once there is one at either end."""
+    closed = F.concat(F.lit("."), F.coalesce(text, F.lit("")), F.lit("."))
+    return (F.size(F.split(closed, ANY_CASE_GAPS)) - 2).cast("long")
+
+
 def _labelled(places: Column, label: str) -> Column:
     return F.transform(places, lambda p: F.struct(
         F.lit(label).alias("label"), p["start"].alias("start"), p["end"].alias("end")))
@@ -188,8 +194,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
                          for phrase, label in PHRASES.items()])
     return (documents.select("doc_id", "text", F.when(telling, low).alias("low"))
             .select("doc_id", "text",
-                    F.coalesce(F.regexp_count("text", F.lit(ANY_CASE_WORDS)), F.lit(0))
-                    .cast("long").alias("n_words"),
+                    _word_count(F.col("text")).alias("n_words"),
                     F.when(F.col("low").isNotNull(), phrases).alias("phrases"),
                     F.when(F.col("low").isNotNull(), _detections(F.col("low"))).alias("detections")))
 
@@ -202,7 +207,7 @@ def license_report(documents: DataFrame) -> DataFrame:
     surest detection, 0.5 for a phrase alone and 0 for nothing.
     """
     def word_of(start: Column) -> Column:
-        return F.regexp_count(F.substring("text", F.lit(1), start), F.lit(ANY_CASE_WORDS)).cast("long")
+        return _word_count(F.substring("text", F.lit(1), start))
 
     starts = F.transform("phrases", lambda p: p["start"])
     labels = lambda column: F.coalesce(F.transform(column, lambda p: p["label"]),
