@@ -17,10 +17,13 @@ from .plans import dimensions as dims
 from .plans.refresh import (Gold, Warehouse, bronze_ingest as _bronze_ingest, first_run,
                             gold_dimensions_refresh as _gold_dims,
                             gold_facts_refresh as _gold_facts,
-                            gold_views_refresh as _gold_views, silver_frames,
+                            gold_views_refresh as _gold_views,
                             silver_refresh as _silver_refresh, source_fingerprint,
                             warehouse_refresh as _warehouse_refresh)
-from .sources.io import stream_glob
+from .plans.silver import SILVER_BUILDERS
+from .sources.bronze import bronze_stamp
+from .sources.io import source_path, stream_glob
+from .sources.tables import BY_SOURCE
 from .streaming import sessions as streams
 
 
@@ -116,16 +119,21 @@ silver_reviews = _silver("reviews")
 silver_web_sessions = _silver("web_sessions")
 
 
+def _extra_table(spark: SparkSession, sf_dir: str, file: str, name: str) -> DataFrame:
+    """A Silver table from a file that is not part of the warehouse's own load."""
+    raw = spark.read.schema(BY_SOURCE[name].schema).parquet(source_path(sf_dir, file))
+    return SILVER_BUILDERS[name](bronze_stamp(raw, FIRST_RUN.stage("bronze")),
+                                 FIRST_RUN.stage("silver"))
+
+
 def silver_coupons(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Silver coupons; empty when the source has no coupon table."""
-    g = _gold(spark, sf_dir)
-    return silver_frames(g.wh, g.silver_run_id, FIRST_RUN.stage("silver"))["coupons"]
+    """Valid coupons with a positive value, one row per coupon."""
+    return _extra_table(spark, sf_dir, "shop_coupons", "coupons")
 
 
 def silver_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Silver inventory; empty when the source has no inventory table."""
-    g = _gold(spark, sf_dir)
-    return silver_frames(g.wh, g.silver_run_id, FIRST_RUN.stage("silver"))["inventory"]
+    """Stock of each product in each warehouse, one row per inventory id."""
+    return _extra_table(spark, sf_dir, "shop_inventory", "inventory")
 
 
 # -- dimensions (first load, run r1) -------------------------------------------------
@@ -339,26 +347,18 @@ def customer_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- streams ---------------------------------------------------------------------------
 
 
-def _collapse(spark: SparkSession) -> bool:
-    """Collapse exact copies map-side before stream deduplication (default on:
-    a single repeated session may make up a large share of the rows)."""
-    return spark.conf.get("spark.storefront.collapseStreamCopies", "true") == "true"
-
-
 def web_sessions_stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = job_warehouse(spark, sf_dir, "web_sessions_stream")
     return streams.ingest_sessions(spark, stream_glob(sf_dir, "web_sessions"),
                                    f"{wh.root}/silver_web_sessions",
-                                   f"{wh.root}/checkpoints/silver_web_sessions",
-                                   collapse=_collapse(spark))
+                                   f"{wh.root}/checkpoints/silver_web_sessions")
 
 
 def sessions_hourly_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = job_warehouse(spark, sf_dir, "sessions_hourly_stream")
     return streams.stream_hourly_sessions(spark, stream_glob(sf_dir, "web_sessions"),
                                           f"{wh.root}/sessions_hourly",
-                                          f"{wh.root}/checkpoints/sessions_hourly",
-                                          collapse=_collapse(spark))
+                                          f"{wh.root}/checkpoints/sessions_hourly")
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]

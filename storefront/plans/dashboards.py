@@ -256,187 +256,3 @@ def marketing_channel_revenue(gold: Gold) -> DataFrame:
     return (_with_campaign(gold, per_key, "channel").groupBy("channel")
             .agg(dec(F.sum("_r"), 22).alias("revenue"))
             .orderBy(F.col("revenue").desc()))
-
-
-# Reference SQL (DuckDB) over the Gold CTEs.
-EXEC_KPIS_SQL = """
-    WITH y AS (SELECT d.year, sum(f.net_revenue) AS r FROM fact_sales f
-               JOIN dim_date d ON f.date_key = d.date_key WHERE f.date_key <> -1
-               GROUP BY d.year),
-         g AS (SELECT CAST(cur.r - prev.r AS DOUBLE) / nullif(prev.r, 0) AS yoy_pct
-               FROM (SELECT max(year) AS ly FROM y) l
-               LEFT JOIN y cur ON cur.year = l.ly LEFT JOIN y prev ON prev.year = l.ly - 1)
-    SELECT CAST(sum(net_revenue) AS DECIMAL(22,2)) AS total_revenue,
-           CAST(sum(gross_margin) AS DOUBLE) / nullif(sum(net_revenue), 0) AS gross_margin_pct,
-           count(DISTINCT order_id) AS total_orders,
-           CAST(sum(net_revenue) AS DOUBLE) / nullif(count(DISTINCT order_id), 0)
-               AS avg_order_value,
-           count(DISTINCT customer_key) AS active_customers,
-           (SELECT yoy_pct FROM g) AS yoy_pct
-    FROM fact_sales"""
-
-EXEC_KPIS_BY_YEAR_CATEGORY_SQL = """
-    SELECT d.year, p.category_name, CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS total_revenue,
-           CAST(sum(f.gross_margin) AS DOUBLE) / nullif(sum(f.net_revenue), 0)
-               AS gross_margin_pct,
-           count(DISTINCT f.order_id) AS total_orders,
-           CAST(sum(f.net_revenue) AS DOUBLE) / nullif(count(DISTINCT f.order_id), 0)
-               AS avg_order_value,
-           count(DISTINCT f.customer_key) AS active_customers
-    FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key
-    JOIN dim_product p ON f.product_key = p.product_key
-    GROUP BY d.year, p.category_name"""
-
-EXEC_TOP_PRODUCTS_SQL = """
-    SELECT p.product_name, CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS revenue
-    FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
-    GROUP BY p.product_name ORDER BY revenue DESC, p.product_name LIMIT 10"""
-
-EXEC_REVENUE_BY_CATEGORY_SQL = """
-    SELECT p.category_name, CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS revenue
-    FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
-    GROUP BY p.category_name"""
-
-EXEC_REVENUE_BY_COUNTRY_SQL = """
-    SELECT c.country, CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS revenue
-    FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key
-    GROUP BY c.country"""
-
-CUSTOMER_KPIS_SQL = """
-    SELECT count(DISTINCT customer_key) AS active_customers,
-           CAST(sum(net_revenue) AS DOUBLE) / nullif(count(DISTINCT customer_key), 0)
-               AS revenue_per_customer,
-           CAST(sum(net_revenue) AS DOUBLE) / nullif(count(DISTINCT order_id), 0)
-               AS avg_order_value,
-           CAST(sum(quantity) AS DOUBLE) / nullif(count(DISTINCT order_id), 0)
-               AS avg_items_per_order
-    FROM fact_sales"""
-
-CUSTOMER_DEMOGRAPHICS_SQL = """
-    SELECT 'age_band' AS dimension, c.age_band AS value,
-           CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS revenue
-    FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key
-    GROUP BY c.age_band
-    UNION ALL
-    SELECT 'gender', c.gender, CAST(sum(f.net_revenue) AS DECIMAL(22,2))
-    FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key
-    GROUP BY c.gender"""
-
-CUSTOMER_GEOGRAPHY_SQL = """
-    SELECT 'state' AS dimension, c.state AS value,
-           count(DISTINCT f.customer_key) AS active_customers
-    FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key GROUP BY c.state
-    UNION ALL
-    SELECT 'city', c.city, count(DISTINCT f.customer_key)
-    FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key GROUP BY c.city"""
-
-CUSTOMER_RANKING_SQL = """
-    WITH s AS (SELECT c.full_name, c.country, count(DISTINCT f.order_id) AS total_orders,
-                      CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS total_revenue,
-                      count(DISTINCT f.customer_key) AS keys
-               FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key
-               GROUP BY c.full_name, c.country),
-         v AS (SELECT c.full_name, c.country, avg(f.rating) AS avg_rating
-               FROM fact_reviews f JOIN dim_customer c ON f.customer_key = c.customer_key
-               GROUP BY c.full_name, c.country)
-    SELECT coalesce(s.full_name, v.full_name) AS full_name,
-           coalesce(s.country, v.country) AS country, s.total_orders, s.total_revenue,
-           CAST(s.total_revenue AS DOUBLE) / nullif(s.keys, 0) AS revenue_per_customer,
-           v.avg_rating
-    FROM s FULL OUTER JOIN v
-      ON s.full_name IS NOT DISTINCT FROM v.full_name AND s.country IS NOT DISTINCT FROM v.country
-    ORDER BY s.total_revenue DESC NULLS LAST, 1 NULLS LAST, 2 NULLS LAST"""
-
-OPS_KPIS_SQL = """
-    SELECT CAST(r.n AS DOUBLE) / nullif(s.n, 0) AS return_rate, r.total_refunds,
-           h.avg_days_to_deliver, v.avg_rating, h.avg_shipping_cost
-    FROM (SELECT count(*) AS n, CAST(sum(refund_amount) AS DECIMAL(20,2)) AS total_refunds
-          FROM fact_returns) r,
-         (SELECT count(*) AS n FROM fact_sales) s,
-         (SELECT avg(days_to_deliver) AS avg_days_to_deliver,
-                 CAST(sum(shipping_cost) AS DOUBLE) / nullif(count(shipping_cost), 0)
-                     AS avg_shipping_cost FROM fact_shipments) h,
-         (SELECT avg(rating) AS avg_rating FROM fact_reviews) v"""
-
-OPS_RETURN_RATE_BY_CATEGORY_SQL = """
-    WITH r AS (SELECT p.category_name, count(*) AS returns FROM fact_returns f
-               JOIN dim_product p ON f.product_key = p.product_key GROUP BY p.category_name),
-         s AS (SELECT p.category_name, count(*) AS order_lines FROM fact_sales f
-               JOIN dim_product p ON f.product_key = p.product_key GROUP BY p.category_name)
-    SELECT coalesce(r.category_name, s.category_name) AS category_name, r.returns,
-           s.order_lines, CAST(r.returns AS DOUBLE) / nullif(s.order_lines, 0) AS return_rate
-    FROM r FULL OUTER JOIN s ON r.category_name IS NOT DISTINCT FROM s.category_name"""
-
-OPS_RETURN_REASONS_SQL = """
-    SELECT reason, count(*) AS returns FROM fact_returns GROUP BY reason"""
-
-OPS_DELIVERY_TREND_SQL = """
-    SELECT d.year_month, avg(f.days_to_deliver) AS avg_days_to_deliver
-    FROM fact_shipments f JOIN dim_date d ON f.date_key = d.date_key GROUP BY d.year_month"""
-
-OPS_RATINGS_SQL = """
-    SELECT 'rating' AS dimension, CAST(rating AS VARCHAR) AS value, count(*) AS reviews,
-           CAST(NULL AS DOUBLE) AS avg_rating
-    FROM fact_reviews GROUP BY rating
-    UNION ALL
-    SELECT 'category_name', p.category_name, count(*), avg(f.rating)
-    FROM fact_reviews f JOIN dim_product p ON f.product_key = p.product_key
-    GROUP BY p.category_name"""
-
-OPS_CARRIERS_SQL = """
-    SELECT carrier, avg(days_to_deliver) AS avg_days_to_deliver,
-           CAST(sum(shipping_cost) AS DOUBLE) / nullif(count(shipping_cost), 0)
-               AS avg_shipping_cost,
-           count(*) AS shipments
-    FROM fact_shipments GROUP BY carrier"""
-
-MARKETING_KPIS_SQL = """
-    SELECT w.n AS total_sessions, CAST(s.o AS DOUBLE) / nullif(w.n, 0) AS conversion_rate,
-           CAST(w.secs AS DOUBLE) / nullif(w.n, 0) / 60 AS avg_session_minutes,
-           s.o AS total_orders
-    FROM (SELECT count(*) AS n, sum(session_duration_sec) AS secs FROM fact_web_sessions) w,
-         (SELECT count(DISTINCT order_id) AS o FROM fact_sales) s"""
-
-MARKETING_TRAFFIC_SQL = """
-    SELECT 'source' AS dimension, source AS value, count(*) AS sessions
-    FROM fact_web_sessions GROUP BY source
-    UNION ALL SELECT 'medium', medium, count(*) FROM fact_web_sessions GROUP BY medium
-    UNION ALL SELECT 'device', device, count(*) FROM fact_web_sessions GROUP BY device"""
-
-MARKETING_CAMPAIGN_ROI_SQL = """
-    WITH w AS (SELECT m.campaign_name, m.channel, m.budget, count(*) AS sessions
-               FROM fact_web_sessions f JOIN dim_campaign m ON f.campaign_key = m.campaign_key
-               GROUP BY m.campaign_name, m.channel, m.budget),
-         s AS (SELECT m.campaign_name, m.channel, m.budget,
-                      CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS revenue
-               FROM fact_sales f JOIN dim_campaign m ON f.campaign_key = m.campaign_key
-               GROUP BY m.campaign_name, m.channel, m.budget)
-    SELECT coalesce(w.campaign_name, s.campaign_name) AS campaign_name,
-           coalesce(w.channel, s.channel) AS channel, coalesce(w.budget, s.budget) AS budget,
-           w.sessions, s.revenue,
-           CAST(s.revenue AS DOUBLE) / nullif(coalesce(w.budget, s.budget), 0) AS roi
-    FROM w FULL OUTER JOIN s
-      ON w.campaign_name IS NOT DISTINCT FROM s.campaign_name
-     AND w.channel IS NOT DISTINCT FROM s.channel AND w.budget IS NOT DISTINCT FROM s.budget"""
-
-MARKETING_CHANNEL_REVENUE_SQL = """
-    SELECT m.channel, CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS revenue
-    FROM fact_sales f JOIN dim_campaign m ON f.campaign_key = m.campaign_key
-    GROUP BY m.channel"""
-
-# The drill-through for the customer with the highest lifetime revenue, as
-# the packaged job chooses it.
-CUSTOMER_TIMELINE_SQL = """
-    WITH top AS (SELECT customer_id FROM vw_customer_360
-                 ORDER BY total_revenue DESC, customer_id LIMIT 1),
-         keys AS (SELECT customer_key FROM dim_customer
-                  WHERE customer_id = (SELECT customer_id FROM top))
-    SELECT 'order' AS event_type, min(order_date) AS event_time, order_id AS event_id,
-           CAST(sum(net_revenue) AS DECIMAL(22,2)) AS amount, CAST(NULL AS BIGINT) AS rating
-    FROM fact_sales WHERE customer_key IN (SELECT customer_key FROM keys) GROUP BY order_id
-    UNION ALL
-    SELECT 'return', return_date, return_id, CAST(refund_amount AS DECIMAL(22,2)), NULL
-    FROM fact_returns WHERE customer_key IN (SELECT customer_key FROM keys)
-    UNION ALL
-    SELECT 'review', review_date, review_id, NULL, rating
-    FROM fact_reviews WHERE customer_key IN (SELECT customer_key FROM keys)"""

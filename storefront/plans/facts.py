@@ -144,78 +144,3 @@ FACT_BUILDERS = {
     "fact_reviews": (fact_reviews, "review_date"),
     "fact_web_sessions": (fact_web_sessions, "session_start"),
 }
-
-
-# Reference SQL (DuckDB) for the facts of a first load, over silver_<table> and
-# dimension CTEs.  ``{date_key(x)}`` is the calendar key of timestamp x, -1 off
-# the calendar; ``{pit(alias, id, t)}`` the point-in-time join condition.
-FACT_SALES_SQL = """
-    SELECT oi.order_item_id, oi.order_id, {date_key(o.order_date)} AS date_key,
-           coalesce(dc.customer_key, -1) AS customer_key,
-           coalesce(dp.product_key, -1) AS product_key,
-           coalesce(dm.campaign_key, -1) AS campaign_key,
-           coalesce(dk.coupon_key, -1) AS coupon_key, oi.quantity, oi.unit_price,
-           CAST(oi.quantity * oi.unit_price AS DECIMAL(12,2)) AS gross_revenue,
-           oi.discount AS discount_amt, oi.tax AS tax_amt,
-           CAST(oi.quantity * oi.unit_price - oi.discount AS DECIMAL(12,2)) AS net_revenue,
-           CAST(oi.quantity * coalesce(dp.cost, 0) AS DECIMAL(12,2)) AS cost_amt,
-           CAST(oi.quantity * oi.unit_price - oi.discount - oi.quantity * coalesce(dp.cost, 0)
-                AS DECIMAL(12,2)) AS gross_margin,
-           o.order_date, {as_of} AS _fact_loaded_at, '{fact_run}' AS _fact_run_id
-    FROM silver_order_items oi JOIN silver_orders o ON oi.order_id = o.order_id
-    LEFT JOIN dim_customer dc ON {pit(dc, customer_id, o.customer_id, o.order_date)}
-    LEFT JOIN dim_product dp ON {pit(dp, product_id, oi.product_id, o.order_date)}
-    LEFT JOIN dim_campaign dm ON dm.campaign_id = o.campaign_id
-    LEFT JOIN dim_coupon dk ON dk.coupon_id = o.coupon_id"""
-
-FACT_PAYMENTS_SQL = """
-    SELECT p.payment_id, p.order_id, p.transaction_id, {date_key(p.payment_date)} AS date_key,
-           coalesce(dc.customer_key, -1) AS customer_key, p.amount, p.payment_status,
-           p.method AS payment_method, p.payment_date, {as_of} AS _fact_loaded_at,
-           '{fact_run}' AS _fact_run_id
-    FROM silver_payments p JOIN silver_orders o ON p.order_id = o.order_id
-    LEFT JOIN dim_customer dc ON {pit(dc, customer_id, o.customer_id, p.payment_date)}"""
-
-FACT_SHIPMENTS_SQL = """
-    SELECT s.shipment_id, s.order_id, {date_key(s.shipped_date)} AS date_key,
-           coalesce(dc.customer_key, -1) AS customer_key, s.shipping_status, s.carrier,
-           s.shipping_cost, s.days_to_deliver, s.shipped_date, s.delivery_date,
-           {as_of} AS _fact_loaded_at, '{fact_run}' AS _fact_run_id
-    FROM silver_shipments s JOIN silver_orders o ON s.order_id = o.order_id
-    LEFT JOIN dim_customer dc ON {pit(dc, customer_id, o.customer_id, s.shipped_date)}"""
-
-FACT_RETURNS_SQL = """
-    SELECT r.return_id, r.order_item_id, oi.order_id, {date_key(r.return_date)} AS date_key,
-           coalesce(dc.customer_key, -1) AS customer_key,
-           coalesce(dp.product_key, -1) AS product_key, r.reason, r.refund_amount,
-           r.return_date, {as_of} AS _fact_loaded_at, '{fact_run}' AS _fact_run_id
-    FROM silver_returns r
-    JOIN silver_order_items oi ON r.order_item_id = oi.order_item_id
-    JOIN silver_orders o ON oi.order_id = o.order_id
-    LEFT JOIN dim_customer dc ON {pit(dc, customer_id, o.customer_id, r.return_date)}
-    LEFT JOIN dim_product dp ON {pit(dp, product_id, oi.product_id, r.return_date)}"""
-
-FACT_REVIEWS_SQL = """
-    SELECT v.review_id, v.order_id, {date_key(v.review_date)} AS date_key,
-           coalesce(dc.customer_key, -1) AS customer_key,
-           coalesce(dp.product_key, -1) AS product_key, v.rating, v.review_date,
-           {as_of} AS _fact_loaded_at, '{fact_run}' AS _fact_run_id
-    FROM silver_reviews v
-    LEFT JOIN dim_customer dc ON {pit(dc, customer_id, v.customer_id, v.review_date)}
-    LEFT JOIN dim_product dp ON {pit(dp, product_id, v.product_id, v.review_date)}"""
-
-FACT_WEB_SESSIONS_SQL = """
-    SELECT w.session_id, {date_key(w.session_start)} AS date_key,
-           coalesce(dc.customer_key, -1) AS customer_key,
-           coalesce(dm.campaign_key, -1) AS campaign_key, w.source, w.medium, w.device,
-           w.session_duration_sec, w.session_start, {as_of} AS _fact_loaded_at,
-           '{fact_run}' AS _fact_run_id
-    FROM silver_web_sessions w
-    LEFT JOIN dim_customer dc ON {pit(dc, customer_id, w.customer_id, w.session_start)}
-    LEFT JOIN dim_campaign dm ON dm.campaign_id = w.campaign_id"""
-
-FACTS_SQL = {
-    "fact_sales": FACT_SALES_SQL, "fact_payments": FACT_PAYMENTS_SQL,
-    "fact_shipments": FACT_SHIPMENTS_SQL, "fact_returns": FACT_RETURNS_SQL,
-    "fact_reviews": FACT_REVIEWS_SQL, "fact_web_sessions": FACT_WEB_SESSIONS_SQL,
-}

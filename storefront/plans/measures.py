@@ -268,14 +268,18 @@ DERIVED: dict[str, tuple[tuple[str, ...], Callable[..., Column]]] = {
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left join on ``on`` where NULL matches NULL (an unknown year is a group)."""
+    """Full outer join on ``on``, some of the group columns, where NULL matches NULL.
+
+    A group of ``right`` without a partner stays, with NULL in the other columns."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in on],
                            *[c for c in right.columns if c not in on])
     cond = None
     for c in on:
         term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
         cond = term if cond is None else cond & term
-    return left.join(renamed, cond, "left").drop(*[f"_r_{c}" for c in on])
+    joined = left.join(renamed, cond, "full_outer")
+    return joined.select(*[F.coalesce(F.col(c), F.col(f"_r_{c}")).alias(c) if c in on else F.col(c)
+                           for c in left.columns], *[c for c in right.columns if c not in on])
 
 
 def _dimension_of(gold: Gold, column: str) -> str | None:
@@ -297,6 +301,8 @@ def star_slice(gold: Gold, measures: Sequence[str], by: Sequence[str] = (),
     measure whose fact is unrelated to a grouping shows its total on every
     row, and an unrelated filter leaves it unfiltered.  Each fact is
     aggregated on its own and the results are aligned on the group columns.
+    A group that only a partly related fact has shows NULL in the columns that
+    the fact doesn't reach.
     """
     filters = dict(filters or {})
     wanted = list(measures)
@@ -350,134 +356,3 @@ def star_slice(gold: Gold, measures: Sequence[str], by: Sequence[str] = (),
     derived = {n: DERIVED[n][1](*[F.col(x) for x in DERIVED[n][0]]) for n in wanted
                if n in DERIVED}
     return out.select(*by, *[derived.get(n, F.col(n)).alias(n) for n in wanted])
-
-
-# Reference SQL (DuckDB) over the Gold CTEs.
-MEASURES_SALES_TOTALS_SQL = """
-    SELECT CAST(sum(net_revenue) AS DECIMAL(22,2)) AS total_revenue,
-           CAST(sum(gross_revenue) AS DECIMAL(22,2)) AS gross_revenue,
-           CAST(sum(discount_amt) AS DECIMAL(20,2)) AS total_discount,
-           CAST(sum(tax_amt) AS DECIMAL(20,2)) AS total_tax,
-           CAST(sum(cost_amt) AS DECIMAL(22,2)) AS total_cost,
-           CAST(sum(gross_margin) AS DECIMAL(22,2)) AS gross_margin,
-           CAST(sum(quantity) AS BIGINT) AS total_quantity
-    FROM fact_sales"""
-
-MEASURES_ORDERS_SQL = """
-    SELECT count(DISTINCT order_id) AS total_orders, count(*) AS order_lines,
-           CAST(sum(gross_margin) AS DOUBLE) / nullif(sum(net_revenue), 0) AS gross_margin_pct,
-           CAST(sum(net_revenue) AS DOUBLE) / nullif(count(DISTINCT order_id), 0)
-               AS avg_order_value,
-           CAST(sum(quantity) AS DOUBLE) / nullif(count(DISTINCT order_id), 0)
-               AS avg_items_per_order
-    FROM fact_sales"""
-
-MEASURES_CUSTOMERS_SQL = """
-    SELECT count(DISTINCT f.customer_key) AS active_customers,
-           CAST(sum(f.net_revenue) AS DOUBLE) / nullif(count(DISTINCT f.customer_key), 0)
-               AS revenue_per_customer,
-           (SELECT count(DISTINCT c.customer_id) FROM dim_customer c
-            WHERE c.customer_key <> -1
-              AND c.customer_key IN (SELECT customer_key FROM fact_sales))
-               AS active_customers_safe
-    FROM fact_sales f"""
-
-MEASURES_RETURNS_SQL = """
-    SELECT r.total_returns, r.total_refunds,
-           CAST(r.total_returns AS DOUBLE) / nullif(s.lines, 0) AS return_rate,
-           CAST(r.total_refunds AS DOUBLE) / nullif(s.net, 0) AS refund_ratio
-    FROM (SELECT count(*) AS total_returns,
-                 CAST(sum(refund_amount) AS DECIMAL(20,2)) AS total_refunds
-          FROM fact_returns) r,
-         (SELECT count(*) AS lines, sum(net_revenue) AS net FROM fact_sales) s"""
-
-MEASURES_REVIEWS_SQL = """
-    SELECT avg(rating) AS avg_rating, count(*) AS total_reviews FROM fact_reviews"""
-
-MEASURES_WEB_SQL = """
-    SELECT w.total_sessions,
-           CAST(w.secs AS DOUBLE) / nullif(w.total_sessions, 0) / 60 AS avg_session_minutes,
-           CAST(s.orders AS DOUBLE) / nullif(w.total_sessions, 0) AS conversion_rate
-    FROM (SELECT count(*) AS total_sessions, sum(session_duration_sec) AS secs
-          FROM fact_web_sessions) w,
-         (SELECT count(DISTINCT order_id) AS orders FROM fact_sales) s"""
-
-MEASURES_PAYMENTS_SQL = """
-    SELECT CAST(sum(amount) AS DECIMAL(22,2)) AS total_payments FROM fact_payments"""
-
-MEASURES_SHIPPING_SQL = """
-    SELECT CAST(sum(shipping_cost) AS DOUBLE) / nullif(count(shipping_cost), 0)
-               AS avg_shipping_cost,
-           CAST(sum(days_to_deliver) AS DOUBLE) / nullif(count(days_to_deliver), 0)
-               AS avg_days_to_deliver
-    FROM fact_shipments"""
-
-# Calendar months with their revenue (NULL without sales), used by the
-# time-intelligence statements below.
-_MONTHS_SQL = """
-    WITH months AS (
-        SELECT d.year_month, min(d.year) * 12 + min(d.month_num) - 1 AS m,
-               CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS revenue
-        FROM dim_date d LEFT JOIN fact_sales f ON f.date_key = d.date_key
-        WHERE d.date_key <> -1 GROUP BY d.year_month)"""
-
-REVENUE_YOY_SQL = _MONTHS_SQL + """
-    SELECT a.year_month, a.revenue, b.revenue AS revenue_py,
-           CAST(coalesce(a.revenue, 0) - b.revenue AS DOUBLE) / nullif(b.revenue, 0) AS yoy_pct
-    FROM months a LEFT JOIN months b ON b.m = a.m - 12 ORDER BY a.year_month"""
-
-REVENUE_MOM_SQL = _MONTHS_SQL + """
-    SELECT a.year_month, a.revenue, b.revenue AS revenue_prior_month,
-           CAST(coalesce(a.revenue, 0) - b.revenue AS DOUBLE) / nullif(b.revenue, 0) AS mom_pct
-    FROM months a LEFT JOIN months b ON b.m = a.m - 1 ORDER BY a.year_month"""
-
-REVENUE_YTD_SQL = _MONTHS_SQL + """
-    SELECT a.year_month, a.revenue,
-           CAST((SELECT sum(b.revenue) FROM months b
-                 WHERE b.m <= a.m AND CAST(floor(b.m / 12) AS INTEGER)
-                                      = CAST(floor(a.m / 12) AS INTEGER)) AS DECIMAL(22,2))
-               AS revenue_ytd
-    FROM months a ORDER BY a.year_month"""
-
-REVENUE_RUNNING_TOTAL_SQL = _MONTHS_SQL + """
-    SELECT a.year_month, a.revenue,
-           CAST((SELECT sum(b.revenue) FROM months b WHERE b.m <= a.m) AS DECIMAL(22,2))
-               AS running_total
-    FROM months a ORDER BY a.year_month"""
-
-REVENUE_YOY_LATEST_YEAR_SQL = """
-    WITH y AS (SELECT d.year, sum(f.net_revenue) AS r FROM fact_sales f
-               JOIN dim_date d ON f.date_key = d.date_key WHERE f.date_key <> -1
-               GROUP BY d.year),
-         l AS (SELECT max(year) AS latest_year FROM y)
-    SELECT CAST(l.latest_year AS INTEGER) AS latest_year,
-           CAST(cur.r AS DECIMAL(22,2)) AS revenue_latest,
-           CAST(prev.r AS DECIMAL(22,2)) AS revenue_previous,
-           CAST(cur.r - prev.r AS DOUBLE) / nullif(prev.r, 0) AS yoy_pct
-    FROM l LEFT JOIN y cur ON cur.year = l.latest_year
-    LEFT JOIN y prev ON prev.year = l.latest_year - 1"""
-
-# The packaged slice: sales, returns and web measures by year and category;
-# sessions have a date but no product, so each year's sessions repeat on
-# every category row of that year.
-STAR_SLICE_SQL = """
-    WITH s AS (SELECT d.year, p.category_name, sum(f.net_revenue) AS rev,
-                      count(DISTINCT f.order_id) AS orders, sum(f.gross_margin) AS gm,
-                      count(*) AS lines
-               FROM fact_sales f LEFT JOIN dim_date d ON f.date_key = d.date_key
-               LEFT JOIN dim_product p ON f.product_key = p.product_key GROUP BY 1, 2),
-         r AS (SELECT d.year, p.category_name, count(*) AS returns
-               FROM fact_returns f LEFT JOIN dim_date d ON f.date_key = d.date_key
-               LEFT JOIN dim_product p ON f.product_key = p.product_key GROUP BY 1, 2),
-         w AS (SELECT d.year, count(*) AS sessions FROM fact_web_sessions f
-               LEFT JOIN dim_date d ON f.date_key = d.date_key GROUP BY 1)
-    SELECT coalesce(s.year, r.year) AS year,
-           coalesce(s.category_name, r.category_name) AS category_name,
-           CAST(s.rev AS DECIMAL(22,2)) AS total_revenue, s.orders AS total_orders,
-           CAST(s.gm AS DOUBLE) / nullif(s.rev, 0) AS gross_margin_pct,
-           r.returns AS total_returns, CAST(r.returns AS DOUBLE) / nullif(s.lines, 0)
-               AS return_rate,
-           w.sessions AS total_sessions
-    FROM s FULL OUTER JOIN r ON s.year IS NOT DISTINCT FROM r.year
-                            AND s.category_name IS NOT DISTINCT FROM r.category_name
-    LEFT JOIN w ON w.year IS NOT DISTINCT FROM coalesce(s.year, r.year)"""

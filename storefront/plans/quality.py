@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.io import read_source, source_exists
+from ..sources.io import path_exists, read_source, source_path
 from ..sources.tables import SOURCE_TABLES
 from .common import ratio, side_by_side
 from .refresh import BY_SILVER_NAME, Gold, Warehouse
@@ -36,7 +36,7 @@ def source_inventory(spark: SparkSession, source_dir: str,
                      expected: Sequence[str] = EXPECTED_SOURCES) -> DataFrame:
     """Row count of every expected source table; absent tables are flagged."""
     present = {n: read_source(spark, source_dir, n, declared=False)
-               for n in expected if source_exists(spark, source_dir, n.lower())}
+               for n in expected if path_exists(spark, source_path(source_dir, n.lower()))}
     counts = _counts(spark, present, "table_name", "row_count")
     names = spark.createDataFrame([(n.lower(),) for n in expected], "table_name string")
     return (names.join(counts, "table_name", "left")
@@ -46,7 +46,7 @@ def source_inventory(spark: SparkSession, source_dir: str,
 
 def reconcile_bronze(spark: SparkSession, source_dir: str, bronze: dict[str, str]) -> DataFrame:
     """Source rows against Bronze rows per source table, and whether all match."""
-    present = [t.name for t in SOURCE_TABLES if source_exists(spark, source_dir, t.name)]
+    present = [t.name for t in SOURCE_TABLES if path_exists(spark, source_path(source_dir, t.name))]
     src = _counts(spark, {n: read_source(spark, source_dir, n, declared=False) for n in present},
                   "table_name", "source_rows")
     brz = _counts(spark, {n: spark.read.parquet(p) for n, p in bronze.items()},
@@ -225,76 +225,3 @@ def bronze_tables(wh: Warehouse, bronze_run_id: str) -> dict[str, str]:
 
 def silver_tables(wh: Warehouse, silver_run_id: str) -> dict[str, str]:
     return {n: p for n, (p, _) in (wh.stage_tables(silver_run_id, "silver") or {}).items()}
-
-
-# Reference SQL (DuckDB) over the raw tables and the Gold CTEs.
-AUDIT_ORPHANS_SQL = " UNION ALL ".join(
-    f"""SELECT '{fact}' AS fact, '{key}' AS key_column, count(*) AS total_rows,
-               count(*) FILTER (WHERE {key} = -1) AS orphan_rows,
-               coalesce(100.0 * count(*) FILTER (WHERE {key} = -1) / nullif(count(*), 0), 0.0)
-                   AS orphan_pct,
-               {'TRUE' if key in EXPECTED_ORPHANS else 'FALSE'}
-                   AND count(*) FILTER (WHERE {key} = -1) > 0 AS expected
-        FROM {fact}"""
-    for fact, keys in FACT_KEYS.items() for key in keys)
-
-AUDIT_STATIC_DIMS_SQL = """
-    SELECT 'dim_date' AS dimension, count(*) AS row_count,
-           coalesce(bool_or(date_key = -1), FALSE) AS has_unknown FROM dim_date
-    UNION ALL SELECT 'dim_campaign', count(*), coalesce(bool_or(campaign_key = -1), FALSE)
-    FROM dim_campaign
-    UNION ALL SELECT 'dim_coupon', count(*), coalesce(bool_or(coupon_key = -1), FALSE)
-    FROM dim_coupon"""
-
-AUDIT_DATE_COVERAGE_SQL = """
-    SELECT (SELECT min(order_date) FROM silver_orders) AS min_order_date,
-           (SELECT max(order_date) FROM silver_orders) AS max_order_date,
-           (SELECT min(full_date) FROM dim_date WHERE date_key <> -1) AS calendar_start,
-           (SELECT max(full_date) FROM dim_date WHERE date_key <> -1) AS calendar_end,
-           (SELECT count(*) FROM silver_orders WHERE order_date IS NULL
-               OR CAST(order_date AS DATE) NOT BETWEEN DATE '2022-01-01' AND DATE '2028-12-31')
-               AS orders_outside,
-           (SELECT min(valid_from) FROM dim_customer) AS min_customer_valid_from,
-           (SELECT min(valid_from) FROM dim_product) AS min_product_valid_from"""
-
-AUDIT_VIEW_GRAIN_SQL = """
-    SELECT *, expected_rows = actual_rows AS ok FROM (
-        SELECT 'sales_detail' AS "check", (SELECT count(*) FROM fact_sales) AS expected_rows,
-               (SELECT count(*) FROM vw_sales_detail) AS actual_rows
-        UNION ALL
-        SELECT 'customer_360',
-               (SELECT count(*) FROM dim_customer WHERE is_current AND customer_key <> -1),
-               (SELECT count(*) FROM vw_customer_360))"""
-
-LINEAGE_SUMMARY_SQL = """
-    SELECT _ingestion_id, _loaded_at, _silver_run_id, _processed_at, count(*) AS rows
-    FROM silver_orders GROUP BY ALL"""
-
-FIND_UNCASTABLE_SQL = """
-    SELECT order_item_id, CAST(quantity AS VARCHAR) AS raw_value FROM order_items
-    WHERE TRY_CAST(CAST(quantity AS VARCHAR) AS BIGINT) IS NULL"""
-
-RECONCILE_SILVER_SQL = " UNION ALL ".join(
-    f"""SELECT '{silver}' AS table_name, (SELECT count(*) FROM {source}) AS bronze_rows,
-               (SELECT count(*) FROM silver_{silver}) AS silver_rows,
-               (SELECT count(*) FROM silver_{silver}) - (SELECT count(*) FROM {source}) AS diff,
-               coalesce(100.0 * (SELECT count(*) FROM silver_{silver})
-                        / nullif((SELECT count(*) FROM {source}), 0), 0.0) AS pct_kept"""
-    for source, silver in (("categories", "categories"), ("suppliers", "suppliers"),
-                           ("products", "products"), ("customers", "customers"),
-                           ("marketing_campaigns", "marketing_campaigns"),
-                           ("shop_orders", "orders"), ("order_items", "order_items"),
-                           ("payments", "payments"), ("shipments", "shipments"),
-                           ("order_returns", "returns"), ("reviews", "reviews"),
-                           ("web_sessions", "web_sessions")))
-
-RECONCILE_BRONZE_SQL = """
-    SELECT table_name, source_rows, bronze_rows, bronze_rows - source_rows AS diff,
-           CASE WHEN bronze_rows = source_rows THEN 'OK' ELSE 'MISMATCH' END AS status,
-           bool_and(bronze_rows = source_rows) OVER () AS all_match
-    FROM (""" + " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS source_rows, "
-    f"(SELECT count(*) FROM bronze_{t}) AS bronze_rows"
-    for t in ("categories", "suppliers", "products", "customers", "marketing_campaigns",
-              "shop_orders", "order_items", "payments", "shipments", "order_returns",
-              "reviews", "web_sessions")) + ")"

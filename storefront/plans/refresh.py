@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -33,7 +34,7 @@ from ..sources.bronze import bronze_stamp
 from ..sources.io import (as_source, path_exists, read_bucketed, write_bucketed,
                           write_table)
 from ..sources.schema import schema_of
-from ..sources.tables import BY_SILVER, SOURCE_TABLES
+from ..sources.tables import BY_SILVER, OPTIONAL_SOURCES, SOURCE_TABLES
 from . import dimensions as dims_mod
 from .facts import FACT_BUILDERS, DimSet
 from .silver import SILVER_BUILDERS, empty_silver
@@ -74,13 +75,17 @@ class Warehouse:
 
     BUCKETED = ("orders", "order_items")
 
-    def catalog_name(self, run_id: str, name: str) -> str:
-        """Catalog name of a bucketed table, unique per warehouse and run."""
-        tag = hashlib.sha1(self.root.encode()).hexdigest()[:10]
-        return f"storefront_{tag}_{run_id}_{name}".replace("-", "_")
+    def catalog_name(self, path: str) -> str:
+        """Catalog name of the bucketed table at ``path``."""
+        return f"storefront_{hashlib.sha1(path.encode()).hexdigest()[:20]}"
 
-    def table_path(self, run_id: str, layer: str, name: str) -> str:
-        return f"{self.root}/runs/{run_id}/{layer}/{name}"
+    def new_table_path(self, run_id: str, layer: str, name: str) -> str:
+        """A folder of its own for each attempt to write a table.
+
+        Readers follow the stage marker, which names a new folder only once
+        the whole stage succeeded, so a failed rerun leaves the old tables.
+        """
+        return f"{self.root}/runs/{run_id}/{layer}/{name}/{uuid.uuid4().hex}"
 
     def marker_path(self, run_id: str, stage: str) -> str:
         return f"{self.root}/runs/{run_id}/stages/{stage}"
@@ -124,14 +129,22 @@ class Warehouse:
     def is_promoted(self, run_id: str) -> bool:
         return path_exists(self.spark, f"{self.root}/state/promoted={run_id}")
 
-    def previous_dimensions(self, run_id: str) -> dict[str, tuple[str, int]] | None:
+    def previous_dimensions(self, run: RunContext) -> dict[str, tuple[str, int]] | None:
+        """The dimensions that ``run`` starts from: those with the latest ``as_of``.
+
+        A run older than these is refused, as it would close versions before
+        they began.
+        """
         path = f"{self.root}/state"
         if not path_exists(self.spark, path):
             return None
-        latest = (self.spark.read.parquet(path).where(F.col("run_id") != run_id)
-                  .orderBy(F.col("promoted_at").desc(), F.col("run_id").desc()).first())
+        latest = (self.spark.read.parquet(path).where(F.col("run_id") != run.run_id)
+                  .orderBy(F.col("as_of").desc(), F.col("promoted_at").desc(),
+                           F.col("run_id").desc()).first())
         if latest is None:
             return None
+        if latest["as_of"] > run.as_of:
+            raise StageFailed(f"gold dimensions {run.run_id}: {latest['run_id']} holds newer ones")
         return self.stage_tables(latest["run_id"], "dimensions")
 
 
@@ -166,23 +179,36 @@ def _status(error: str | None) -> str:
 # Bronze
 
 
-def present_sources(spark: SparkSession, source) -> list[str]:
+def sources_to_load(spark: SparkSession, source) -> list[str]:
+    """All source tables but the optional ones that the source says it lacks.
+
+    A table that must be there, or whose presence can't be told, is loaded
+    all the same: that fails and is logged.
+    """
     src = as_source(source)
-    return [t.name for t in SOURCE_TABLES if src.exists(spark, t.name)]
+
+    def absent(name: str) -> bool:
+        try:
+            return not src.exists(spark, name)
+        except Exception:
+            return False
+
+    return [t.name for t in SOURCE_TABLES
+            if t.name not in OPTIONAL_SOURCES or not absent(t.name)]
 
 
 def bronze_ingest(wh: Warehouse, source, run: RunContext) -> DataFrame:
-    """Snapshot every present source table into Bronze under ``run``.
+    """Snapshot every source table into Bronze under ``run``.
 
     ``source`` is a folder of Parquet files or a source object such as a
     ``JdbcSource``.  Returns the run's log rows; raises StageFailed after
     logging when any table failed (the others are still loaded).
     """
     src = as_source(source)
-    names = present_sources(wh.spark, src)
+    names = sources_to_load(wh.spark, src)
 
     def load(name: str) -> tuple[str, int]:
-        path = wh.table_path(run.run_id, "bronze", name)
+        path = wh.new_table_path(run.run_id, "bronze", name)
         df = bronze_stamp(src.read(wh.spark, name), run)
         return path, write_table(df, path)
 
@@ -210,9 +236,9 @@ def silver_refresh(wh: Warehouse, bronze_run_id: str, run: RunContext) -> DataFr
     def load(name: str) -> tuple[str, int]:
         src = BY_SILVER[name].name
         df = SILVER_BUILDERS[name](wh.spark.read.parquet(bronze[src][0]), run)
-        path = wh.table_path(run.run_id, "silver", name)
+        path = wh.new_table_path(run.run_id, "silver", name)
         if wh.order_buckets and name in wh.BUCKETED:
-            return path, write_bucketed(df, path, wh.catalog_name(run.run_id, name),
+            return path, write_bucketed(df, path, wh.catalog_name(path),
                                         "order_id", wh.order_buckets)
         return path, write_table(df, path)
 
@@ -238,10 +264,9 @@ def silver_frames(wh: Warehouse, silver_run_id: str,
         for name in wh.BUCKETED:
             if name in tables:
                 frames[name] = read_bucketed(wh.spark, tables[name][0],
-                                             wh.catalog_name(silver_run_id, name), "order_id",
+                                             wh.catalog_name(tables[name][0]), "order_id",
                                              wh.order_buckets)
-    # A source that is not present yields an empty, typed Silver table, so
-    # the facts built from it are empty rather than failing.
+    # An optional source that is not present yields an empty, typed Silver table.
     for name in SILVER_BUILDERS:
         if name not in frames:
             frames[name] = empty_silver(wh.spark, name, run)
@@ -273,12 +298,12 @@ def build_dimension(spark: SparkSession, name: str, silver: dict[str, DataFrame]
 def gold_dimensions_refresh(wh: Warehouse, silver_run_id: str, run: RunContext) -> DataFrame:
     """Maintain the five dimensions from Silver, starting from the promoted state."""
     silver = silver_frames(wh, silver_run_id, run)
-    previous = wh.previous_dimensions(run.run_id) or {}
+    previous = wh.previous_dimensions(run) or {}
 
     def load(name: str) -> tuple[str, int]:
         prev = wh.spark.read.parquet(previous[name][0]) if name in previous else None
         df = build_dimension(wh.spark, name, silver, prev, run)
-        path = wh.table_path(run.run_id, "gold", name)
+        path = wh.new_table_path(run.run_id, "gold", name)
         return path, write_table(df, path)
 
     results = _run_objects(wh, list(DIMENSIONS), load, run.as_of)
@@ -316,7 +341,7 @@ def gold_facts_refresh(wh: Warehouse, silver_run_id: str, dims_run_id: str,
     def load(name: str) -> tuple[str, int]:
         builder, event_col = FACT_BUILDERS[name]
         df = builder(silver, dims, run)
-        path = wh.table_path(run.run_id, "gold", name)
+        path = wh.new_table_path(run.run_id, "gold", name)
         # Rows sorted by event time inside each file give tight Parquet
         # min/max statistics, so date filters skip row groups.
         if wh.partition_facts:
@@ -414,11 +439,11 @@ def gold_views_refresh(gold: Gold) -> DataFrame:
 
     Stops at the first view that fails; later views stay undefined.
     """
+    counts = []
     for name in VIEW_NAMES:
-        getattr(gold, name)().createOrReplaceTempView(name)
-    # Views are defined in order; their counts are independent jobs.
-    with ThreadPoolExecutor(max_workers=len(VIEW_NAMES)) as pool:
-        counts = list(pool.map(lambda n: (n, gold.spark.table(n).count()), VIEW_NAMES))
+        view = getattr(gold, name)()
+        counts.append((name, view.count()))
+        view.createOrReplaceTempView(name)
     return gold.spark.createDataFrame(counts, VIEW_COUNT_SCHEMA)
 
 

@@ -168,70 +168,3 @@ def revenue_by_ship_date(gold: Gold) -> DataFrame:
     return (joined.groupBy(month.alias("ship_month"))
             .agg(F.count(F.lit(1)).alias("orders"), dec(F.sum("r"), 22).alias("revenue"))
             .orderBy("ship_month"))
-
-
-# Reference SQL (DuckDB) over the Gold CTEs.
-MONTHLY_REVENUE_MARGIN_SQL = """
-    SELECT d.year, d.month_num, d.month_name,
-           CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS net_revenue,
-           CAST(sum(f.gross_margin) AS DECIMAL(22,2)) AS gross_margin
-    FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key
-    GROUP BY d.year, d.month_num, d.month_name
-    ORDER BY d.year NULLS FIRST, d.month_num NULLS FIRST"""
-
-TOP_PRODUCTS_SQL = """
-    SELECT p.product_name, p.category_name,
-           CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS revenue,
-           CAST(sum(f.quantity) AS BIGINT) AS units
-    FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
-    GROUP BY p.product_name, p.category_name
-    ORDER BY revenue DESC, p.product_name ASC NULLS LAST, p.category_name ASC NULLS LAST
-    LIMIT 10"""
-
-REVENUE_BY_COUNTRY_SQL = """
-    SELECT c.country, count(DISTINCT f.order_id) AS orders,
-           CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS revenue
-    FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key
-    GROUP BY c.country ORDER BY revenue DESC, c.country"""
-
-CATEGORY_SALES_VS_REFUNDS_SQL = """
-    SELECT p.category_name, CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS sales_revenue,
-           CAST(coalesce(sum(r.refund_amount), 0) AS DECIMAL(20,2)) AS refunds
-    FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
-    LEFT JOIN fact_returns r ON f.order_id = r.order_id AND f.product_key = r.product_key
-    GROUP BY p.category_name ORDER BY sales_revenue DESC, p.category_name"""
-
-TOP_CUSTOMERS_LIFETIME_SQL = """
-    SELECT customer_id, full_name, country, total_orders, total_revenue, total_returns,
-           avg_rating
-    FROM vw_customer_360 ORDER BY total_revenue DESC, customer_id LIMIT 10"""
-
-SALES_CONTROL_TOTALS_SQL = """
-    SELECT CAST(sum(net_revenue) AS DECIMAL(22,2)) AS total_revenue,
-           CAST(sum(gross_margin) AS DECIMAL(22,2)) AS gross_margin,
-           count(DISTINCT order_id) AS total_orders, CAST(sum(quantity) AS BIGINT) AS total_qty
-    FROM fact_sales"""
-
-COHORT_RETENTION_MONTHLY_SQL = """
-    WITH a AS (SELECT DISTINCT c.customer_id, d.year * 12 + d.month_num - 1 AS m
-               FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key
-               JOIN dim_date d ON f.date_key = d.date_key
-               WHERE f.customer_key <> -1 AND f.date_key <> -1),
-         first AS (SELECT customer_id, min(m) AS cm FROM a GROUP BY customer_id),
-         size AS (SELECT cm, count(*) AS cohort_size FROM first GROUP BY cm)
-    SELECT printf('%04d-%02d', CAST(floor(first.cm / 12) AS INTEGER),
-                  CAST(first.cm % 12 + 1 AS INTEGER)) AS cohort,
-           CAST(a.m - first.cm AS INTEGER) AS period, size.cohort_size,
-           count(*) AS active_customers,
-           CAST(count(*) AS DOUBLE) / size.cohort_size AS retention
-    FROM a JOIN first USING (customer_id) JOIN size USING (cm)
-    GROUP BY first.cm, a.m - first.cm, size.cohort_size"""
-
-REVENUE_BY_SHIP_DATE_SQL = """
-    WITH first_ship AS (SELECT order_id, min(shipped_date) AS first_shipped
-                        FROM fact_shipments WHERE shipped_date IS NOT NULL GROUP BY order_id),
-         per_order AS (SELECT order_id, sum(net_revenue) AS r FROM fact_sales GROUP BY order_id)
-    SELECT coalesce(strftime(s.first_shipped, '%Y-%m'), 'Unshipped') AS ship_month,
-           count(*) AS orders, CAST(sum(p.r) AS DECIMAL(22,2)) AS revenue
-    FROM per_order p LEFT JOIN first_ship s ON p.order_id = s.order_id
-    GROUP BY 1 ORDER BY 1"""

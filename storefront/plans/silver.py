@@ -209,21 +209,17 @@ def silver_reviews(bronze: DataFrame, run: RunContext,
 
 
 def session_seconds(start: str | Column, end: str | Column) -> Column:
-    """Whole-second boundaries crossed between two times; NULL if either is NULL.
+    """Seconds between two times, both cut to the second; NULL if either is NULL.
 
-    Full seconds elapsed, plus one when the end's fraction of a second is
-    below the start's.  Computed on the wall-clock values, so the session
-    time zone (and its daylight-saving jumps) never changes the result.
+    Taken from the fields of the wall-clock values, so the session time zone and its
+    daylight-saving jumps never change the result.
     """
-    start = F.col(start) if isinstance(start, str) else start
-    end = F.col(end) if isinstance(end, str) else end
+    def seconds(ts: str | Column) -> Column:
+        ts = F.col(ts) if isinstance(ts, str) else ts
+        return (F.unix_date(F.to_date(ts)) * F.lit(86_400).cast("bigint")
+                + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
 
-    def fraction(ts: Column) -> Column:
-        secs = F.extract(F.lit("SECOND"), ts)
-        return secs - F.floor(secs)
-
-    extra = F.when(fraction(end) < fraction(start), 1).otherwise(0)
-    return F.timestamp_diff("SECOND", start, end) + extra
+    return seconds(end) - seconds(start)
 
 
 def session_rule() -> Column:
@@ -277,79 +273,3 @@ def empty_silver(spark: SparkSession, table: str, run: RunContext) -> DataFrame:
         "_source_system": F.lit(None).cast("string"),
     })
     return SILVER_BUILDERS[table](bronze, run)
-
-
-# Reference SQL (DuckDB) for each Silver table, over CTEs named bronze_<source>
-# that hold the raw rows plus the Bronze audit columns.  ``{tc(x)}`` marks a
-# title-cased column; ``{audit}`` the Silver audit columns.
-SILVER_TABLES_SQL = {
-    "categories": """
-        SELECT category_id, {tc(category_name)} AS category_name, parent_category_id, {audit}
-        FROM {latest(categories)}""",
-    "suppliers": """
-        SELECT supplier_id, {tc(supplier_name)} AS supplier_name, {tc(country)} AS country,
-               CASE WHEN lead_time_days < 0 THEN 0 ELSE lead_time_days END AS lead_time_days,
-               {audit}
-        FROM {latest(suppliers)}""",
-    "products": """
-        SELECT product_id, trim(product_name, ' ') AS product_name, category_id,
-               {tc(brand)} AS brand, unit_price, cost,
-               CAST(unit_price - cost AS DECIMAL(10,2)) AS unit_margin, supplier_id, {audit}
-        FROM {latest(products, unit_price > 0 AND cost >= 0)}""",
-    "customers": """
-        SELECT customer_id, {tc(first_name)} AS first_name, {tc(last_name)} AS last_name,
-               lower(trim(email, ' ')) AS email, signup_date, {tc(country)} AS country,
-               {tc(state)} AS state, {tc(city)} AS city,
-               CASE WHEN age BETWEEN 13 AND 120 THEN age END AS age,
-               upper(trim(gender, ' ')) AS gender, {audit}
-        FROM {latest(customers)}""",
-    "marketing_campaigns": """
-        SELECT campaign_id, trim(campaign_name, ' ') AS campaign_name,
-               {tc(channel)} AS channel, start_date, end_date, budget,
-               CAST(date_diff('day', start_date, end_date) AS BIGINT) AS duration_days, {audit}
-        FROM {latest(marketing_campaigns, end_date >= start_date)}""",
-    "orders": """
-        SELECT order_id, customer_id, order_date, upper(trim(status, ' ')) AS status,
-               total_amount, upper(trim(payment_method, ' ')) AS payment_method, coupon_id,
-               campaign_id, {audit}
-        FROM {latest(shop_orders, total_amount >= 0)}""",
-    "order_items": """
-        SELECT order_item_id, order_id, product_id, quantity, unit_price,
-               CAST(coalesce(discount, 0) AS DECIMAL(10,2)) AS discount,
-               CAST(coalesce(tax, 0) AS DECIMAL(10,2)) AS tax,
-               CAST(quantity * unit_price - coalesce(discount, 0) + coalesce(tax, 0)
-                    AS DECIMAL(12,2)) AS line_total, {audit}
-        FROM {latest(order_items, quantity > 0 AND unit_price >= 0)}""",
-    "payments": """
-        SELECT payment_id, order_id, payment_date, amount,
-               upper(trim(payment_status, ' ')) AS payment_status,
-               upper(trim(method, ' ')) AS method, trim(transaction_id, ' ') AS transaction_id,
-               {audit}
-        FROM {latest(payments, amount >= 0)}""",
-    "shipments": """
-        SELECT shipment_id, order_id, shipped_date, delivery_date,
-               upper(trim(shipping_status, ' ')) AS shipping_status,
-               CASE WHEN shipping_cost < 0 THEN 0 ELSE shipping_cost END AS shipping_cost,
-               {tc(carrier)} AS carrier,
-               CAST(date_diff('day', CAST(shipped_date AS DATE), CAST(delivery_date AS DATE))
-                    AS BIGINT) AS days_to_deliver, {audit}
-        FROM {latest(shipments, delivery_date IS NULL OR delivery_date >= shipped_date)}""",
-    "returns": """
-        SELECT return_id, order_item_id, return_date, {tc(reason)} AS reason,
-               CASE WHEN refund_amount < 0 THEN 0 ELSE refund_amount END AS refund_amount,
-               {audit}
-        FROM {latest(order_returns)}""",
-    "reviews": """
-        SELECT review_id, order_id, product_id, customer_id,
-               CASE WHEN rating BETWEEN 1 AND 5 THEN rating END AS rating,
-               trim(review_text, ' ') AS review_text, review_date, {audit}
-        FROM {latest(reviews, rating IS NOT NULL)}""",
-    "web_sessions": """
-        SELECT session_id, customer_id, session_start, session_end,
-               CAST(date_diff('second', date_trunc('second', session_start),
-                              date_trunc('second', session_end)) AS BIGINT)
-                   AS session_duration_sec,
-               lower(trim(source, ' ')) AS source, lower(trim(medium, ' ')) AS medium,
-               campaign_id, {tc(device)} AS device, {audit}
-        FROM {latest(web_sessions, session_end IS NULL OR session_end >= session_start)}""",
-}

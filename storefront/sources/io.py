@@ -8,8 +8,6 @@ what the same run wrote earlier.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,20 +28,6 @@ def read_source(spark: SparkSession, source_dir: str, name: str,
     return reader.parquet(source_path(source_dir, name))
 
 
-def source_exists(spark: SparkSession, source_dir: str, name: str) -> bool:
-    """True when the source table is there, as one file or a folder of files
-    (written by any tool, so no commit marker is required)."""
-    path = source_path(source_dir, name)
-    local = _local_path(path)
-    if local is not None:
-        return os.path.exists(local)
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 class ParquetSource:
     """Source tables stored as ``<folder>/<name>.parquet``."""
 
@@ -51,7 +35,7 @@ class ParquetSource:
         self.folder = folder
 
     def exists(self, spark: SparkSession, name: str) -> bool:
-        return source_exists(spark, self.folder, name)
+        return path_exists(spark, source_path(self.folder, name))
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return read_source(spark, self.folder, name)
@@ -63,16 +47,25 @@ class JdbcSource:
     Each table is split into ``partitions`` ranges of its key between the
     key's minimum and maximum, so executors read slices concurrently and no
     row passes through the driver.  Only the two bounds are fetched first.
+    ``names`` gives the database's own name for a table that is called
+    differently there.  Values and columns arrive as the database has them.
     """
 
+    # SQL states and words with which databases say that a table is not there.
+    ABSENT = ("42P01", "42S02", "does not exist", "doesn't exist", "no such table",
+              "table not found")
+
     def __init__(self, url: str, properties: dict[str, str], partitions: int = 64,
-                 schema: str | None = None, fetch_size: int = 10_000):
+                 schema: str | None = None, fetch_size: int = 10_000,
+                 names: dict[str, str] | None = None):
         self.url = url
         self.properties = dict(properties, fetchsize=str(fetch_size))
         self.partitions = partitions
         self.schema = schema
+        self.names = names or {}
 
     def _qualified(self, name: str) -> str:
+        name = self.names.get(name, name)
         return f"{self.schema}.{name}" if self.schema else name
 
     def exists(self, spark: SparkSession, name: str) -> bool:
@@ -80,8 +73,10 @@ class JdbcSource:
             spark.read.jdbc(self.url, f"(SELECT 1 AS x FROM {self._qualified(name)} WHERE 1 = 0) t",
                             properties=self.properties).schema
             return True
-        except Exception:
-            return False
+        except Exception as error:
+            if any(words.lower() in str(error).lower() for words in self.ABSENT):
+                return False
+            raise
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         key = BY_SOURCE[name].key
@@ -91,11 +86,9 @@ class JdbcSource:
             properties=self.properties).first()
         if bounds is None or bounds["lo"] is None:
             return spark.read.jdbc(self.url, table, properties=self.properties)
-        df = spark.read.jdbc(self.url, table, column=key, lowerBound=int(bounds["lo"]),
-                             upperBound=int(bounds["hi"]) + 1, numPartitions=self.partitions,
-                             properties=self.properties)
-        declared = BY_SOURCE[name].schema
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
+        return spark.read.jdbc(self.url, table, column=key, lowerBound=int(bounds["lo"]),
+                               upperBound=int(bounds["hi"]) + 1, numPartitions=self.partitions,
+                               properties=self.properties)
 
 
 def as_source(source) -> "ParquetSource | JdbcSource":
@@ -106,30 +99,17 @@ def as_source(source) -> "ParquetSource | JdbcSource":
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table.
 
-    A folder written by Spark counts only once its job committed (the
-    ``_SUCCESS`` marker exists), so a write cut short is treated as absent.
+    Spark looks the path up, so any file system works.  A write cut short
+    leaves no data files in place and counts as absent.  Errors other than a
+    missing table are raised.
     """
-    local = _local_path(path)
-    if local is not None:
-        if os.path.isdir(local):
-            return os.path.exists(os.path.join(local, "_SUCCESS")) or any(
-                os.path.exists(os.path.join(local, d, "_SUCCESS"))
-                for d in os.listdir(local) if "=" in d)
-        return os.path.exists(local)
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
-
-
-def _local_path(path: str) -> str | None:
-    """The file-system path when ``path`` is on the local disk, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def stream_glob(source_dir: str, name: str) -> str:
@@ -170,11 +150,3 @@ def read_bucketed(spark: SparkSession, path: str, table: str, column: str,
                   f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets} BUCKETS "
                   f"LOCATION '{path}'")
     return spark.table(table)
-
-
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

@@ -77,6 +77,9 @@ SOURCE_TABLES: tuple[SourceTable, ...] = (
                 "device string"),
 )
 
+# Sources that a shop may lack; every other one must be there.
+OPTIONAL_SOURCES = frozenset({"inventory", "coupons"})
+
 BY_SOURCE = {t.name: t for t in SOURCE_TABLES}
 BY_SILVER = {t.silver: t for t in SOURCE_TABLES}
 

@@ -18,57 +18,38 @@ from ..functions.text import lower_trim
 from ..plans.silver import session_columns, session_rule
 from ..sources.tables import BY_SOURCE
 
+# Files of one micro-batch at most, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
 SESSION_BUSINESS = ["session_id", "customer_id", "session_start", "session_end",
                     "session_duration_sec", "source", "medium", "campaign_id", "device"]
 
 
 def session_stream(spark: SparkSession, source_path: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(BY_SOURCE["web_sessions"].schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_path)
-
-
-def collapse_copies(stream: DataFrame) -> DataFrame:
-    """Drop exact copies inside each task before the stateful deduplication.
-
-    Streaming deduplication has no map-side step, so every copy of one
-    session id is shuffled to the same task.  Removing identical rows within
-    each Arrow batch first bounds what a single hot id sends to one copy per
-    batch.  Rows that differ are all kept for the stateful step.
-    """
-    def collapse(batches):
-        for pdf in batches:
-            yield pdf.drop_duplicates()
+                   max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    return (spark.readStream.schema(BY_SOURCE["web_sessions"].schema)
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path))
 
-    return stream.mapInPandas(collapse, stream.schema)
 
+def _unique_sessions(stream: DataFrame) -> DataFrame:
+    return stream.where(session_rule()).dropDuplicates(["session_id"])
 
-def _unique_sessions(stream: DataFrame, collapse: bool) -> DataFrame:
-    valid = stream.where(session_rule())
-    if collapse:
-        valid = collapse_copies(valid)
-    return valid.dropDuplicates(["session_id"])
 
-
-def clean_sessions(stream: DataFrame, collapse: bool = False) -> DataFrame:
+def clean_sessions(stream: DataFrame) -> DataFrame:
     """Validate, deduplicate across micro-batches, then clean."""
-    unique = _unique_sessions(stream, collapse)
+    unique = _unique_sessions(stream)
     return unique.select(*[expr.cast(dtype).alias(name)
                            for name, expr, dtype in session_columns()])
 
 
 def ingest_sessions(spark: SparkSession, source_path: str, table_path: str,
-                    checkpoint_path: str, max_files_per_trigger: int | None = None,
-                    collapse: bool = False) -> DataFrame:
+                    checkpoint_path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream sessions into the Silver sessions table until the source is drained.
 
     The Parquet sink commits each micro-batch exactly once through its own
     log, and the checkpoint records progress and the deduplication state.
     """
-    query = (clean_sessions(session_stream(spark, source_path, max_files_per_trigger),
-                            collapse)
+    query = (clean_sessions(session_stream(spark, source_path, max_files_per_trigger))
              .writeStream.format("parquet")
              .option("checkpointLocation", checkpoint_path)
              .outputMode("append")
@@ -78,17 +59,16 @@ def ingest_sessions(spark: SparkSession, source_path: str, table_path: str,
     return spark.read.parquet(table_path).select(*SESSION_BUSINESS)
 
 
-def hourly_session_counts(stream: DataFrame, collapse: bool = False) -> DataFrame:
+def hourly_session_counts(stream: DataFrame) -> DataFrame:
     """Distinct sessions per clock hour of the start time and traffic source."""
-    unique = _unique_sessions(stream, collapse)
+    unique = _unique_sessions(stream)
     return (unique.groupBy(F.window("session_start", "1 hour").start.alias("window_start"),
                            lower_trim("source").alias("source"))
             .agg(F.count(F.lit(1)).alias("sessions")))
 
 
 def stream_hourly_sessions(spark: SparkSession, source_path: str, table_root: str,
-                           checkpoint_path: str, max_files_per_trigger: int | None = None,
-                           collapse: bool = False) -> DataFrame:
+                           checkpoint_path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Maintain the hourly counts as the stream arrives; a late row revises its
     window.  Each micro-batch writes the full, small result table (hours x
     sources) under its batch id, so a replayed batch rewrites only itself."""
@@ -96,8 +76,7 @@ def stream_hourly_sessions(spark: SparkSession, source_path: str, table_root: st
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
 
-    query = (hourly_session_counts(session_stream(spark, source_path, max_files_per_trigger),
-                                   collapse)
+    query = (hourly_session_counts(session_stream(spark, source_path, max_files_per_trigger))
              .writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint_path)
              .foreachBatch(publish)
@@ -112,18 +91,3 @@ def latest_hourly_counts(spark: SparkSession, table_root: str) -> DataFrame:
     last = all_batches.agg(F.max("batch")).first()[0]
     return (all_batches.where(F.col("batch") == last)
             .select(F.col("window_start").cast("timestamp_ntz"), "source", "sessions"))
-
-
-# Reference SQL (DuckDB) over the Silver CTEs: once the whole source has
-# arrived, each stream equals its batch result.
-WEB_SESSIONS_STREAM_INGEST_SQL = """
-    SELECT session_id, customer_id, session_start, session_end, session_duration_sec, source,
-           medium, campaign_id, device
-    FROM silver_web_sessions"""
-
-SESSIONS_HOURLY_STREAM_SQL = """
-    SELECT date_trunc('hour', session_start) AS window_start,
-           lower(trim(source, ' ')) AS source, count(DISTINCT session_id) AS sessions
-    FROM web_sessions
-    WHERE session_end IS NULL OR session_end >= session_start
-    GROUP BY 1, 2"""

@@ -130,3 +130,17 @@ def test_results_ignore_the_session_time_zone(spark):
         assert out["_processed_at"] == RUN.as_of and out["_loaded_at"] == RUN.as_of
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_session_seconds_ignore_daylight_saving(spark):
+    from storefront.plans.silver import session_seconds
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # The clocks of this zone go forward at two on that night.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 01:50:00.9' AS a, "
+                        "TIMESTAMP_NTZ'2024-03-10 02:10:00.1' AS b").select(
+                            session_seconds("a", "b")).first()
+        assert row[0] == 1200
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

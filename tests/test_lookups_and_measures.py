@@ -223,3 +223,14 @@ def test_top_products_break_ties_the_same_way_every_time(spark):
         tables["fact_sales"] = sales.repartition(partitions)
         names = [r["product_name"] for r in reports.top_products(gold).collect()]
         assert names == [f"P{i:02d}" for i in range(10)]
+
+
+def test_partly_related_fact_keeps_its_own_groups(spark, tiny_dir):
+    from storefront.plans.refresh import first_run
+    gold = first_run(spark, tiny_dir)
+    # Few returns are of products without a category, and not in every year.
+    out = measures.star_slice(gold, ["total_returns", "total_sessions"],
+                              by=["year", "category_name"],
+                              filters={"category_name": ["Unknown"]}).collect()
+    by_year = measures.star_slice(gold, ["total_sessions"], by=["year"]).collect()
+    assert {r["year"] for r in by_year} <= {r["year"] for r in out}

@@ -14,6 +14,8 @@ from storefront.config import RunContext
 from storefront.plans.quality import find_uncastable
 from storefront.plans.refresh import (StageFailed, Warehouse, bronze_ingest, gold_of_run,
                                       silver_refresh, warehouse_refresh)
+from storefront.plans.silver import SILVER_BUILDERS
+from storefront.sources.io import ParquetSource
 
 from .conftest import data_dir
 
@@ -29,7 +31,7 @@ def copy_sources(dst, skip=()):
              "web_sessions")
     for n in names:
         if n not in skip:
-            shutil.copy(f"{src}/{n}.parquet", f"{dst}/{n}.parquet")
+            shutil.copyfile(f"{src}/{n}.parquet", f"{dst}/{n}.parquet")
     return str(dst)
 
 
@@ -79,15 +81,55 @@ def test_failed_table_is_logged_and_others_load(spark, tmp_path):
     assert "abc" in {r["raw_value"] for r in found}
 
 
-def test_missing_source_table_is_not_loaded(spark, tmp_path):
+def test_missing_source_table_fails_the_run(spark, tmp_path):
     source = copy_sources(tmp_path / "src", skip=("reviews",))
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    rows = warehouse_refresh(wh, source, RUN).collect()
-    layers = {}
-    for r in rows:
-        layers.setdefault(r["layer"], []).append(r["object_name"])
-    assert len(layers["BRONZE"]) == 11 and "reviews" not in layers["SILVER"]
-    assert gold_of_run(wh, RUN).fact_reviews.count() == 0
+    with pytest.raises(StageFailed):
+        warehouse_refresh(wh, source, RUN)
+    log = {r["table_name"]: r for r in wh.read_log("bronze").collect()}
+    assert len(log) == 12 and log["reviews"]["status"] == "FAILED"
+    assert sum(r["status"] == "SUCCESS" for r in log.values()) == 11
+
+
+def test_unreachable_table_is_logged_as_failed(spark, tmp_path):
+    class Flaky(ParquetSource):
+        """A made-up source that times out on one optional table."""
+
+        def exists(self, spark, name):
+            if name == "coupons":
+                raise TimeoutError("no answer")
+            return super().exists(spark, name)
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(StageFailed):
+        bronze_ingest(wh, Flaky(data_dir("sf0.001")), RUN)
+    failed = [r["table_name"] for r in wh.read_log("bronze").where("status = 'FAILED'").collect()]
+    assert failed == ["coupons"]
+
+
+def test_failed_rerun_leaves_the_old_tables(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    bronze, silver = RUN.stage("bronze"), RUN.stage("silver")
+    bronze_ingest(wh, data_dir("sf0.001"), bronze)
+    silver_refresh(wh, bronze.run_id, silver)
+    before = spark.read.parquet(wh.stage_tables(silver.run_id, "silver")["reviews"][0]).count()
+
+    def broken(bronze, run):
+        raise ValueError("made up for the test")
+
+    monkeypatch.setitem(SILVER_BUILDERS, "reviews", broken)
+    with pytest.raises(StageFailed):
+        silver_refresh(wh, bronze.run_id, silver)
+    after = spark.read.parquet(wh.stage_tables(silver.run_id, "silver")["reviews"][0]).count()
+    assert before == after > 0
+
+
+def test_run_older_than_the_dimensions_is_refused(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.mark_stage("new", "dimensions", {})
+    wh.promote(RunContext("new", dt.datetime(2026, 3, 1)))
+    with pytest.raises(StageFailed):
+        wh.previous_dimensions(RunContext("old", dt.datetime(2026, 2, 1)))
 
 
 def test_no_source_tables_fails(spark, tmp_path):
@@ -146,7 +188,7 @@ def test_restart_after_a_stop_before_promotion(spark, tmp_path, monkeypatch):
     assert wh.stage_tables(dims_run, "dimensions") is not None and not wh.is_promoted(dims_run)
     assert warehouse_refresh(wh, source, RUN).count() == 35
     assert wh.is_promoted(dims_run)
-    assert wh.previous_dimensions(RUN2.stage("golddim").run_id) is not None
+    assert wh.previous_dimensions(RUN2.stage("golddim")) is not None
 
 
 def test_bucketed_orders_join_without_a_shuffle(spark, tmp_path):

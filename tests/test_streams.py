@@ -56,11 +56,3 @@ def test_hourly_counts_equal_batch(spark, tmp_path):
                               .alias("window_start"), lower_trim("source").alias("source"))
                 .agg(F.count_distinct("session_id").alias("sessions")))
     assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
-
-
-def test_collapsing_copies_before_the_stateful_step_changes_nothing(spark, tmp_path):
-    source = split_sessions(tmp_path / "in")
-    out = ingest_sessions(spark, source, str(tmp_path / "out"), str(tmp_path / "ckpt"),
-                          max_files_per_trigger=2, collapse=True)
-    expected = batch_sessions(spark)
-    assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
