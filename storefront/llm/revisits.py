@@ -60,6 +60,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     full = F.when(F.col("status") == 200, F.struct("captured_at", "record_id", "headers"))
     rows = (rows.withColumn("period", F.floor(F.unix_seconds(F.col("captured_at").cast(
         "timestamp")) / PERIOD_SECONDS)).withColumn("full", full))
+    # Several steps below read these few columns; the captures are read once.
+    rows = rows.checkpoint()
     timed = rows.where(known)
 
     # The last full response of each period serves the periods after it.
