@@ -32,9 +32,8 @@ SAMPLE_PASSAGES = 400
 EPOCHS = 6
 RATE = 0.3
 
-# Tokens of a segment at most, and tokens kept on both sides of one with a digit or @.
+# Tokens of a segment at most.
 MOST_TOKENS = 17
-MARGIN = 3
 # Probability from which a segment counts.
 LEAST_PROBABILITY = 0.95
 
