@@ -346,7 +346,8 @@ def gold_facts_refresh(wh: Warehouse, silver_run_id: str, dims_run_id: str,
         # min/max statistics, so date filters skip row groups.
         if wh.partition_facts:
             df = df.withColumn("event_month", F.coalesce(year_month(event_col), F.lit("none")))
-            df = df.sortWithinPartitions("event_month", event_col)
+            # One task writes a month, or part of a large one, not a piece of every month.
+            df = df.hint("rebalance", "event_month").sortWithinPartitions("event_month", event_col)
             return path, write_table(df, path, partition_by=["event_month"])
         return path, write_table(df.sortWithinPartitions(event_col), path)
 

@@ -223,3 +223,12 @@ def test_bucketed_orders_join_without_a_shuffle(spark, tmp_path):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_partitioned_facts_have_few_files(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), partition_facts=True)
+    warehouse_refresh(wh, data_dir("sf0.001"), RUN)
+    path = wh.stage_tables(RUN.stage("goldfact").run_id, "facts")["fact_sales"][0]
+    months = [d for d in os.listdir(path) if d.startswith("event_month=")]
+    assert months and all(sum(f.endswith(".parquet") for f in os.listdir(f"{path}/{m}")) == 1
+                          for m in months)
