@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .config import FIRST_RUN, shared_dir
-from .plans import dashboards, measures, quality, reports
+from .plans import dashboards, measures, quality, reports, trade
 from .plans import dimensions as dims
 from .plans.refresh import (Gold, Warehouse, bronze_ingest as _bronze_ingest, first_run,
                             gold_dimensions_refresh as _gold_dims,
@@ -320,6 +320,20 @@ marketing_campaign_roi = _report(dashboards.marketing_campaign_roi)
 marketing_channel_revenue = _report(dashboards.marketing_channel_revenue)
 
 
+order_settlement = _report(trade.order_settlement)
+products_bought_together = _report(trade.products_bought_together)
+
+
+def coupon_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders, revenue, discount and margin per coupon, unused coupons included."""
+    return trade.coupon_performance(_gold(spark, sf_dir), dim_coupon(spark, sf_dir))
+
+
+def stock_cover(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Days that each product's stock lasts at the pace of its latest sales."""
+    return trade.stock_cover(_gold(spark, sf_dir), silver_inventory(spark, sf_dir))
+
+
 def approx_active_customers_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.approx_active_customers_monthly(_gold(spark, sf_dir).silver("orders"))
 

@@ -38,14 +38,19 @@ def exec_kpis(gold: Gold) -> DataFrame:
 
 
 def exec_kpis_by_year_category(gold: Gold) -> DataFrame:
-    """Headline figures for every (year, category) slicer pair in one pass;
-    distinct counts are exact per pair."""
+    """Headline figures for every (year, category) slicer pair in one pass.
+
+    An order has one customer key, so counting orders per customer and then
+    customers per pair is exact and never multiplies rows as distinct counts do."""
     cal = F.broadcast(gold.dim_date.select("date_key", "year"))
     f = _with_product(gold, gold.fact_sales.join(cal, "date_key"), "category_name")
-    agg = f.groupBy("year", "category_name").agg(
-        F.sum("net_revenue").alias("_net"), F.sum("gross_margin").alias("_margin"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_key").alias("active_customers"))
+    pair = ["year", "category_name"]
+    amounts = [F.sum("_net").alias("_net"), F.sum("_margin").alias("_margin")]
+    agg = (f.groupBy(*pair, "customer_key", "order_id")
+           .agg(F.sum("net_revenue").alias("_net"), F.sum("gross_margin").alias("_margin"))
+           .groupBy(*pair, "customer_key").agg(*amounts, F.count(F.lit(1)).alias("_orders"))
+           .groupBy(*pair).agg(*amounts, F.sum("_orders").alias("total_orders"),
+                               F.count(F.lit(1)).alias("active_customers")))
     return agg.select(
         F.col("year").cast("int"), "category_name",
         dec(F.col("_net"), 22).alias("total_revenue"),
@@ -102,14 +107,24 @@ def customer_demographics(gold: Gold) -> DataFrame:
 
 
 def customer_ranking(gold: Gold) -> DataFrame:
-    """Customers by (full name, country): sales and rating aligned per group."""
-    sales = (_with_customer(gold, gold.fact_sales, "full_name", "country")
+    """Customers by (full name, country): sales and rating aligned per group.
+
+    Facts shrink to one row per customer key before names are joined.  An order has
+    one customer key, so its orders add up."""
+    per_order = (gold.fact_sales.groupBy("customer_key", "order_id")
+                 .agg(F.sum("net_revenue").alias("_r")))
+    per_key = per_order.groupBy("customer_key").agg(F.count(F.lit(1)).alias("_n"),
+                                                    F.sum("_r").alias("_r"))
+    sales = (_with_customer(gold, per_key, "full_name", "country")
              .groupBy("full_name", "country")
-             .agg(F.count_distinct("order_id").alias("total_orders"),
-                  dec(F.sum("net_revenue"), 22).alias("total_revenue"),
-                  F.count_distinct("customer_key").alias("_keys")))
-    reviews = (_with_customer(gold, gold.fact_reviews, "full_name", "country")
-               .groupBy("full_name", "country").agg(mean("rating").alias("avg_rating")))
+             .agg(F.sum("_n").alias("total_orders"),
+                  dec(F.sum("_r"), 22).alias("total_revenue"),
+                  F.count(F.lit(1)).alias("_keys")))
+    ratings = gold.fact_reviews.groupBy("customer_key").agg(F.sum("rating").alias("_s"),
+                                                            F.count("rating").alias("_c"))
+    reviews = (_with_customer(gold, ratings, "full_name", "country")
+               .groupBy("full_name", "country")
+               .agg(ratio(F.sum("_s"), F.sum("_c")).alias("avg_rating")))
     out = align([sales, reviews], ["full_name", "country"])
     return (out.select("full_name", "country", "total_orders", "total_revenue",
                        ratio(F.col("total_revenue"), F.col("_keys")).alias("revenue_per_customer"),
