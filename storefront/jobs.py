@@ -8,6 +8,8 @@ their own, so rerunning one never disturbs the tables other jobs read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ from .plans.refresh import (Gold, Warehouse, bronze_ingest as _bronze_ingest, fi
                             gold_views_refresh as _gold_views,
                             silver_refresh as _silver_refresh, source_fingerprint,
                             warehouse_refresh as _warehouse_refresh)
+from .plans.quarantine import quarantine_rejects as _quarantine_rejects
 from .plans.silver import SILVER_BUILDERS
+from .plans.slicers import refresh_pages
 from .sources.bronze import bronze_stamp
 from .sources.io import source_path, stream_glob
 from .sources.tables import BY_SOURCE
@@ -247,6 +251,11 @@ def lineage_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.lineage_summary(_gold(spark, sf_dir).silver("orders"))
 
 
+def quarantine_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Set aside every source row that was not loaded; rows per table and outcome."""
+    return _quarantine_rejects(_gold(spark, sf_dir), FIRST_RUN.stage("bronze").run_id)
+
+
 def find_uncastable(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze order_items rows whose quantity does not convert to a whole number."""
     g = _gold(spark, sf_dir)
@@ -350,6 +359,12 @@ def star_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
         by=["year", "category_name"])
 
 
+def dashboard_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All datasets of the dashboard pages for Brazil in 2024, as one table of figures."""
+    return refresh_pages(_gold(spark, sf_dir), {"year": [2024], "country": ["Brazil"]},
+                         f"{shared_dir(spark)}/storefront/dashboards-{uuid.uuid4().hex}")
+
+
 def customer_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Drill-through history of the customer with the highest lifetime revenue."""
     g = _gold(spark, sf_dir)

@@ -27,14 +27,16 @@ def _with_campaign(gold: Gold, fact: DataFrame, *cols: str) -> DataFrame:
 # -- executive -----------------------------------------------------------------
 
 
-def exec_kpis(gold: Gold) -> DataFrame:
+def exec_kpis(gold: Gold, all_dates: Gold | None = None) -> DataFrame:
+    """Headline figures.  Growth is taken from ``all_dates`` where given, as facts cut
+    to one year would leave nothing to compare with."""
     t = _sales_totals(gold).select(
         dec(F.col("_net"), 22).alias("total_revenue"),
         ratio(F.col("_margin"), F.col("_net")).alias("gross_margin_pct"),
         F.col("_orders").alias("total_orders"),
         ratio(F.col("_net"), F.col("_orders")).alias("avg_order_value"),
         F.col("_cust").alias("active_customers"))
-    return side_by_side(t, revenue_yoy_latest_year(gold).select("yoy_pct"))
+    return side_by_side(t, revenue_yoy_latest_year(all_dates or gold).select("yoy_pct"))
 
 
 def exec_kpis_by_year_category(gold: Gold) -> DataFrame:

@@ -17,7 +17,7 @@ from ..config import RunContext
 from ..functions.dates import ntz
 from ..sources.io import path_exists, write_table
 from ..sources.tables import AUDIT_BRONZE, BY_SILVER
-from .silver import order_columns, order_rule
+from .silver import SILVER_RULES, order_columns
 
 
 def _with_raw(bronze_rows: DataFrame, table: str) -> DataFrame:
@@ -48,7 +48,7 @@ def merge_orders(spark: SparkSession, stored: DataFrame | None, batch: DataFrame
     """
     spec = BY_SILVER["orders"]
     tie = [c for c in spec.columns if c != spec.key]
-    valid = _clean_orders(_with_raw(batch.where(order_rule()), "orders"), run)
+    valid = _clean_orders(_with_raw(batch.where(SILVER_RULES["orders"]()), "orders"), run)
     if stored is None:
         return _pick(valid, spec.key, tie)
     touched = valid.select(spec.key).distinct()

@@ -206,7 +206,7 @@ def revenue_yoy_latest_year(gold: Gold) -> DataFrame:
 # -- star slicing --------------------------------------------------------------
 
 # Dimension attributes reachable from each fact through its keys.
-_FACT_DIMENSIONS = {
+FACT_DIMENSIONS = {
     "fact_sales": ("dim_date", "dim_customer", "dim_product", "dim_campaign", "dim_coupon"),
     "fact_payments": ("dim_date", "dim_customer"),
     "fact_shipments": ("dim_date", "dim_customer"),
@@ -214,7 +214,7 @@ _FACT_DIMENSIONS = {
     "fact_reviews": ("dim_date", "dim_customer", "dim_product"),
     "fact_web_sessions": ("dim_date", "dim_customer", "dim_campaign"),
 }
-_DIM_KEYS = {"dim_date": "date_key", "dim_customer": "customer_key",
+DIM_KEYS = {"dim_date": "date_key", "dim_customer": "customer_key",
              "dim_product": "product_key", "dim_campaign": "campaign_key",
              "dim_coupon": "coupon_key"}
 
@@ -282,9 +282,9 @@ def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Dat
                            for c in left.columns], *[c for c in right.columns if c not in on])
 
 
-def _dimension_of(gold: Gold, column: str) -> str | None:
+def dimension_of(gold: Gold, column: str) -> str | None:
     """The dimension holding ``column``, or None for a fact's own column."""
-    for name in _DIM_KEYS:
+    for name in DIM_KEYS:
         if column in gold.table(name).columns:
             return name
     return None
@@ -313,12 +313,12 @@ def star_slice(gold: Gold, measures: Sequence[str], by: Sequence[str] = (),
     by_fact: dict[str, list[str]] = {}
     for name in base:
         by_fact.setdefault(MEASURES[name].fact, []).append(name)
-    column_dim = {c: _dimension_of(gold, c) for c in list(by) + list(filters)}
+    column_dim = {c: dimension_of(gold, c) for c in list(by) + list(filters)}
 
     per_fact = []
     for fact, names in by_fact.items():
         df = gold.table(fact)
-        related = set(_FACT_DIMENSIONS[fact])
+        related = set(FACT_DIMENSIONS[fact])
 
         def reaches(c: str) -> bool:
             dim = column_dim[c]
@@ -327,7 +327,7 @@ def star_slice(gold: Gold, measures: Sequence[str], by: Sequence[str] = (),
         group_cols = [c for c in by if reaches(c)]
         for dim in {column_dim[c] for c in list(group_cols) + list(filters)
                     if column_dim[c] and reaches(c)}:
-            key = _DIM_KEYS[dim]
+            key = DIM_KEYS[dim]
             cols = [c for c in set(group_cols) | set(filters) if column_dim[c] == dim]
             df = df.join(gold.dim(dim, key, *cols), key, "left")
         for c, allowed in filters.items():

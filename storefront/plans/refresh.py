@@ -148,7 +148,7 @@ class Warehouse:
         return self.stage_tables(latest["run_id"], "dimensions")
 
 
-def _run_objects(wh: Warehouse, names: list[str], load: Callable[[str], tuple[str, int]],
+def load_objects(wh: Warehouse, names: list[str], load: Callable[[str], tuple[str, int]],
                  as_of=None) -> dict[str, tuple]:
     """Load each object, concurrently; returns name -> (started, ended, path, rows, error).
 
@@ -212,7 +212,7 @@ def bronze_ingest(wh: Warehouse, source, run: RunContext) -> DataFrame:
         df = bronze_stamp(src.read(wh.spark, name), run)
         return path, write_table(df, path)
 
-    results = _run_objects(wh, names, load, run.as_of)
+    results = load_objects(wh, names, load, run.as_of)
     rows = [(run.run_id, run.source_system, n, s, e, c, c, _status(err), err)
             for n in names for (s, e, _, c, err) in [results[n]]]
     log = wh.write_log("bronze", run.run_id, rows, BRONZE_LOG_SCHEMA)
@@ -242,7 +242,7 @@ def silver_refresh(wh: Warehouse, bronze_run_id: str, run: RunContext) -> DataFr
                                         "order_id", wh.order_buckets)
         return path, write_table(df, path)
 
-    results = _run_objects(wh, names, load, run.as_of)
+    results = load_objects(wh, names, load, run.as_of)
     rows = [(run.run_id, n, s, e, c, _status(err), err)
             for n in names for (s, e, _, c, err) in [results[n]]]
     log = wh.write_log("silver", run.run_id, rows, SILVER_LOG_SCHEMA)
@@ -306,7 +306,7 @@ def gold_dimensions_refresh(wh: Warehouse, silver_run_id: str, run: RunContext)
         path = wh.new_table_path(run.run_id, "gold", name)
         return path, write_table(df, path)
 
-    results = _run_objects(wh, list(DIMENSIONS), load, run.as_of)
+    results = load_objects(wh, list(DIMENSIONS), load, run.as_of)
     rows = [(run.run_id, n, s, e, c, _status(err), err)
             for n in DIMENSIONS for (s, e, _, c, err) in [results[n]]]
     log = wh.write_log("gold_dimensions", run.run_id, rows, GOLD_LOG_SCHEMA)
@@ -351,7 +351,7 @@ def gold_facts_refresh(wh: Warehouse, silver_run_id: str, dims_run_id: str,
             return path, write_table(df, path, partition_by=["event_month"])
         return path, write_table(df.sortWithinPartitions(event_col), path)
 
-    results = _run_objects(wh, names, load, run.as_of)
+    results = load_objects(wh, names, load, run.as_of)
     rows = [(run.run_id, n, s, e, c, _status(err), err)
             for n in names for (s, e, _, c, err) in [results[n]]]
     log = wh.write_log("gold_facts", run.run_id, rows, GOLD_LOG_SCHEMA)

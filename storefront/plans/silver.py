@@ -22,10 +22,11 @@ from ..sources.tables import AUDIT_BRONZE, BY_SILVER
 SilverBuilder = Callable[[DataFrame, RunContext], DataFrame]
 
 
-def _build(bronze: DataFrame, table: str, rule: Column | None,
-           columns: list[tuple[str, Column, str]], run: RunContext) -> DataFrame:
+def _build(bronze: DataFrame, table: str, columns: list[tuple[str, Column, str]],
+           run: RunContext) -> DataFrame:
     spec = BY_SILVER[table]
-    rows = bronze if rule is None else bronze.where(rule)
+    rule = SILVER_RULES[table]
+    rows = bronze if rule is None else bronze.where(rule())
     tie = [c for c in spec.columns if c != spec.key]
     rows = dedup_latest(rows, spec.key, tie)
     return rows.select(
@@ -38,9 +39,27 @@ def _build(bronze: DataFrame, table: str, rule: Column | None,
 
 c = F.col
 
+# What a raw row must meet to enter its Silver table; NULL counts as not met.
+SILVER_RULES: dict[str, Callable[[], Column] | None] = {
+    "categories": None,
+    "suppliers": None,
+    "products": lambda: (c("unit_price") > 0) & (c("cost") >= 0),
+    "inventory": None,
+    "customers": None,
+    "marketing_campaigns": lambda: c("end_date") >= c("start_date"),
+    "coupons": lambda: c("discount_value") > 0,
+    "orders": lambda: c("total_amount") >= 0,
+    "order_items": lambda: (c("quantity") > 0) & (c("unit_price") >= 0),
+    "payments": lambda: c("amount") >= 0,
+    "shipments": lambda: c("delivery_date").isNull() | (c("delivery_date") >= c("shipped_date")),
+    "returns": None,
+    "reviews": lambda: c("rating").isNotNull(),
+    "web_sessions": lambda: c("session_end").isNull() | (c("session_end") >= c("session_start")),
+}
+
 
 def silver_categories(bronze: DataFrame, run: RunContext) -> DataFrame:
-    return _build(bronze, "categories", None, [
+    return _build(bronze, "categories", [
         ("category_id", c("category_id"), "bigint"),
         ("category_name", title_case("category_name"), "string"),
         ("parent_category_id", c("parent_category_id"), "bigint"),
@@ -48,7 +67,7 @@ def silver_categories(bronze: DataFrame, run: RunContext) -> DataFrame:
 
 
 def silver_suppliers(bronze: DataFrame, run: RunContext) -> DataFrame:
-    return _build(bronze, "suppliers", None, [
+    return _build(bronze, "suppliers", [
         ("supplier_id", c("supplier_id"), "bigint"),
         ("supplier_name", title_case("supplier_name"), "string"),
         ("country", title_case("country"), "string"),
@@ -57,7 +76,7 @@ def silver_suppliers(bronze: DataFrame, run: RunContext) -> DataFrame:
 
 
 def silver_products(bronze: DataFrame, run: RunContext) -> DataFrame:
-    return _build(bronze, "products", (c("unit_price") > 0) & (c("cost") >= 0), [
+    return _build(bronze, "products", [
         ("product_id", c("product_id"), "bigint"),
         ("product_name", trim_spaces("product_name"), "string"),
         ("category_id", c("category_id"), "bigint"),
@@ -70,7 +89,7 @@ def silver_products(bronze: DataFrame, run: RunContext) -> DataFrame:
 
 
 def silver_inventory(bronze: DataFrame, run: RunContext) -> DataFrame:
-    return _build(bronze, "inventory", None, [
+    return _build(bronze, "inventory", [
         ("inventory_id", c("inventory_id"), "bigint"),
         ("product_id", c("product_id"), "bigint"),
         ("warehouse", upper_trim("warehouse"), "string"),
@@ -80,7 +99,7 @@ def silver_inventory(bronze: DataFrame, run: RunContext) -> DataFrame:
 
 
 def silver_customers(bronze: DataFrame, run: RunContext) -> DataFrame:
-    return _build(bronze, "customers", None, [
+    return _build(bronze, "customers", [
         ("customer_id", c("customer_id"), "bigint"),
         ("first_name", title_case("first_name"), "string"),
         ("last_name", title_case("last_name"), "string"),
@@ -95,7 +114,7 @@ def silver_customers(bronze: DataFrame, run: RunContext) -> DataFrame:
 
 
 def silver_marketing_campaigns(bronze: DataFrame, run: RunContext) -> DataFrame:
-    return _build(bronze, "marketing_campaigns", c("end_date") >= c("start_date"), [
+    return _build(bronze, "marketing_campaigns", [
         ("campaign_id", c("campaign_id"), "bigint"),
         ("campaign_name", trim_spaces("campaign_name"), "string"),
         ("channel", title_case("channel"), "string"),
@@ -107,7 +126,7 @@ def silver_marketing_campaigns(bronze: DataFrame, run: RunContext) -> DataFrame:
 
 
 def silver_coupons(bronze: DataFrame, run: RunContext) -> DataFrame:
-    return _build(bronze, "coupons", c("discount_value") > 0, [
+    return _build(bronze, "coupons", [
         ("coupon_id", c("coupon_id"), "bigint"),
         ("code", upper_trim("code"), "string"),
         ("discount_type", upper_trim("discount_type"), "string"),
@@ -118,11 +137,7 @@ def silver_coupons(bronze: DataFrame, run: RunContext) -> DataFrame:
 
 
 def silver_orders(bronze: DataFrame, run: RunContext) -> DataFrame:
-    return _build(bronze, "orders", order_rule(), order_columns(), run)
-
-
-def order_rule() -> Column:
-    return c("total_amount") >= 0
+    return _build(bronze, "orders", order_columns(), run)
 
 
 def order_columns() -> list[tuple[str, Column, str]]:
@@ -141,7 +156,7 @@ def order_columns() -> list[tuple[str, Column, str]]:
 def silver_order_items(bronze: DataFrame, run: RunContext) -> DataFrame:
     discount = F.coalesce(c("discount"), F.lit(0))
     tax = F.coalesce(c("tax"), F.lit(0))
-    return _build(bronze, "order_items", (c("quantity") > 0) & (c("unit_price") >= 0), [
+    return _build(bronze, "order_items", [
         ("order_item_id", c("order_item_id"), "bigint"),
         ("order_id", c("order_id"), "bigint"),
         ("product_id", c("product_id"), "bigint"),
@@ -154,7 +169,7 @@ def silver_order_items(bronze: DataFrame, run: RunContext) -> DataFrame:
 
 
 def silver_payments(bronze: DataFrame, run: RunContext) -> DataFrame:
-    return _build(bronze, "payments", c("amount") >= 0, [
+    return _build(bronze, "payments", [
         ("payment_id", c("payment_id"), "bigint"),
         ("order_id", c("order_id"), "bigint"),
         ("payment_date", c("payment_date"), "timestamp_ntz"),
@@ -166,8 +181,7 @@ def silver_payments(bronze: DataFrame, run: RunContext) -> DataFrame:
 
 
 def silver_shipments(bronze: DataFrame, run: RunContext) -> DataFrame:
-    rule = c("delivery_date").isNull() | (c("delivery_date") >= c("shipped_date"))
-    return _build(bronze, "shipments", rule, [
+    return _build(bronze, "shipments", [
         ("shipment_id", c("shipment_id"), "bigint"),
         ("order_id", c("order_id"), "bigint"),
         ("shipped_date", c("shipped_date"), "timestamp_ntz"),
@@ -181,7 +195,7 @@ def silver_shipments(bronze: DataFrame, run: RunContext) -> DataFrame:
 
 
 def silver_returns(bronze: DataFrame, run: RunContext) -> DataFrame:
-    return _build(bronze, "returns", None, [
+    return _build(bronze, "returns", [
         ("return_id", c("return_id"), "bigint"),
         ("order_item_id", c("order_item_id"), "bigint"),
         ("return_date", c("return_date"), "timestamp_ntz"),
@@ -194,10 +208,9 @@ def silver_reviews(bronze: DataFrame, run: RunContext,
                    drop_out_of_range: bool = False) -> DataFrame:
     """Reviews with a rating.  A rating outside 1-5 becomes NULL and the review
     stays; ``drop_out_of_range`` drops such reviews instead."""
-    rule = c("rating").isNotNull()
     if drop_out_of_range:
-        rule = rule & c("rating").between(1, 5)
-    return _build(bronze, "reviews", rule, [
+        bronze = bronze.where(c("rating").between(1, 5))
+    return _build(bronze, "reviews", [
         ("review_id", c("review_id"), "bigint"),
         ("order_id", c("order_id"), "bigint"),
         ("product_id", c("product_id"), "bigint"),
@@ -222,10 +235,6 @@ def session_seconds(start: str | Column, end: str | Column) -> Column:
     return seconds(end) - seconds(start)
 
 
-def session_rule() -> Column:
-    return c("session_end").isNull() | (c("session_end") >= c("session_start"))
-
-
 def session_columns() -> list[tuple[str, Column, str]]:
     return [
     ("session_id", c("session_id"), "bigint"),
@@ -241,7 +250,7 @@ def session_columns() -> list[tuple[str, Column, str]]:
 
 
 def silver_web_sessions(bronze: DataFrame, run: RunContext) -> DataFrame:
-    return _build(bronze, "web_sessions", session_rule(), session_columns(), run)
+    return _build(bronze, "web_sessions", session_columns(), run)
 
 
 # Silver table name -> builder, in load order.

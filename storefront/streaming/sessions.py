@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import lower_trim
-from ..plans.silver import session_columns, session_rule
+from ..plans.silver import SILVER_RULES, session_columns
 from ..sources.tables import BY_SOURCE
 
 # Files of one micro-batch at most, so that a backlog is worked off in steps.
@@ -32,7 +32,7 @@ def session_stream(spark: SparkSession, source_path: str,
 
 
 def _unique_sessions(stream: DataFrame) -> DataFrame:
-    return stream.where(session_rule()).dropDuplicates(["session_id"])
+    return stream.where(SILVER_RULES["web_sessions"]()).dropDuplicates(["session_id"])
 
 
 def clean_sessions(stream: DataFrame) -> DataFrame:
