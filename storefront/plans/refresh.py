@@ -175,6 +175,26 @@ def _status(error: str | None) -> str:
     return "SUCCESS" if error is None else "FAILED"
 
 
+def log_stage(wh: Warehouse, log: str, stage: str, run: RunContext, names: list[str],
+              load: Callable[[str], tuple[str, int]], schema,
+              kept: dict[str, tuple[str, int]] | None = None) -> DataFrame:
+    """Load the objects of a Silver or Gold stage, log each, and mark the stage done.
+
+    ``kept`` are tables that the stage takes over as they are.  Returns the log rows;
+    raises StageFailed after logging when any object failed.
+    """
+    results = load_objects(wh, names, load, run.as_of)
+    rows = [(run.run_id, n, s, e, c, _status(err), err)
+            for n in names for (s, e, _, c, err) in [results[n]]]
+    written = wh.write_log(log, run.run_id, rows, schema)
+    failed = [n for n in names if results[n][-1] is not None]
+    if failed:
+        raise StageFailed(f"{stage} {run.run_id}: failed {', '.join(failed)}")
+    wh.mark_stage(run.run_id, stage,
+                  dict(kept or {}) | {n: (results[n][2], results[n][3]) for n in names})
+    return written
+
+
 # ---------------------------------------------------------------------------
 # Bronze
 
@@ -197,15 +217,16 @@ def sources_to_load(spark: SparkSession, source) -> list[str]:
             if t.name not in OPTIONAL_SOURCES or not absent(t.name)]
 
 
-def bronze_ingest(wh: Warehouse, source, run: RunContext) -> DataFrame:
-    """Snapshot every source table into Bronze under ``run``.
+def bronze_ingest(wh: Warehouse, source, run: RunContext,
+                  tables: list[str] | None = None) -> DataFrame:
+    """Snapshot every source table, or those in ``tables``, into Bronze under ``run``.
 
     ``source`` is a folder of Parquet files or a source object such as a
     ``JdbcSource``.  Returns the run's log rows; raises StageFailed after
     logging when any table failed (the others are still loaded).
     """
     src = as_source(source)
-    names = sources_to_load(wh.spark, src)
+    names = tables or sources_to_load(wh.spark, src)
 
     def load(name: str) -> tuple[str, int]:
         path = wh.new_table_path(run.run_id, "bronze", name)
@@ -242,14 +263,7 @@ def silver_refresh(wh: Warehouse, bronze_run_id: str, run: RunContext) -> DataFr
                                         "order_id", wh.order_buckets)
         return path, write_table(df, path)
 
-    results = load_objects(wh, names, load, run.as_of)
-    rows = [(run.run_id, n, s, e, c, _status(err), err)
-            for n in names for (s, e, _, c, err) in [results[n]]]
-    log = wh.write_log("silver", run.run_id, rows, SILVER_LOG_SCHEMA)
-    if any(r[-1] is not None for r in rows):
-        raise StageFailed(f"silver refresh {run.run_id}: a table failed")
-    wh.mark_stage(run.run_id, "silver", {n: (results[n][2], results[n][3]) for n in names})
-    return log
+    return log_stage(wh, "silver", "silver", run, names, load, SILVER_LOG_SCHEMA)
 
 
 BY_SILVER_NAME = {t.name: t.silver for t in SOURCE_TABLES}
@@ -306,14 +320,8 @@ def gold_dimensions_refresh(wh: Warehouse, silver_run_id: str, run: RunContext)
         path = wh.new_table_path(run.run_id, "gold", name)
         return path, write_table(df, path)
 
-    results = load_objects(wh, list(DIMENSIONS), load, run.as_of)
-    rows = [(run.run_id, n, s, e, c, _status(err), err)
-            for n in DIMENSIONS for (s, e, _, c, err) in [results[n]]]
-    log = wh.write_log("gold_dimensions", run.run_id, rows, GOLD_LOG_SCHEMA)
-    if any(r[-1] is not None for r in rows):
-        raise StageFailed(f"gold dimensions {run.run_id}: a dimension failed")
-    wh.mark_stage(run.run_id, "dimensions", {n: (results[n][2], results[n][3])
-                                             for n in DIMENSIONS})
+    log = log_stage(wh, "gold_dimensions", "dimensions", run, list(DIMENSIONS), load,
+                    GOLD_LOG_SCHEMA)
     wh.promote(run)
     return log
 
@@ -336,29 +344,26 @@ def gold_facts_refresh(wh: Warehouse, silver_run_id: str, dims_run_id: str,
     """Rebuild the six facts from Silver and the dimensions of ``dims_run_id``."""
     silver = silver_frames(wh, silver_run_id, run)
     dims = dim_set(wh.spark, wh.stage_tables(dims_run_id, "dimensions"))
-    names = list(FACT_BUILDERS)
 
     def load(name: str) -> tuple[str, int]:
-        builder, event_col = FACT_BUILDERS[name]
-        df = builder(silver, dims, run)
-        path = wh.new_table_path(run.run_id, "gold", name)
-        # Rows sorted by event time inside each file give tight Parquet
-        # min/max statistics, so date filters skip row groups.
-        if wh.partition_facts:
-            df = df.withColumn("event_month", F.coalesce(year_month(event_col), F.lit("none")))
-            # One task writes a month, or part of a large one, not a piece of every month.
-            df = df.hint("rebalance", "event_month").sortWithinPartitions("event_month", event_col)
-            return path, write_table(df, path, partition_by=["event_month"])
-        return path, write_table(df.sortWithinPartitions(event_col), path)
+        return write_fact(wh, FACT_BUILDERS[name][0](silver, dims, run), name, run)
 
-    results = load_objects(wh, names, load, run.as_of)
-    rows = [(run.run_id, n, s, e, c, _status(err), err)
-            for n in names for (s, e, _, c, err) in [results[n]]]
-    log = wh.write_log("gold_facts", run.run_id, rows, GOLD_LOG_SCHEMA)
-    if any(r[-1] is not None for r in rows):
-        raise StageFailed(f"gold facts {run.run_id}: a fact failed")
-    wh.mark_stage(run.run_id, "facts", {n: (results[n][2], results[n][3]) for n in names})
-    return log
+    return log_stage(wh, "gold_facts", "facts", run, list(FACT_BUILDERS), load, GOLD_LOG_SCHEMA)
+
+
+def write_fact(wh: Warehouse, df: DataFrame, name: str, run: RunContext) -> tuple[str, int]:
+    """Write a fact sorted by event time; returns its path and number of rows.
+
+    Sorted files have tight minimum and maximum values, so date filters skip row groups.
+    """
+    event_col = FACT_BUILDERS[name][1]
+    path = wh.new_table_path(run.run_id, "gold", name)
+    if wh.partition_facts:
+        df = df.withColumn("event_month", F.coalesce(year_month(event_col), F.lit("none")))
+        # One task writes a month, or part of a large one, not a piece of every month.
+        df = df.hint("rebalance", "event_month").sortWithinPartitions("event_month", event_col)
+        return path, write_table(df, path, partition_by=["event_month"])
+    return path, write_table(df.sortWithinPartitions(event_col), path)
 
 
 # ---------------------------------------------------------------------------
