@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..config import RunContext
 from ..sources.io import path_exists
-from .refresh import StageFailed, Warehouse, warehouse_refresh
+from .refresh import Gold, StageFailed, Warehouse, gold_of_run, warehouse_refresh
 
 PUBLISHED_STAGES = (("SILVER", "silver", "silver"), ("GOLD", "golddim", "dimensions"),
                     ("GOLD", "goldfact", "facts"))
@@ -54,6 +54,13 @@ class CurrentWarehouse(Warehouse):
         df = self.spark.read.parquet(found["path"])
         return df.drop("event_month")
 
+    def gold(self) -> Gold:
+        """The current tables for reports, measures and dashboards."""
+        latest = self._latest()
+        if latest is None:
+            raise LookupError("nothing has been published yet")
+        return gold_of_run(self, RunContext(latest["run_id"], latest["as_of"]))
+
     def previous_dimensions(self, run: RunContext) -> dict[str, tuple[str, int]] | None:
         """Dimensions go on from those last published, not from a refresh that failed later."""
         latest = self._latest()

@@ -83,6 +83,7 @@ def test_readers_keep_the_last_good_tables(spark, tiny_dir, tmp_path):
         wh.refresh(tiny_dir, RUNS[0])
     assert wh.read("GOLD", "fact_sales").count() == rows
     assert {r["refresh"] for r in wh.published().collect()} == {2}
+    assert wh.gold().fact_sales.count() == rows
 
 
 def test_every_source_row_has_one_outcome(spark, tiny_dir):
