@@ -36,7 +36,7 @@ def _gold(spark: SparkSession, sf_dir: str) -> Gold:
 
 
 def job_warehouse(spark: SparkSession, sf_dir: str, job: str) -> Warehouse:
-    root = f"{shared_dir(spark)}/storefront/{job}-{source_fingerprint(sf_dir)}"
+    root = f"{shared_dir(spark)}/storefront/{job}-{source_fingerprint(spark, sf_dir)}"
     return Warehouse(spark, root)
 
 

@@ -7,6 +7,9 @@ ids are cut into ordered ranges at approximate quantiles; each range is
 numbered in its own task and shifted by the number of rows in the ranges
 before it.  Any set of cut points gives the same keys, so the result is
 exact whatever the quantile estimate returns.
+
+Only the ids are numbered.  They are stored once, so that counting, cutting
+and numbering don't compute the rows again, and the keys are joined back.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import shared_dir
+
 # Rows numbered by one task; well within one executor's memory.
 ROWS_PER_RANGE = 2_000_000
 
@@ -27,20 +32,26 @@ def sequential_keys(df: DataFrame, order_col: str, key_col: str, offset: int = 0
 
     ``order_col`` must be unique and not NULL in ``df``.
     """
-    total = df.count()
-    ranges = max(1, math.ceil(total / rows_per_range))
-    if ranges == 1:
+    shared_dir(df.sparkSession)  # makes sure that there is a checkpoint folder
+    ids = df.select(order_col).checkpoint()
+    return df.join(_numbered(ids, order_col, key_col, offset, rows_per_range), order_col)
+
+
+def _numbered(ids: DataFrame, order_col: str, key_col: str, offset: int,
+              rows_per_range: int) -> DataFrame:
+    ranges = math.ceil(ids.count() / rows_per_range)
+    if ranges <= 1:
         w = Window.partitionBy(F.lit(0)).orderBy(order_col)
-        return df.withColumn(key_col, (F.lit(offset) + F.row_number().over(w)).cast("bigint"))
+        return ids.withColumn(key_col, (F.lit(offset) + F.row_number().over(w)).cast("bigint"))
 
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.approxQuantile(order_col, probs, 1.0 / (4 * ranges))
+    cuts = ids.approxQuantile(order_col, probs, 1.0 / (4 * ranges))
     # Any monotone assignment of ids to ranges gives the same keys, so the
     # cut points may be rounded to doubles; the bucketizer binary-searches
     # them inside the JVM.
     splits = [-math.inf] + sorted({float(c) for c in cuts}) + [math.inf]
     ranged = (Bucketizer(splits=splits, inputCol="_order", outputCol="_range")
-              .transform(df.withColumn("_order", F.col(order_col).cast("double")))
+              .transform(ids.withColumn("_order", F.col(order_col).cast("double")))
               .withColumn("_range", F.col("_range").cast("int"))
               .drop("_order"))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))

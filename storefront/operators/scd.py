@@ -127,8 +127,3 @@ def scd2_apply(previous: DataFrame | None, staged: DataFrame, business_key: str,
     opened = sequential_keys(opened, business_key, key_col, _max_key(previous, key_col))
     result = closed.unionByName(opened.select(*columns))
     return with_unknown(result, unknown, key_col)
-
-
-def current_rows(dim: DataFrame) -> DataFrame:
-    return dim.where(F.col("is_current"))
-

@@ -51,20 +51,21 @@ def _touched(wh: Warehouse, run: RunContext) -> dict[str, DataFrame]:
             for n, (path, _) in delivered.items()}
 
 
-def _merge_silver(wh: Warehouse, base: Gold, run: RunContext) -> None:
-    stage = run.stage("silver")
+def _merge_silver(wh: Warehouse, loaded: RunContext, run: RunContext) -> None:
+    base, stage = loaded.stage("silver").run_id, run.stage("silver")
+    stored = silver_frames(wh, base, stage)
     touched = _touched(wh, run)
 
     def load(name: str) -> tuple[str, int]:
         spec = BY_SILVER[name]
         raw = _raw_rows(wh, run, spec.name).join(touched[name], spec.key, "left_semi")
-        merged = (base.silver(name).join(touched[name], spec.key, "left_anti")
+        merged = (stored[name].join(touched[name], spec.key, "left_anti")
                   .unionByName(SILVER_BUILDERS[name](raw, stage)))
         path = wh.new_table_path(stage.run_id, "silver", name)
         return path, write_table(merged, path)
 
     log_stage(wh, "silver", "silver", stage, list(touched), load, SILVER_LOG_SCHEMA,
-              kept=wh.stage_tables(base.silver_run_id, "silver"))
+              kept=wh.stage_tables(base, "silver"))
 
 
 def _stale_keys(silver: dict[str, DataFrame], touched: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -104,26 +105,37 @@ def _merge_facts(wh: Warehouse, base: Gold, run: RunContext) -> None:
               load, GOLD_LOG_SCHEMA, kept=wh.stage_tables(base.facts_run_id, "facts"))
 
 
-def apply_delivery(wh: Warehouse, loaded: RunContext, source, run: RunContext,
-                   tables: Iterable[str] = DELIVERED) -> Gold:
-    """Load the rows of ``source`` on top of the warehouse that ``loaded`` left.
+def deliver_to_silver(wh: Warehouse, loaded: RunContext, source, run: RunContext,
+                      tables: Iterable[str] = DELIVERED) -> None:
+    """Merge the rows of ``source`` into the Silver tables that ``loaded`` left.
 
-    ``source`` holds only new and changed rows of ``tables``.  Dimensions stay as they
-    are.  Finished stages are skipped, so a delivery that was stopped goes on where it
-    stopped and a repeated one changes nothing; the same rows under a new run id give
-    the same facts.
+    The merged tables belong to ``run``.  Finished stages are skipped, so a repeated
+    or restarted merge changes nothing.
     """
     tables = list(tables)
     unknown = [t for t in tables if t not in DELIVERED]
     if unknown:
         raise ValueError(f"these tables need a full refresh: {', '.join(unknown)}")
-    base = gold_of_run(wh, loaded)
-    b, s, d, f = (run.stage(n) for n in ("bronze", "silver", "golddim", "goldfact"))
+    b, s = run.stage("bronze"), run.stage("silver")
     if wh.stage_tables(b.run_id, "bronze") is None:
         wh.mark_stage(b.run_id, "base", {loaded.stage("bronze").run_id: ("", 0)})
         bronze_ingest(wh, source, b, tables)
     if wh.stage_tables(s.run_id, "silver") is None:
-        _merge_silver(wh, base, run)
+        _merge_silver(wh, loaded, run)
+
+
+def apply_delivery(wh: Warehouse, loaded: RunContext, source, run: RunContext,
+                   tables: Iterable[str] = DELIVERED) -> Gold:
+    """Load the rows of ``source`` on top of the warehouse that ``loaded`` left.
+
+    ``source`` holds only new and changed rows of ``tables``.  Dimensions stay as they
+    are.  Finished stages are skipped, so a delivery that was stopped goes on where it
+    stopped and a repeated one changes nothing; the same rows under a new run id give
+    the same facts.
+    """
+    deliver_to_silver(wh, loaded, source, run, tables)
+    base = gold_of_run(wh, loaded)
+    d, f = run.stage("golddim"), run.stage("goldfact")
     if wh.stage_tables(d.run_id, "dimensions") is None:
         wh.mark_stage(d.run_id, "dimensions", wh.stage_tables(base.dims_run_id, "dimensions"))
     if wh.stage_tables(f.run_id, "facts") is None:

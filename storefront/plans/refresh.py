@@ -16,6 +16,7 @@ Independent tables of a stage are loaded concurrently as separate Spark jobs.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import threading
@@ -31,7 +32,7 @@ from ..config import FIRST_RUN, MAX_ERROR_CHARS, RunContext, shared_dir, utc_now
 from ..functions.dates import year_month
 from ..operators.sizing import broadcast_if_small
 from ..sources.bronze import bronze_stamp
-from ..sources.io import (as_source, path_exists, read_bucketed, write_bucketed,
+from ..sources.io import (as_source, path_exists, read_bucketed, source_path, write_bucketed,
                           write_table)
 from ..sources.schema import schema_of
 from ..sources.tables import BY_SILVER, OPTIONAL_SOURCES, SOURCE_TABLES
@@ -495,23 +496,31 @@ _FIRST_RUNS: dict[tuple[str, str], Gold] = {}
 _FIRST_RUN_LOCK = threading.Lock()
 
 
-def source_fingerprint(source_dir: str) -> str:
+def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
     """Identifies the source files and this code, so a stored load is reused
-    only while both are unchanged."""
-    h = hashlib.sha1(os.path.abspath(source_dir).encode())
-    if os.path.isdir(source_dir):
-        for t in SOURCE_TABLES:
-            p = os.path.join(source_dir, f"{t.name}.parquet")
-            if os.path.exists(p):
-                st = os.stat(p)
-                h.update(f"{t.name}:{st.st_size}:{st.st_mtime_ns}".encode())
+    only while both are unchanged.
+
+    Spark lists the files, on any file system, and reads nothing but their names,
+    sizes and times.
+    """
+    names = ",".join(t.name for t in SOURCE_TABLES)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(source_path(source_dir, f"{{{names}}}")).coalesce(1)
+             .agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime")
+                                           .cast("decimal(38,0)"))).first())
+    return hashlib.sha1(f"{source_dir}:{tuple(files)}:{_code_hash()}".encode()).hexdigest()[:16]
+
+
+@functools.cache
+def _code_hash() -> str:
+    h = hashlib.sha1()
     pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     for dirpath, _, files in sorted(os.walk(pkg)):
         for fname in sorted(files):
             if fname.endswith(".py"):
                 with open(os.path.join(dirpath, fname), "rb") as fh:
                     h.update(fh.read())
-    return h.hexdigest()[:16]
+    return h.hexdigest()
 
 
 def first_run_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -522,17 +531,18 @@ def first_run_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     # is never read back as the other.
     layout = f"p{int(partition)}-b{buckets}"
     root = (f"{shared_dir(spark)}/storefront/"
-            f"first-load-{source_fingerprint(source_dir)}-{layout}")
+            f"first-load-{source_fingerprint(spark, source_dir)}-{layout}")
     return Warehouse(spark, root, parallelism=parallelism, partition_facts=partition,
                      order_buckets=buckets)
 
 
 def first_run(spark: SparkSession, source_dir: str) -> Gold:
-    """Gold of the first load of ``source_dir`` (built once, then reused)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+    """Gold of the first load of ``source_dir``, built once and reused while the
+    source files stay as they are."""
+    wh = first_run_warehouse(spark, source_dir)
+    key = (spark.sparkContext.applicationId, wh.root)
     with _FIRST_RUN_LOCK:
         if key not in _FIRST_RUNS:
-            wh = first_run_warehouse(spark, source_dir)
             warehouse_refresh(wh, source_dir, FIRST_RUN)
             _FIRST_RUNS[key] = gold_of_run(wh, FIRST_RUN)
         return _FIRST_RUNS[key]

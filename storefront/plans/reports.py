@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from .common import dec, ratio
 from .refresh import Gold
+from .views import vw_customer_360
 
 
 def _calendar(gold: Gold) -> DataFrame:
@@ -77,8 +78,19 @@ def category_sales_vs_refunds(gold: Gold) -> DataFrame:
 
 
 def top_customers_lifetime(gold: Gold, n: int = 10) -> DataFrame:
-    """Top current customers by lifetime net revenue from the customer 360 view."""
-    return (gold.vw_customer_360()
+    """Top current customers by lifetime net revenue from the customer 360 view.
+
+    Revenue alone decides who they are; the other figures are computed for them only.
+    """
+    keys = gold.dim("dim_customer", "customer_key", "customer_id")
+    revenue = (gold.fact_sales.groupBy("customer_key").agg(F.sum("net_revenue").alias("_revenue"))
+               .join(keys, "customer_key").groupBy("customer_id").agg(F.sum("_revenue").alias("_revenue")))
+    top = (gold.dim_customer.where("is_current AND customer_key <> -1").select("customer_id")
+           .join(revenue, "customer_id", "left")
+           .orderBy(F.coalesce("_revenue", F.lit(0)).desc(), F.col("customer_id").asc())
+           .limit(n).select("customer_id"))
+    customers = gold.dim_customer.where(F.col("customer_id").isin([r[0] for r in top.collect()]))
+    return (vw_customer_360(gold.fact_sales, gold.fact_returns, gold.fact_reviews, customers)
             .orderBy(F.col("total_revenue").desc(), F.col("customer_id").asc())
             .limit(n)
             .select("customer_id", "full_name", "country", "total_orders", "total_revenue",

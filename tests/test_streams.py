@@ -12,7 +12,8 @@ from storefront.functions.text import lower_trim
 from storefront.plans.silver import silver_web_sessions
 from storefront.sources.bronze import bronze_stamp
 from storefront.sources.io import read_source
-from storefront.streaming.sessions import (SESSION_BUSINESS, ingest_sessions,
+from storefront.sources.tables import BY_SOURCE
+from storefront.streaming.sessions import (SESSION_BUSINESS, add_sessions, ingest_sessions,
                                            stream_hourly_sessions)
 
 from .conftest import data_dir
@@ -56,3 +57,27 @@ def test_hourly_counts_equal_batch(spark, tmp_path):
                               .alias("window_start"), lower_trim("source").alias("source"))
                 .agg(F.count_distinct("session_id").alias("sessions")))
     assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
+
+
+def test_large_ids_far_dates_and_a_repeated_batch(spark, tmp_path):
+    far, near = dt.datetime(9999, 12, 31, 23), dt.datetime(2024, 3, 10, 1, 50)
+    schema = BY_SOURCE["web_sessions"].schema
+    # Made-up sessions in two files: ids beyond doubles, NULLs, a late repeat, an invalid row.
+    odd = (2 ** 53 + 1, None, far, None, " AD ", None, None, None)
+    files = [[odd, (1, 2 ** 53 + 1, near, near, None, "x", 5, "tv")],
+             [odd, (2, None, None, None, "ad", None, None, None), (3, 1, far, near, "ad", "", 1, "")]]
+    source, table = str(tmp_path / "in"), str(tmp_path / "out")
+    for rows in files:
+        (spark.createDataFrame(rows, schema).coalesce(1)
+         .write.mode("append").parquet(source))
+        found = ingest_sessions(spark, source, table, str(tmp_path / "ckpt"))
+    assert {(r["session_id"], r["customer_id"], r["session_start"]) for r in found.collect()} == {
+        (2 ** 53 + 1, None, far), (1, 2 ** 53 + 1, near), (2, None, None)}
+    assert found.count() == 3
+    # The last batch once more, as after a crash before its progress was saved.
+    again = spark.createDataFrame(files[1], schema)
+    assert add_sessions(again, 1, table).count() == 1
+    assert spark.read.parquet(table).count() == 3
+    hourly = stream_hourly_sessions(spark, source, str(tmp_path / "hours"), str(tmp_path / "ckpt2"))
+    assert {tuple(r) for r in hourly.collect()} == {(far, "ad", 1), (near.replace(minute=0), None, 1),
+                                                   (None, "ad", 1)}
