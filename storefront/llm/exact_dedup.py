@@ -76,13 +76,13 @@ def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """Keep one document of each group with equal texts: the one with the smallest id.
 
     All columns pass through unchanged. Rows without an id come last, ties go by
-    the other columns.
+    a hash of the other columns.
     """
     rows = documents.select(text_digest("text").alias("digest"), F.struct("*").alias("row"))
     digests = documents.select(text_digest("text").alias("digest"))
     rows = _maybe_repeated(rows, _repeated_bits(digests).checkpoint())
-    first = F.min(F.struct(F.col("row.doc_id").isNull().alias("no_id"),
-                           F.col("row.doc_id").alias("id"), F.col("row")))
-    copies = (rows.where("maybe").groupBy("digest").agg(first.alias("first"))
-              .select(F.col("first.row").alias("row")))
+    # Maps have no order, but their text has a hash.
+    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", F.xxhash64(F.to_json("row")))
+    copies = (rows.where("maybe").groupBy("digest").agg(F.min_by("row", order).alias("row"))
+              .select("row"))
     return rows.where("NOT maybe").select("row").unionByName(copies).select("row.*")

@@ -297,5 +297,5 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """
     dropped = (near_duplicate_groups(documents).where("NOT kept")
                .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct())
-    return documents.join(dropped, documents["doc_id"].eqNullSafe(F.col("_id"))
-                          & (F.xxhash64(documents["text"]) == F.col("_key")), "left_anti")
+    return documents.join(dropped, documents["doc_id"].eqNullSafe(dropped["_id"])
+                          & (F.xxhash64(documents["text"]) == dropped["_key"]), "left_anti")
