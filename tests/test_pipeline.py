@@ -12,8 +12,8 @@ import pytest
 
 from storefront.config import RunContext
 from storefront.plans.quality import find_uncastable
-from storefront.plans.refresh import (StageFailed, Warehouse, bronze_ingest, gold_of_run,
-                                      silver_refresh, warehouse_refresh)
+from storefront.plans.refresh import (StageFailed, Warehouse, bronze_ingest, first_run_warehouse,
+                                      gold_of_run, silver_refresh, warehouse_refresh)
 from storefront.plans.silver import SILVER_BUILDERS
 from storefront.sources.io import ParquetSource
 
@@ -232,3 +232,12 @@ def test_partitioned_facts_have_few_files(spark, tmp_path):
     months = [d for d in os.listdir(path) if d.startswith("event_month=")]
     assert months and all(sum(f.endswith(".parquet") for f in os.listdir(f"{path}/{m}")) == 1
                           for m in months)
+
+
+def test_changed_sources_are_noticed_within_a_session(spark, tmp_path):
+    source = copy_sources(tmp_path / "src")
+    before = first_run_warehouse(spark, source).root
+    assert first_run_warehouse(spark, source).root == before
+    orders = pq.read_table(f"{source}/shop_orders.parquet")
+    pq.write_table(orders.slice(1), f"{source}/shop_orders.parquet")
+    assert first_run_warehouse(spark, source).root != before
