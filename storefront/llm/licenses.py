@@ -1,8 +1,9 @@
 """Finds license statements in documents with ordered signature rules.
 
 Every license has a few forms in which it is stated, and each form is one
-regular expression. Texts without any of a few telling substrings are not
-looked at further, and a rule runs only where its own keyword occurs. Where
+regular expression. A rule runs only where its keyword occurs, which is part of
+all that the rule matches; keywords are looked for with one blank for every gap
+between words, so line breaks and marks don't hide them. Where
 detections overlap, one that lies within another is dropped; of equal ones the
 rule with the highest priority stays.
 """
@@ -23,59 +24,56 @@ ANY_CASE_GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Phrases that are reported wherever their words follow each other.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# A text with none of these holds no license statement.
-TELLING = ("licen", "public domain", "copyleft", "all rights reserved")
-
-# Label, keyword that must occur, and the name as a regular expression in which a
+# Label, keyword that must occur (a blank is any gap, also at its start), and the name as a regular expression in which a
 # blank stands for any gap between words.
 LICENSES = (
     ("0bsd", "bsd", r"(?:zero clause bsd|0bsd|bsd zero clause)(?: license)?"),
-    ("afl-3.0", "academic", r"academic free license(?:(?: v(?:ersion)?)? 3(?: 0)?)?"),
+    ("afl-3.0", "academic free", r"academic free license(?:(?: v(?:ersion)?)? 3(?: 0)?)?"),
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?:(?: v(?:ersion)?)? 3(?: 0)?)?"),
     ("apache-1.1", "apache", r"apache (?:software )?license(?: v(?:ersion)?)? 1 1"),
     ("apache-2.0", "apache", r"apache (?:software )?license(?:(?: v(?:ersion)?)? 2(?: 0)?)?"),
-    ("artistic-2.0", "artistic", r"artistic license(?:(?: v(?:ersion)?)? 2(?: 0)?)?"),
+    ("artistic-2.0", "artistic license", r"artistic license(?:(?: v(?:ersion)?)? 2(?: 0)?)?"),
     ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: license)?"),
     ("bsd-3-clause", "bsd", r"(?:(?:new|revised|modified) bsd|bsd 3 clause|3 clause bsd)(?: license)?"),
     ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)(?: license)?"),
-    ("bsl-1.0", "boost", r"boost software license(?:(?: v(?:ersion)?)? 1(?: 0)?)?"),
-    ("cc-by-4.0", "cc", r"cc by(?: license)? 4(?: 0)?"),
-    ("cc-by-3.0", "cc", r"cc by(?: license)? 3(?: 0)?"),
-    ("cc-by-nc-4.0", "cc", r"cc by nc(?: license)? 4(?: 0)?"),
-    ("cc-by-nc-nd-4.0", "cc", r"cc by nc nd(?: license)? 4(?: 0)?"),
-    ("cc-by-nc-sa-4.0", "cc", r"cc by nc sa(?: license)? 4(?: 0)?"),
-    ("cc-by-nd-4.0", "cc", r"cc by nd(?: license)? 4(?: 0)?"),
-    ("cc-by-sa-3.0", "cc", r"cc by sa(?: license)? 3(?: 0)?"),
-    ("cc-by-sa-4.0", "cc", r"cc by sa(?: license)? 4(?: 0)?"),
-    ("cc-by-4.0", "creative", r"creative commons attribution(?: license)? 4(?: 0)?(?: international)?"),
-    ("cc-by-sa-4.0", "creative",
+    ("bsl-1.0", "boost software", r"boost software license(?:(?: v(?:ersion)?)? 1(?: 0)?)?"),
+    ("cc-by-4.0", " cc by", r"cc by(?: license)? 4(?: 0)?"),
+    ("cc-by-3.0", " cc by", r"cc by(?: license)? 3(?: 0)?"),
+    ("cc-by-nc-4.0", " cc by", r"cc by nc(?: license)? 4(?: 0)?"),
+    ("cc-by-nc-nd-4.0", " cc by", r"cc by nc nd(?: license)? 4(?: 0)?"),
+    ("cc-by-nc-sa-4.0", " cc by", r"cc by nc sa(?: license)? 4(?: 0)?"),
+    ("cc-by-nd-4.0", " cc by", r"cc by nd(?: license)? 4(?: 0)?"),
+    ("cc-by-sa-3.0", " cc by", r"cc by sa(?: license)? 3(?: 0)?"),
+    ("cc-by-sa-4.0", " cc by", r"cc by sa(?: license)? 4(?: 0)?"),
+    ("cc-by-4.0", "creative commons", r"creative commons attribution(?: license)? 4(?: 0)?(?: international)?"),
+    ("cc-by-sa-4.0", "creative commons",
      r"creative commons attribution share ?alike(?: license)? 4(?: 0)?(?: international)?"),
-    ("cc-by-nc-4.0", "creative",
+    ("cc-by-nc-4.0", "creative commons",
      r"creative commons attribution non ?commercial(?: license)? 4(?: 0)?(?: international)?"),
     ("cc0-1.0", "cc0", r"cc0(?: 1(?: 0)?)?(?: universal)?"),
-    ("cddl-1.0", "distribution", r"common development and distribution license(?: 1(?: 0)?)?"),
+    ("cddl-1.0", "distribution license", r"common development and distribution license(?: 1(?: 0)?)?"),
     ("cpl-1.0", "common public", r"common public license(?:(?: v(?:ersion)?)? 1(?: 0)?)?"),
-    ("ecl-2.0", "educational", r"educational community license(?:(?: v(?:ersion)?)? 2(?: 0)?)?"),
-    ("epl-1.0", "eclipse", r"eclipse public license(?: v(?:ersion)?)? 1(?: 0)?"),
-    ("epl-2.0", "eclipse", r"eclipse public license(?:(?: v(?:ersion)?)? 2(?: 0)?)?"),
-    ("eupl-1.2", "european", r"european union public licen[cs]e(?:(?: v(?:ersion)?)? 1 2)?"),
+    ("ecl-2.0", "educational community", r"educational community license(?:(?: v(?:ersion)?)? 2(?: 0)?)?"),
+    ("epl-1.0", "eclipse public", r"eclipse public license(?: v(?:ersion)?)? 1(?: 0)?"),
+    ("epl-2.0", "eclipse public", r"eclipse public license(?:(?: v(?:ersion)?)? 2(?: 0)?)?"),
+    ("eupl-1.2", "european union", r"european union public licen[cs]e(?:(?: v(?:ersion)?)? 1 2)?"),
     ("gfdl-1.3", "free documentation", r"(?:gnu )?free documentation license(?:(?: v(?:ersion)?)? 1 3)?"),
     ("gpl", "general public", r"(?:gnu )?general public license"),
     ("gpl-2.0", "general public", r"(?:gnu )?general public license(?: v(?:ersion)?)? 2(?: 0)?"),
     ("gpl-3.0", "general public", r"(?:gnu )?general public license(?: v(?:ersion)?)? 3(?: 0)?"),
     ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?v? ?2(?: 0)?"),
     ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?v? ?3(?: 0)?"),
-    ("isc", "isc", r"isc license"),
-    ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public license(?: v(?:ersion)?)? 2 1"),
-    ("lgpl-3.0", "lesser", r"(?:gnu )?lesser general public license(?:(?: v(?:ersion)?)? 3(?: 0)?)?"),
-    ("mit", "mit", r"mit license"),
-    ("mit", "expat", r"expat license"),
-    ("mpl-1.1", "mozilla", r"mozilla public license(?: v(?:ersion)?)? 1 1"),
-    ("mpl-2.0", "mozilla", r"mozilla public license(?:(?: v(?:ersion)?)? 2(?: 0)?)?"),
-    ("ms-pl", "microsoft", r"microsoft public license"),
+    ("isc", " isc license", r"isc license"),
+    ("lgpl-2.1", "lesser general", r"(?:gnu )?lesser general public license(?: v(?:ersion)?)? 2 1"),
+    ("lgpl-3.0", "lesser general", r"(?:gnu )?lesser general public license(?:(?: v(?:ersion)?)? 3(?: 0)?)?"),
+    ("mit", " mit license", r"mit license"),
+    ("mit", "expat license", r"expat license"),
+    ("mpl-1.1", "mozilla public", r"mozilla public license(?: v(?:ersion)?)? 1 1"),
+    ("mpl-2.0", "mozilla public", r"mozilla public license(?:(?: v(?:ersion)?)? 2(?: 0)?)?"),
+    ("ms-pl", "microsoft public", r"microsoft public license"),
     ("ncsa", "ncsa", r"(?:university of illinois )?ncsa open source license"),
-    ("odbl-1.0", "database", r"open (?:data commons open )?database license(?: 1(?: 0)?)?"),
-    ("ofl-1.1", "font", r"(?:sil )?open font license(?:(?: v(?:ersion)?)? 1 1)?"),
+    ("odbl-1.0", "database license", r"open (?:data commons open )?database license(?: 1(?: 0)?)?"),
+    ("ofl-1.1", "open font", r"(?:sil )?open font license(?:(?: v(?:ersion)?)? 1 1)?"),
     ("osl-3.0", "open software", r"open software license(?:(?: v(?:ersion)?)? 3(?: 0)?)?"),
     ("python-2.0", "python", r"python (?:software foundation )?license(?:(?: v(?:ersion)?)? 2)?"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
@@ -116,7 +114,7 @@ def signature_rules() -> list[tuple[str, str, str, int, float]]:
     for label, keyword, name in LICENSES:
         spaced = label.replace("-", " ").replace(".", " ")
         for form, priority, confidence, around in FORMS:
-            needed = {"tag": "spdx", "link": "licenses"}.get(form, keyword)
+            needed = {"tag": "spdx license", "link": "org licenses"}.get(form, keyword)
             rules.append((label, needed, _expression(around.format(name=name, label=spaced)),
                           priority, confidence))
     rules += [(label, keyword, _expression(text), 2, 0.8) for label, keyword, text in NOTICES]
@@ -139,13 +137,16 @@ def _places(text: Column, expression: Column) -> Column:
     return F.aggregate(found, start, step, lambda x: x["places"])
 
 
-def _detections(text: Column) -> Column:
-    """What the rules find in a text, without what lies within another detection."""
+def _detections(text: Column, spaced: Column) -> Column:
+    """What the rules find in a text, without what lies within another detection.
+
+    ``spaced`` is the text with one blank for every gap, and one at either end.
+    """
     rules = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(keyword).alias("keyword"),
                                F.lit(regex).alias("regex"), F.lit(priority).alias("priority"),
                                F.lit(confidence).alias("confidence"))
                       for label, keyword, regex, priority, confidence in signature_rules()])
-    active = F.filter(rules, lambda r: F.contains(text, r["keyword"]))
+    active = F.filter(rules, lambda r: F.contains(spaced, r["keyword"]))
     # In this order, whatever contains a detection comes before it.
     found = F.array_sort(F.flatten(F.transform(active, lambda r: F.transform(
         _places(text, r["regex"]), lambda p: F.struct(
@@ -186,17 +187,18 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     nothing is shuffled.
     """
     low = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    told = F.lower("text")
+    closed = F.concat(F.lit("."), F.lower("text"), F.lit("."))
     telling = F.lit(False)
-    for part in TELLING:
-        telling = telling | F.contains(told, F.lit(part))
+    for part in dict.fromkeys([*PHRASES, *(keyword for _, keyword, *_ in signature_rules())]):
+        telling = telling | F.contains("spaced", F.lit(part))
     phrases = F.concat(*[_labelled(_places(F.col("low"), F.lit(_expression(phrase))), label)
                          for phrase, label in PHRASES.items()])
-    return (documents.select("doc_id", "text", F.when(telling, low).alias("low"))
+    return (documents.select("doc_id", "text", F.regexp_replace(closed, ANY_CASE_GAPS, " ").alias("spaced"))
+            .select("doc_id", "text", "spaced", F.when(telling, low).alias("low"))
             .select("doc_id", "text",
                     _word_count(F.col("text")).alias("n_words"),
                     F.when(F.col("low").isNotNull(), phrases).alias("phrases"),
-                    F.when(F.col("low").isNotNull(), _detections(F.col("low"))).alias("detections")))
+                    F.when(F.col("low").isNotNull(), _detections(F.col("low"), F.col("spaced"))).alias("detections")))
 
 
 def license_report(documents: DataFrame) -> DataFrame:
