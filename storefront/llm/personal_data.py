@@ -16,6 +16,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -82,18 +83,33 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def passages(text: str) -> Iterator[tuple[int, list[str]]]:
-    """Tokens around everything that could be part of an address or number."""
-    start = end = -1
-    for m in _TRIGGER.finditer(text):
-        low, high = max(m.start() - 24, 0), min(m.end() + 24, len(text))
-        if low > end and end >= 0:
-            yield start, _TOKEN.findall(text[start:end])
-            start = low
-        elif start < 0:
-            start = low
-        end = max(end, high)
-    if end >= 0:
-        yield start, _TOKEN.findall(text[start:end])
+    """Whole tokens around everything that could be part of an address or number.
+
+    They reach as far as a segment can, and one token on, but not beyond the line.
+    """
+    trigger = _TRIGGER.search(text)
+    while trigger:
+        start = max(text.rfind("\n", 0, trigger.start()), 0)
+        end = text.find("\n", trigger.end()) + 1 or len(text)
+        tokens = _TOKEN.findall(text, start, end)
+        edges = list(accumulate(map(len, tokens), initial=start))
+        low = high = -1
+        for i, token in enumerate(tokens):
+            if token[0] in "@0123456789":
+                if high < 0 or i - MOST_TOKENS > high:
+                    if high >= 0:
+                        yield edges[low], tokens[low:high]
+                    low = max(i - MOST_TOKENS, 0)
+                high = i + MOST_TOKENS + 1
+        yield edges[low], tokens[low:high]
+        trigger = _TRIGGER.search(text, end)
+
+
+def _surroundings(text: str, start: int, end: int) -> tuple[str, str]:
+    """Whole tokens of the line before and after a span, up to the next digit or @."""
+    left = _TOKEN.findall(text, max(text.rfind("\n", 0, start), 0), start)[-MOST_TOKENS:]
+    right = _TOKEN.findall(text, end, text.find("\n", end) + 1 or len(text))[:MOST_TOKENS]
+    return _TRIGGER.split("".join(left))[-1], _TRIGGER.split("".join(right))[0]
 
 
 def _shape(segment: str) -> str:
@@ -198,9 +214,7 @@ def train(texts: list[str]) -> SegmentModel:
     examples = []
     for text in texts:
         for start, kind, end in pattern_spans(text):
-            left, right = text[max(start - 24, 0):start], text[end:end + 24]
-            if re.search(r"[0-9@]", left + right):
-                continue
+            left, right = _surroundings(text, start, end)
             for span, label in ((text[start:end], kind), _respelled(rng, kind, text[start:end])):
                 head = _TOKEN.findall(left)
                 inner = _TOKEN.findall(span)
@@ -232,14 +246,15 @@ def find_spans(text: str, model: SegmentModel) -> tuple[list[tuple], list[tuple]
         taken = [(s, e) for s, _, e in known if s < edges[-1] and e > offset]
         # Long passages are cut where segments can't reach across both halves.
         for low in range(0, len(tokens), 200):
-            part = tokens[low:low + 200 + MOST_TOKENS]
+            lead = min(low, MOST_TOKENS)
+            part = tokens[low - lead:low + 200 + MOST_TOKENS]
             slots = _segments(part)
             if not (slots[:, :, 0] >= 0).any():
                 continue
             likely = model.probabilities(slots)
             for i, k, kind in zip(*np.nonzero(likely >= LEAST_PROBABILITY)):
-                start, end = int(edges[low + i]), int(edges[low + i + k + 1])
-                if i < 200 and all(end <= s or start >= e for s, e in taken):
+                start, end = (int(edges[low - lead + x]) for x in (i, i + k + 1))
+                if lead <= i < lead + 200 and all(end <= s or start >= e for s, e in taken):
                     spans.append((start, int(kind), end))
                     taken.append((start, end))
     return known, sorted(spans)
