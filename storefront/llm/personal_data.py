@@ -5,8 +5,8 @@ other separators or without the country code. A conditional random
 field over whole segments finds those: it scores every segment of a bounded
 number of tokens by features of the segment as a whole (its shape, digits,
 check sum and neighbours), and dynamic programming weighs all ways to cut a
-passage into segments. It is trained on spans that the patterns find in a
-sample of the corpus, and on respellings of them.
+passage into segments. It is trained on spans of every kind that the patterns
+find in the corpus, up to a number for each kind, and on respellings of them.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -27,9 +27,9 @@ from storefront.llm.words import slices
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Documents that the random field is trained on at most, and passages of them.
-SAMPLE_DOCUMENTS = 300
-SAMPLE_PASSAGES = 400
+# Spans of each kind that the random field is trained on at most, as they are and
+# respelled. They are chosen from the whole corpus, so rare kinds have examples too.
+EXAMPLES = 100
 EPOCHS = 6
 RATE = 0.3
 
@@ -208,24 +208,40 @@ def _respelled(rng: random.Random, kind: int, span: str) -> tuple[str, int | Non
     return span, kind
 
 
-def train(texts: list[str]) -> SegmentModel:
-    """Fit the weights on passages of the texts, half of them respelled."""
+def examples_of(texts: Iterable[str | None]) -> list[tuple[int, int, str, str, str]]:
+    """Hash, kind, text before, span and text after of spans that the patterns find.
+
+    Of each kind, those with the lowest hashes are chosen, ``EXAMPLES`` at most.
+    """
+    chosen = [{} for _ in KINDS]
+    for text in texts:
+        for start, kind, end in pattern_spans(text) if text and _TRIGGER.search(text) else ():
+            held = chosen[kind]
+            key = zlib.crc32(text[max(start - 24, 0):end + 24].encode())
+            if key not in held and (len(held) < EXAMPLES or key < max(held)):
+                left, right = _surroundings(text, start, end)
+                held[key] = (key, kind, left, text[start:end], right)
+                if len(held) > EXAMPLES:
+                    del held[max(held)]
+    return [held[key] for held in chosen for key in sorted(held)]
+
+
+def train(spans: list[tuple[int, int, str, str, str]]) -> SegmentModel:
+    """Fit the weights on spans in their surroundings, as they are and respelled."""
     rng = random.Random(1)
     examples = []
-    for text in texts:
-        for start, kind, end in pattern_spans(text):
-            left, right = _surroundings(text, start, end)
-            for span, label in ((text[start:end], kind), _respelled(rng, kind, text[start:end])):
-                head = _TOKEN.findall(left)
-                inner = _TOKEN.findall(span)
-                if len(inner) <= MOST_TOKENS:
-                    slots = _segments(head + inner + _TOKEN.findall(right))
-                    examples.append((slots, len(head), len(inner) - 1, label))
+    for _, kind, left, found, right in spans:
+        for span, label in ((found, kind), _respelled(rng, kind, found)):
+            head = _TOKEN.findall(left)
+            inner = _TOKEN.findall(span)
+            if len(inner) <= MOST_TOKENS:
+                slots = _segments(head + inner + _TOKEN.findall(right))
+                examples.append((slots, len(head), len(inner) - 1, label))
     rng.shuffle(examples)
     weights = np.full((SLOTS, len(KINDS)), -0.5)
     squares = np.full_like(weights, 1e-2)
     for _ in range(EPOCHS):
-        for slots, start, length, label in examples[:SAMPLE_PASSAGES]:
+        for slots, start, length, label in examples:
             slope = -SegmentModel(weights).probabilities(slots)
             if label is not None:
                 slope[start, length, label] += 1
@@ -260,15 +276,21 @@ def find_spans(text: str, model: SegmentModel) -> tuple[list[tuple], list[tuple]
     return known, sorted(spans)
 
 
-def sample_texts(documents: DataFrame, most: int = SAMPLE_DOCUMENTS) -> list[str]:
-    """At most ``most`` texts with digits or an @, chosen by a hash of the text."""
-    rows = documents.where(F.rlike("text", F.lit("[0-9@]"))).select(
-        F.xxhash64("text").alias("key"), "text")
-    last = rows.select("key").distinct().orderBy("key").limit(most).agg(F.max("key")).head()[0]
-    if last is None:
-        return []
-    chosen = rows.where(F.col("key") <= last).dropDuplicates(["key"]).orderBy("key")
-    return [r["text"] for r in chosen.collect()]
+def sample_spans(documents: DataFrame) -> list[tuple[int, int, str, str, str]]:
+    """What ``examples_of`` chooses from all documents."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = examples_of(text for batch in slices(batches, "text")
+                            for text in batch.column("text").to_pylist())
+        if found:
+            yield pa.record_batch([pa.array(column) for column in zip(*found)], names)
+
+    names = ["key", "kind", "left", "span", "right"]
+    # Each task hands on its own choice, and the lowest hashes of all are among them.
+    rows = documents.select("text").mapInArrow(
+        choose, "key long, kind long, left string, span string, right string")
+    rows = rows.dropDuplicates(["kind", "key"]).checkpoint()
+    return [tuple(row) for kind in range(len(KINDS))
+            for row in rows.where(F.col("kind") == kind).orderBy("key").limit(EXAMPLES).collect()]
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -278,7 +300,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     ``start``, ``kind`` (a number that orders the kinds) and ``end`` in code points. NULL and empty texts hold none.
     Whatever the patterns find stays; the random field adds what lies beside it.
     """
-    model = train(sample_texts(documents))
+    model = train(sample_spans(documents))
     names = ("start", "kind", "end")
 
     def lists(spans: list[list[tuple]]) -> pa.Array:
