@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.llm import (decontaminate, exact_dedup, language_model, licenses, mixing,
-                            near_dedup, personal_data, quality)
+                            near_dedup, near_vectors, personal_data, quality, search)
 
 # Of the remainders of an id's check sum by 7, the one that is held out from training.
 HELD_OUT = 2
@@ -59,3 +59,14 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document also occurs in the benchmark."""
     return decontaminate.benchmark_overlap(
         _table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("text_key")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.rank_documents(_table(spark, folder, "documents"),
+                                 _table(spark, folder, "benchmark"))
+
+
+def near_vectors_of_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding among those with its label."""
+    return near_vectors.near_vector_groups(_table(spark, folder, "embeddings"))
