@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .config import FIRST_RUN, shared_dir
-from .plans import dashboards, measures, quality, reports, trade
+from .plans import audience, dashboards, gate, measures, quality, reports, trade
 from .plans import dimensions as dims
 from .plans.refresh import (Gold, Warehouse, bronze_ingest as _bronze_ingest, first_run,
                             gold_dimensions_refresh as _gold_dims,
@@ -338,6 +338,28 @@ def coupon_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trade.coupon_performance(_gold(spark, sf_dir), dim_coupon(spark, sf_dir))
 
 
+def source_tables(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    """All fourteen source tables by the name of their file."""
+    files = {"coupons": "shop_coupons", "inventory": "shop_inventory"}
+    return {files.get(n, n): spark.read.schema(t.schema).parquet(source_path(sf_dir, files.get(n, n)))
+            for n, t in BY_SOURCE.items()}
+
+
+def quality_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tests of keys and references in every source table."""
+    return gate.quality_gate(source_tables(spark, sf_dir))
+
+
+def order_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders and revenue credited to the session before them, by traffic source."""
+    return audience.order_attribution(_gold(spark, sf_dir))
+
+
+def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Recency, frequency and revenue scores of every customer with sales."""
+    return audience.customer_segments(_gold(spark, sf_dir))
+
+
 def stock_cover(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Days that each product's stock lasts at the pace of its latest sales."""
     return trade.stock_cover(_gold(spark, sf_dir), silver_inventory(spark, sf_dir))
