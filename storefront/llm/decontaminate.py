@@ -141,7 +141,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             yield pa.record_batch({"item_id": batch.column("item_id"), **marks})
 
     items = _exploded(benchmark.select("item_id", "text").mapInArrow(
-        of_items, f"item_id {kinds['item_id']}, {_MARKS}"), "item_id").drop("at").checkpoint()
+        of_items, f"item_id {kinds['item_id']}, {_MARKS}"), "item_id").drop("at").distinct().checkpoint()
     sizes = [r[0] for r in items.where(F.col("size") < WINDOW).select("size").distinct().collect()]
     bit = F.expr(f"pmod(gram, {FILTER_BITS})")
     words = (items.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("word"))

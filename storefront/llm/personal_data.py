@@ -257,9 +257,13 @@ def find_spans(text: str, model: SegmentModel) -> tuple[list[tuple], list[tuple]
     """Spans of the patterns, and those with what the model adds between them."""
     known = pattern_spans(text)
     spans = list(known)
+    ordered = sorted(known)
+    starts = np.array([s for s, _, _ in ordered], np.int64)
+    reached = np.maximum.accumulate(np.array([e for _, _, e in ordered], np.int64))
     for offset, tokens in passages(text):
         edges = np.r_[0, np.cumsum([len(t) for t in tokens])] + offset
-        taken = [(s, e) for s, _, e in known if s < edges[-1] and e > offset]
+        near = slice(np.searchsorted(reached, offset, "right"), np.searchsorted(starts, edges[-1]))
+        taken = [(s, e) for s, _, e in ordered[near] if e > offset]
         # Long passages are cut where segments can't reach across both halves.
         for low in range(0, len(tokens), 200):
             lead = min(low, MOST_TOKENS)
