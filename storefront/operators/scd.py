@@ -127,3 +127,26 @@ def scd2_apply(previous: DataFrame | None, staged: DataFrame, business_key: str,
     opened = sequential_keys(opened, business_key, key_col, _max_key(previous, key_col))
     result = closed.unionByName(opened.select(*columns))
     return with_unknown(result, unknown, key_col)
+
+
+def moved_validity(before: DataFrame, after: DataFrame, business_key: str,
+                   key_col: str) -> DataFrame:
+    """Times at which another version of an id applies than before.
+
+    Returns ``_key``, the key that applied, and the interval from ``_from`` until ``_to``
+    (NULL: open).  Facts with that key in that interval need the new one.  Histories must
+    have no gaps, so ids that only one of the two knows give nothing.
+    """
+    def versions(dim: DataFrame, prefix: str) -> DataFrame:
+        return (dim.where(F.col(business_key).isNotNull())
+                .select(business_key, F.col(key_col).alias(f"{prefix}_key"),
+                        F.col("valid_from").alias(f"{prefix}_from"),
+                        F.col("valid_to").alias(f"{prefix}_to")))
+
+    start = F.greatest("_old_from", "_new_from")
+    # Skips NULLs, so the earlier end counts, and an open one only if both are.
+    end = F.least("_old_to", "_new_to")
+    return (versions(before, "_old").join(versions(after, "_new"), business_key)
+            .where(F.col("_old_key") != F.col("_new_key"))
+            .select(F.col("_old_key").alias("_key"), start.alias("_from"), end.alias("_to"))
+            .where(F.col("_to").isNull() | (F.col("_from") < F.col("_to"))))

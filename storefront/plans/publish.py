@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..config import RunContext
 from ..sources.io import path_exists
+from ..sources.parts import read_table
 from .refresh import Gold, StageFailed, Warehouse, gold_of_run, warehouse_refresh
 
 PUBLISHED_STAGES = (("SILVER", "silver", "silver"), ("GOLD", "golddim", "dimensions"),
@@ -51,8 +52,7 @@ class CurrentWarehouse(Warehouse):
                                        & (F.col("object_name") == name)).first()
         if found is None:
             raise LookupError(f"no {layer} table {name} is published")
-        df = self.spark.read.parquet(found["path"])
-        return df.drop("event_month")
+        return read_table(self.spark, found["path"])
 
     def gold(self) -> Gold:
         """The current tables for reports, measures and dashboards."""

@@ -25,7 +25,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import FIRST_RUN, MAX_ERROR_CHARS, RunContext, shared_dir, utc_now
@@ -34,8 +34,9 @@ from ..operators.sizing import broadcast_if_small
 from ..sources.bronze import bronze_stamp
 from ..sources.io import (as_source, path_exists, read_bucketed, source_path, write_bucketed,
                           write_table)
+from ..sources.parts import ID_RANGE, MONTH, read_table
 from ..sources.schema import schema_of
-from ..sources.tables import BY_SILVER, OPTIONAL_SOURCES, SOURCE_TABLES
+from ..sources.tables import BY_SILVER, BY_SOURCE, OPTIONAL_SOURCES, SOURCE_TABLES
 from . import dimensions as dims_mod
 from .facts import FACT_BUILDERS, DimSet
 from .silver import SILVER_BUILDERS, empty_silver
@@ -70,7 +71,10 @@ class Warehouse:
     spark: SparkSession
     root: str
     parallelism: int = 4
+    # Facts in one folder a month, and Bronze and Silver tables in one a range of so
+    # many ids (0: off), so that deliveries read and write only the parts they touch.
     partition_facts: bool = False
+    ids_per_part: int = 0
     # Hash buckets on order_id for Silver orders and order lines (0: off).
     order_buckets: int = 0
 
@@ -232,7 +236,7 @@ def bronze_ingest(wh: Warehouse, source, run: RunContext,
     def load(name: str) -> tuple[str, int]:
         path = wh.new_table_path(run.run_id, "bronze", name)
         df = bronze_stamp(src.read(wh.spark, name), run)
-        return path, write_table(df, path)
+        return write_by_id(wh, df, BY_SOURCE[name].key, path)
 
     results = load_objects(wh, names, load, run.as_of)
     rows = [(run.run_id, run.source_system, n, s, e, c, c, _status(err), err)
@@ -262,7 +266,7 @@ def silver_refresh(wh: Warehouse, bronze_run_id: str, run: RunContext) -> DataFr
         if wh.order_buckets and name in wh.BUCKETED:
             return path, write_bucketed(df, path, wh.catalog_name(path),
                                         "order_id", wh.order_buckets)
-        return path, write_table(df, path)
+        return write_by_id(wh, df, BY_SILVER[name].key, path)
 
     return log_stage(wh, "silver", "silver", run, names, load, SILVER_LOG_SCHEMA)
 
@@ -270,11 +274,33 @@ def silver_refresh(wh: Warehouse, bronze_run_id: str, run: RunContext) -> DataFr
 BY_SILVER_NAME = {t.name: t.silver for t in SOURCE_TABLES}
 
 
+def id_range(wh: Warehouse, key: str) -> Column:
+    """The part of a Bronze or Silver table that holds an id."""
+    return F.coalesce(F.floor(F.col(key) / wh.ids_per_part).cast("string"), F.lit("none"))
+
+
+def write_by_id(wh: Warehouse, df: DataFrame, key: str, path: str) -> tuple[str, int]:
+    """Write a Bronze or Silver table, in ranges of ids if the warehouse keeps parts."""
+    if not wh.ids_per_part:
+        return path, write_table(df, path)
+    return write_in_parts(df.withColumn(ID_RANGE, id_range(wh, key)), path, ID_RANGE, key)
+
+
+def write_in_parts(df: DataFrame, path: str, part: str, order: str) -> tuple[str, int]:
+    """Write one folder for each value of ``part``, its files sorted by ``order``.
+
+    One task writes a part, or a piece of a large one, not a piece of every part.  A
+    table without rows has no parts and is stored as an empty file with its columns.
+    """
+    rows = write_table(df.hint("rebalance", part).sortWithinPartitions(part, order), path, [part])
+    return path, rows or write_table(df.drop(part).limit(0), path)
+
+
 def silver_frames(wh: Warehouse, silver_run_id: str,
                   run: RunContext) -> dict[str, DataFrame]:
     """The Silver tables of a run by name; absent sources give empty typed tables."""
     tables = wh.stage_tables(silver_run_id, "silver") or {}
-    frames = {n: wh.spark.read.parquet(p) for n, (p, _) in tables.items()}
+    frames = {n: read_table(wh.spark, p) for n, (p, _) in tables.items()}
     if wh.order_buckets:
         for name in wh.BUCKETED:
             if name in tables:
@@ -352,6 +378,11 @@ def gold_facts_refresh(wh: Warehouse, silver_run_id: str, dims_run_id: str,
     return log_stage(wh, "gold_facts", "facts", run, list(FACT_BUILDERS), load, GOLD_LOG_SCHEMA)
 
 
+def event_month(event_col: str) -> Column:
+    """The part of a fact that holds a row."""
+    return F.coalesce(year_month(event_col), F.lit("none"))
+
+
 def write_fact(wh: Warehouse, df: DataFrame, name: str, run: RunContext) -> tuple[str, int]:
     """Write a fact sorted by event time; returns its path and number of rows.
 
@@ -360,10 +391,7 @@ def write_fact(wh: Warehouse, df: DataFrame, name: str, run: RunContext) -> tupl
     event_col = FACT_BUILDERS[name][1]
     path = wh.new_table_path(run.run_id, "gold", name)
     if wh.partition_facts:
-        df = df.withColumn("event_month", F.coalesce(year_month(event_col), F.lit("none")))
-        # One task writes a month, or part of a large one, not a piece of every month.
-        df = df.hint("rebalance", "event_month").sortWithinPartitions("event_month", event_col)
-        return path, write_table(df, path, partition_by=["event_month"])
+        return write_in_parts(df.withColumn(MONTH, event_month(event_col)), path, MONTH, event_col)
     return path, write_table(df.sortWithinPartitions(event_col), path)
 
 
@@ -397,8 +425,7 @@ class Gold:
         return self._tables[name][0]
 
     def table(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
-        return df.drop("event_month") if "event_month" in df.columns else df
+        return read_table(self.spark, self.path(name))
 
     def rows(self, name: str) -> int | None:
         entry = self._tables.get(name)
