@@ -7,7 +7,7 @@ state stays readable until the caller promotes the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -133,8 +133,8 @@ def moved_validity(before: DataFrame, after: DataFrame, business_key: str,
                    key_col: str) -> DataFrame:
     """Times at which another version of an id applies than before.
 
-    Returns ``_key``, the key that applied, and the interval from ``_from`` until ``_to``
-    (NULL: open).  Facts with that key in that interval need the new one.  Histories must
+    Returns ``_key``, the key that applied, ``_now``, the one that applies, and the interval
+    from ``_from`` until ``_to`` (NULL: open) in which facts need the new one.  Histories must
     have no gaps, so ids that only one of the two knows give nothing.
     """
     def versions(dim: DataFrame, prefix: str) -> DataFrame:
@@ -148,5 +148,62 @@ def moved_validity(before: DataFrame, after: DataFrame, business_key: str,
     end = F.least("_old_to", "_new_to")
     return (versions(before, "_old").join(versions(after, "_new"), business_key)
             .where(F.col("_old_key") != F.col("_new_key"))
-            .select(F.col("_old_key").alias("_key"), start.alias("_from"), end.alias("_to"))
+            .select(F.col("_old_key").alias("_key"), F.col("_new_key").alias("_now"),
+                    start.alias("_from"), end.alias("_to"))
             .where(F.col("_to").isNull() | (F.col("_from") < F.col("_to"))))
+
+
+def changes_of(dim: DataFrame, business_key: str, column: str) -> DataFrame:
+    """The value of ``column`` that each id starts with and every later change of it, with
+    the time of effect as ``effective_at``."""
+    by_time = Window.partitionBy(business_key).orderBy("valid_from")
+    return (dim.where(F.col(business_key).isNotNull())
+            .withColumns({"_nth": F.row_number().over(by_time), "_was": F.lag(column).over(by_time)})
+            .where((F.col("_nth") == 1) | ~F.col("_was").eqNullSafe(F.col(column)))
+            .select(business_key, F.col("valid_from").alias("effective_at"), column))
+
+
+def restate_history(dim: DataFrame, events: DataFrame, business_key: str, key_col: str,
+                    column: str, row_hash: Column, run: RunContext) -> DataFrame:
+    """Enter changes of one column into a Type 2 history at their times of effect.
+
+    ``events`` holds the id, ``effective_at`` and the value of ``column`` from then on: every
+    change known so far, including those ``changes_of`` found in earlier states.  Their order
+    of arrival doesn't matter; of several at one time the largest value counts.  All other
+    columns keep the course they had.  A version starts where the row hash changes, so an
+    event that changes nothing opens none.  Versions that start when one did before keep its
+    key, new ones get ``largest key + rank``.  Ids without events keep their rows, and events
+    before the first version of an id have no effect.
+    """
+    ids = events.select(business_key).distinct()
+    versions = dim.join(ids, business_key, "left_semi")
+    known = events.unionByName(changes_of(versions, business_key, column))
+    values = (known.groupBy(business_key, "effective_at")
+              .agg(F.max(F.struct(column)).alias("_value")))
+    line = (versions.select(business_key, F.col("valid_from").alias("effective_at"),
+                            F.struct(*dim.columns).alias("_version"))
+            .join(values, [business_key, "effective_at"], "full"))
+    by_time = Window.partitionBy(business_key).orderBy("effective_at")
+    state = line.withColumns({"_state": F.last("_version", ignorenulls=True).over(by_time),
+                              "_value": F.last("_value", ignorenulls=True).over(by_time)})
+    own = {column: F.col("_value")[column], "valid_from": F.col("effective_at"),
+           key_col: F.col("_version")[key_col],
+           "_dim_run_id": F.coalesce(F.col("_version")["_dim_run_id"], F.lit(run.run_id))}
+    rows = (state.where(F.col("_state").isNotNull())
+            .select(*[own.get(c, F.col("_state")[c]).alias(c) for c in dim.columns])
+            .withColumn("row_hash", row_hash)
+            .withColumn("_was", F.lag("row_hash").over(Window.partitionBy(business_key)
+                                                       .orderBy("valid_from")))
+            .where(F.col("_was").isNull() | (F.col("_was") != F.col("row_hash"))))
+    starts = Window.partitionBy(business_key).orderBy("valid_from")
+    rows = (rows.withColumn("valid_to", F.lead("valid_from").over(starts))
+            .withColumn("is_current", F.col("valid_to").isNull())
+            # Unique and in order of id and time, to number new versions by.
+            .withColumn("_order", (F.col(business_key).cast("decimal(20,0)") * 1_000_000_000
+                                   + F.row_number().over(starts)).cast("decimal(38,0)"))
+            .checkpoint())
+    opened = sequential_keys(rows.where(F.col(key_col).isNull()).drop(key_col), "_order", key_col,
+                             _max_key(dim, key_col))
+    return (dim.join(ids, business_key, "left_anti")
+            .unionByName(rows.where(F.col(key_col).isNotNull()).select(*dim.columns))
+            .unionByName(opened.select(*dim.columns)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..config import RunContext, shared_dir
 from ..functions.dates import ntz
+from ..operators.erase import forget
 from ..operators.scd import moved_validity
 from ..sources.bronze import bronze_stamp
 from ..sources.io import write_table
@@ -243,6 +244,7 @@ def _store_removed(wh: Warehouse, source, run: RunContext, tables: list[str]) ->
         gone = source.removed(name)
         if gone is not None:
             path = wh.new_table_path(run.run_id, "removed", name)
+            gone = forget(gone, name, wh.erased())
             stored[name] = (path, write_table(bronze_stamp(gone, run), path))
     wh.mark_stage(run.run_id, "removed", stored)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..config import RunContext
 from ..sources.io import path_exists
 from ..sources.parts import read_table
-from .refresh import Gold, StageFailed, Warehouse, gold_of_run, warehouse_refresh
+from .refresh import Gold, StageFailed, Warehouse, gold_of_run, newest, warehouse_refresh
 
 PUBLISHED_STAGES = (("SILVER", "silver", "silver"), ("GOLD", "golddim", "dimensions"),
                     ("GOLD", "goldfact", "facts"))
@@ -52,7 +52,7 @@ class CurrentWarehouse(Warehouse):
                                        & (F.col("object_name") == name)).first()
         if found is None:
             raise LookupError(f"no {layer} table {name} is published")
-        return read_table(self.spark, found["path"])
+        return read_table(self.spark, newest(self.replaced(), (found["path"], 0))[0])
 
     def gold(self) -> Gold:
         """The current tables for reports, measures and dashboards."""

@@ -30,11 +30,12 @@ from pyspark.sql import functions as F
 
 from ..config import FIRST_RUN, MAX_ERROR_CHARS, RunContext, shared_dir, utc_now
 from ..functions.dates import year_month
+from ..operators.erase import forget
 from ..operators.sizing import broadcast_if_small
 from ..sources.bronze import bronze_stamp
 from ..sources.io import (as_source, path_exists, read_bucketed, source_path, write_bucketed,
                           write_table)
-from ..sources.parts import ID_RANGE, MONTH, read_table
+from ..sources.parts import ID_RANGE, MONTH, part_folders, part_label, read_table, write_part_list
 from ..sources.schema import schema_of
 from ..sources.tables import BY_SILVER, BY_SOURCE, OPTIONAL_SOURCES, SOURCE_TABLES
 from . import dimensions as dims_mod
@@ -103,9 +104,38 @@ class Warehouse:
         path = self.marker_path(run_id, stage)
         if not path_exists(self.spark, path):
             return None
-        return {r["name"]: (r["path"], r["row_count"])
+        newer = self.replaced()
+        return {r["name"]: newest(newer, (r["path"], r["row_count"]))
                 for r in self.spark.read.parquet(path).collect()}
 
+    def all_tables(self, stage: str = "*") -> list[tuple[str, str, str, tuple[str, int]]]:
+        """Run id, stage, name and stored table of every finished run."""
+        path = self.marker_path("*", stage)
+        if not path_exists(self.spark, path):
+            return []
+        newer = self.replaced()
+        file = F.col("_metadata.file_path")
+        return [(r["run"], r["stage"], r["name"], newest(newer, (r["path"], r["row_count"])))
+                for r in self.spark.read.parquet(path)
+                .select(F.regexp_extract(file, "/runs/([^/]+)/stages/", 1).alias("run"),
+                        F.regexp_extract(file, "/stages/([^/]+)/", 1).alias("stage"),
+                        "name", "path", "row_count").collect()]
+
+    # -- erased customers --------------------------------------------------
+    def replaced(self) -> dict[str, tuple[str, int]]:
+        """Tables that an erasure wrote anew: old path -> new path and rows."""
+        path = f"{self.root}/erasures/replaced"
+        if not path_exists(self.spark, path):
+            return {}
+        return {r["old"]: (r["new"], r["row_count"]) for r in self.spark.read.parquet(path).collect()}
+
+    def erased(self) -> DataFrame | None:
+        """Ids of all customers ever erased, which no load may bring back."""
+        path = f"{self.root}/erasures/ids"
+        if not path_exists(self.spark, path):
+            return None
+        return self.spark.read.parquet(path).select("customer_id").distinct()
+
     def mark_stage(self, run_id: str, stage: str, tables: dict[str, tuple[str, int]]) -> None:
         rows = [(n, p, c) for n, (p, c) in sorted(tables.items())]
         (self.spark.createDataFrame(rows, MARKER_SCHEMA).coalesce(1)
@@ -153,6 +183,13 @@ class Warehouse:
         return self.stage_tables(latest["run_id"], "dimensions")
 
 
+def newest(replaced: dict[str, tuple[str, int]], table: tuple[str, int]) -> tuple[str, int]:
+    """The table that took the place of a stored one, or the table itself."""
+    while table[0] in replaced:
+        table = replaced[table[0]]
+    return table
+
+
 def load_objects(wh: Warehouse, names: list[str], load: Callable[[str], tuple[str, int]],
                  as_of=None) -> dict[str, tuple]:
     """Load each object, concurrently; returns name -> (started, ended, path, rows, error).
@@ -232,10 +269,11 @@ def bronze_ingest(wh: Warehouse, source, run: RunContext,
     """
     src = as_source(source)
     names = tables or sources_to_load(wh.spark, src)
+    erased = wh.erased()
 
     def load(name: str) -> tuple[str, int]:
         path = wh.new_table_path(run.run_id, "bronze", name)
-        df = bronze_stamp(src.read(wh.spark, name), run)
+        df = bronze_stamp(forget(src.read(wh.spark, name), name, erased), run)
         return write_by_id(wh, df, BY_SOURCE[name].key, path)
 
     results = load_objects(wh, names, load, run.as_of)
@@ -296,6 +334,39 @@ def write_in_parts(df: DataFrame, path: str, part: str, order: str) -> tuple[str
     return path, rows or write_table(df.drop(part).limit(0), path)
 
 
+def rewrite_rows(wh: Warehouse, stored: tuple[str, int], path: str, order: str,
+                 mark: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame],
+                 buckets: int = 0) -> tuple[str, int]:
+    """Write a stored table anew at ``path`` with some of its rows changed or removed.
+
+    ``mark`` adds the column ``_hit``, true for these rows, and ``change`` takes the marked
+    rows to their new state.  Rows stay in their part; parts without such rows stay where
+    they are, and so does a table without any.
+    """
+    rows = read_table(wh.spark, stored[0])
+    folders = (part_folders(wh.spark, stored[0], MONTH)
+               or part_folders(wh.spark, stored[0], ID_RANGE))
+    if not folders:
+        if mark(rows).where("_hit").isEmpty():
+            return stored
+        rows = change(mark(rows))
+        if buckets:
+            return path, write_bucketed(rows, path, wh.catalog_name(path), "order_id", buckets)
+        return path, write_table(rows.sortWithinPartitions(order), path)
+    hit = [r[0] for r in mark(rows.withColumn("_part", part_label())).where("_hit")
+           .select("_part").distinct().collect()]
+    if not hit:
+        return stored
+    column = MONTH if f"/{MONTH}=" in folders[hit[0]] else ID_RANGE
+    old = wh.spark.read.parquet(*[folders.pop(part) for part in hit])
+    before = old.count()
+    _, count = write_in_parts(change(mark(old.withColumn(column, part_label()))), path, column, order)
+    folders |= part_folders(wh.spark, path, column)
+    if not folders:
+        return path, count
+    return write_part_list(wh.spark, path, folders), stored[1] - before + count
+
+
 def silver_frames(wh: Warehouse, silver_run_id: str,
                   run: RunContext) -> dict[str, DataFrame]:
     """The Silver tables of a run by name; absent sources give empty typed tables."""

@@ -6,7 +6,7 @@ of each part; parts that the change left alone stay where an earlier run wrote t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .schema import schema_of
@@ -34,6 +34,11 @@ def part_folders(spark: SparkSession, path: str, column: str) -> dict[str, str]:
             for r in table.select(F.col(column).cast("string")).distinct().collect()}
 
 
+def part_label() -> Column:
+    """The part that a row just read from a stored table comes from."""
+    return F.regexp_extract("_metadata.file_path", f"/({MONTH}|{ID_RANGE})=([^/]*)/", 2)
+
+
 def write_part_list(spark: SparkSession, path: str, folders: dict[str, str]) -> str:
     """Store which folder holds each part; returns the path under which to read the table."""
     (spark.createDataFrame(sorted(folders.items()), LIST_SCHEMA).coalesce(1)
