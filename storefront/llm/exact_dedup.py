@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # Bits of the filter. At most one row per 64 bits is broadcast, 20 MB in memory.
 # With far more documents than bits more rows are shuffled; results stay the same.
 FILTER_BITS = 1 << 25
+# Tasks over which the copies of one text are spread.
+COPY_SPREAD = 128
 
 
 def text_digest(text: Column | str) -> Column:
@@ -61,10 +63,15 @@ def mark_exact_copies(documents: DataFrame) -> DataFrame:
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), F.col("digest").alias("text_sha256"))
     # Rows with equal id and text differ in nothing, so their number stands for them.
-    counted = rows.where("maybe").groupBy("digest", "doc_id").agg(F.count("*").alias("repeats"))
-    groups = counted.groupBy("digest").agg(F.min("doc_id").alias("keep_id"),
-                                           F.sum("repeats").alias("group_size"))
-    copies = (counted.join(groups, "digest")
+    counted = (rows.where("maybe").groupBy("digest", "doc_id").agg(F.count("*").alias("repeats"))
+               .withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_SPREAD))))
+    # A text may have any number of copies, so each share of them gets its own row to join.
+    shares = counted.groupBy("digest", "share").agg(F.min("doc_id").alias("keep_id"),
+                                                    F.sum("repeats").alias("group_size"))
+    groups = shares.groupBy("digest").agg(F.min("keep_id").alias("keep_id"),
+                                          F.sum("group_size").alias("group_size"))
+    copies = (counted.join(shares.select("digest", "share").join(groups, "digest"),
+                           ["digest", "share"])
               .withColumn("row", F.explode(F.expr("sequence(1L, repeats)")))
               .select("doc_id", "keep_id", "group_size",
                       (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("row") == 1))
