@@ -121,20 +121,57 @@ def signature_rules() -> list[tuple[str, str, str, int, float]]:
     return list(dict.fromkeys(rules))
 
 
+# Items that one fold goes through; it copies its list at every item.
+BLOCK = 128
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, also where a lambda repeats it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _carry(items: Column, first: Column, total, join, step, kind: str) -> Column:
+    """Go through an array with a running value, in time that grows with its length.
+
+    ``step(running, item)`` gives the next running value and the array of type ``kind`` to put
+    out. Blocks of items are gone through apart, each from the value that ``join`` makes of
+    ``first`` and the ``total`` of every block before it.
+    """
+    def through(blocks: Column) -> Column:
+        starts = F.aggregate(
+            blocks, F.struct(first.alias("now"), F.array(first).alias("all")),
+            lambda s, b: _let(join(s["now"], total(b)), lambda now: F.struct(
+                now.alias("now"), F.concat(s["all"], F.array(now)).alias("all"))),
+            lambda s: F.slice(s["all"], 1, F.size(s["all"]) - 1))
+
+        def block(b: Column, start: Column) -> Column:
+            def one(s, item):
+                now, out = step(s["now"], item)
+                return F.struct(now.alias("now"), F.concat(s["out"], out).alias("out"))
+            begin = F.struct(start.alias("now"), F.expr(f"cast(array() as {kind})").alias("out"))
+            return F.aggregate(b, begin, one, lambda s: s["out"])
+        return F.flatten(F.zip_with(blocks, starts, block))
+
+    return _let(items, lambda all_items: _let(
+        F.transform(F.sequence(F.lit(0), F.floor(F.size(all_items) / BLOCK).cast("int")),
+                    lambda i: F.slice(all_items, i * BLOCK + 1, F.lit(BLOCK))), through))
+
+
 def _places(text: Column, expression: Column) -> Column:
     """Start and end, in code points, of every match of an expression."""
-    found = F.arrays_zip(F.split(text, expression).alias("before"),
-                         F.regexp_extract_all(text, expression, F.lit(0)).alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.expr(
-        "cast(array() as array<struct<start:int,end:int>>)").alias("places"))
+    found = F.zip_with(F.split(text, expression), F.regexp_extract_all(text, expression, F.lit(0)),
+                       lambda before, match: F.struct(F.length(before).alias("before"),
+                                                      F.length(match).alias("match")))
+
+    def width(x: Column) -> Column:
+        return x["before"] + F.coalesce(x["match"], F.lit(0))
 
-    def step(so_far, x):
-        begin = so_far["at"] + F.length(x["before"])
-        end = begin + F.coalesce(F.length(x["match"]), F.lit(0))
-        place = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(x["match"].isNull(), so_far["places"]).otherwise(
-            F.concat(so_far["places"], place)).alias("places"))
-    return F.aggregate(found, start, step, lambda x: x["places"])
+    def step(at, x):
+        begin = at + x["before"]
+        place = F.array(F.struct(begin.alias("start"), (at + width(x)).alias("end")))
+        return at + width(x), F.when(x["match"].isNotNull(), place).otherwise(F.array())
+    return _carry(found, F.lit(0), lambda b: F.aggregate(b, F.lit(0), lambda n, x: n + width(x)),
+                  lambda at, n: at + n, step, "array<struct<start:int,end:int>>")
 
 
 def _detections(text: Column, spaced: Column) -> Column:
@@ -153,17 +190,15 @@ def _detections(text: Column, spaced: Column) -> Column:
             p["start"].alias("start"), (-p["end"]).alias("before_end"),
             (-r["priority"]).alias("rank"), r["label"].alias("label"),
             r["confidence"].alias("confidence"))))))
-    kind = "array<struct<label:string,start:int,end:int,confidence:double>>"
-    start = F.struct(F.lit(-1).alias("covered"), F.expr(f"cast(array() as {kind})").alias("kept"))
 
-    def step(so_far, x):
+    def step(covered, x):
         end = -x["before_end"]
         row = F.array(F.struct(x["label"].alias("label"), x["start"].alias("start"),
                                end.alias("end"), x["confidence"].alias("confidence")))
-        return F.struct(F.greatest(so_far["covered"], end).alias("covered"),
-                        F.when(end <= so_far["covered"], so_far["kept"]).otherwise(
-                            F.concat(so_far["kept"], row)).alias("kept"))
-    return F.aggregate(found, start, step, lambda x: x["kept"])
+        return F.greatest(covered, end), F.when(end > covered, row).otherwise(F.array())
+    return _carry(found, F.lit(-1), lambda b: F.aggregate(
+        b, F.lit(-1), lambda most, x: F.greatest(most, -x["before_end"])), F.greatest, step,
+        "array<struct<label:string,start:int,end:int,confidence:double>>")
 
 
 def _word_count(text: Column) -> Column:
