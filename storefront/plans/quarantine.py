@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.cleanse import dedup_latest
+from ..operators.cleanse import dedup_latest, split_repeated
 from ..sources.io import write_table
 from ..sources.tables import AUDIT_BRONZE, BY_SOURCE
 from .refresh import Gold, StageFailed, load_objects
@@ -16,12 +16,13 @@ OUTCOMES = ("invalid", "duplicate", "orphan", "loaded")
 
 def _parents(gold: Gold, table: str) -> tuple[str, DataFrame] | None:
     """The column that leads a row to its parent, and the parents that are there."""
-    orders = gold.silver("orders").select("order_id")
+    orders = gold.silver("orders").select("order_id").hint("merge")
     if table in ("order_items", "payments", "shipments"):
         return "order_id", orders
     if table == "order_returns":
         lines = gold.silver("order_items").select("order_item_id", "order_id")
-        return "order_item_id", lines.join(orders, "order_id", "left_semi").select("order_item_id")
+        return "order_item_id", (lines.join(orders, "order_id", "left_semi")
+                                 .select("order_item_id").hint("merge"))
     return None
 
 
@@ -31,6 +32,8 @@ def rejected_rows(gold: Gold, table: str, bronze_path: str) -> DataFrame:
     ``invalid`` rows fail the rule of the table, ``duplicate`` rows lost to another
     row of their key, and ``orphan`` rows have no parent in Silver.  A row is told
     from its copies by its place in the file, so no key gathers its rows in one task.
+    Only rows whose key repeats are compared with each other, and only the ids of
+    parents with those in Silver.
     """
     spec = BY_SOURCE[table]
     place = ["_file", "_row"]
@@ -39,19 +42,27 @@ def rejected_rows(gold: Gold, table: str, bronze_path: str) -> DataFrame:
     rule = SILVER_RULES[spec.silver]
     valid = F.lit(True) if rule is None else F.coalesce(rule(), F.lit(False))
     ties = [c for c in spec.columns if c != spec.key]
-    kept = dedup_latest(rows.where(valid), spec.key, ties + place)
+    once, again = split_repeated(rows.where(valid), spec.key)
+    # Paths compress to almost nothing, which hides from Spark how large they are in memory.
+    kept = (dedup_latest(again, spec.key, ties + place)
+            .select(*place, F.lit(True).alias("_kept")).hint("merge"))
+    again = again.join(kept, place, "left")
+
+    def rejected(found: DataFrame, outcome: str) -> DataFrame:
+        return found.select(F.lit(table).alias("table_name"), F.lit(outcome).alias("outcome"),
+                            *spec.columns, *AUDIT_BRONZE)
+
+    out = (rejected(rows.where(~valid), "invalid")
+           .unionByName(rejected(again.where("_kept IS NULL"), "duplicate")))
     parents = _parents(gold, table)
     if parents is None:
-        kept = kept.select(*place, F.lit("loaded").alias("_kept"))
-    else:
-        column, found = parents
-        kept = (kept.join(found.withColumn("_found", F.lit(True)), column, "left")
-                .select(*place, F.when(F.col("_found"), "loaded").otherwise("orphan")
-                        .alias("_kept")))
-    outcome = F.when(~valid, "invalid").otherwise(F.coalesce("_kept", F.lit("duplicate")))
-    return (rows.join(kept, place, "left").withColumn("outcome", outcome)
-            .where(F.col("outcome") != "loaded")
-            .select(F.lit(table).alias("table_name"), "outcome", *spec.columns, *AUDIT_BRONZE))
+        return out
+    column, found = parents
+    missing = (rows.where(valid).select(column).distinct().join(found, column, "left_anti")
+               .select(F.col(column).alias("_missing")))
+    loaded = once.unionByName(again.where("_kept").drop("_kept"))
+    return out.unionByName(rejected(
+        loaded.join(missing, F.col(column).eqNullSafe(F.col("_missing")), "left_semi"), "orphan"))
 
 
 def quarantine_rejects(gold: Gold, bronze_run_id: str) -> DataFrame:

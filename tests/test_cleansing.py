@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from storefront.config import RunContext
 from storefront.functions.text import title_case, trim_spaces
-from storefront.operators.cleanse import dedup_latest, floor_at_zero
+from storefront.operators.cleanse import (dedup_latest, dedup_stored, floor_at_zero,
+                                          split_repeated)
 from storefront.plans import silver
 from storefront.sources.bronze import bronze_stamp
 from storefront.sources.tables import BY_SOURCE
@@ -144,3 +145,15 @@ def test_session_seconds_ignore_daylight_saving(spark):
         assert row[0] == 1200
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_dedup_of_a_stored_table_keeps_the_same_rows_and_sorts_only_repeated_keys(spark, tmp_path):
+    rows = [(1, "b"), (1, "a"), (1, "a"), (2, "x"), (None, "n"), (None, "m"), (3, None)]
+    (spark.createDataFrame(rows, "k bigint, v string")
+     .withColumn("_loaded_at", F.lit(dt.datetime(2026, 1, 1))).write.parquet(str(tmp_path / "t")))
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    expected = {(1, "a"), (2, "x"), (None, "m"), (3, None)}
+    found = [(r["k"], r["v"]) for r in dedup_stored(stored, "k", ["v"]).collect()]
+    assert len(found) == 4 and set(found) == expected
+    once, again = split_repeated(stored, "k")
+    assert {r["k"] for r in once.collect()} == {2, 3} and again.count() == 5

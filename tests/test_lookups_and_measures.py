@@ -8,12 +8,14 @@ from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
-from storefront.config import RunContext
+from storefront.config import FIRST_RUN, RunContext
 from storefront.functions.dates import date_key
 from storefront.operators.lookups import lookup_point_in_time
 from storefront.plans import dimensions as dims
 from storefront.plans import measures, reports
-from storefront.plans.facts import DimSet, fact_sales
+from storefront.plans.facts import DimSet, fact_payments, fact_sales
+from storefront.plans.quarantine import rejected_rows
+from storefront.plans.refresh import first_run
 
 T = dt.datetime(2026, 3, 1)
 RUN = RunContext("f1", dt.datetime(2026, 3, 2))
@@ -234,3 +236,23 @@ def test_partly_related_fact_keeps_its_own_groups(spark, tiny_dir):
                               filters={"category_name": ["Unknown"]}).collect()
     by_year = measures.star_slice(gold, ["total_sessions"], by=["year"]).collect()
     assert {r["year"] for r in by_year} <= {r["year"] for r in out}
+
+
+def test_neither_orders_nor_large_dimensions_are_broadcast(spark, tiny_dir, capsys):
+    gold = first_run(spark, tiny_dir)
+    dims = DimSet(gold.dim_customer, gold.dim_product, gold.dim_campaign, gold.dim_coupon,
+                  {"dim_customer": 1_000_000})
+    silver = {name: gold.silver(name) for name in ("orders", "payments")}
+    fact = fact_payments(silver, dims, FIRST_RUN)
+    fact.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert fact.count() == gold.fact_payments.count()
+
+
+def test_quarantine_broadcasts_neither_orders_nor_places_of_rows(spark, tiny_dir, capsys):
+    gold = first_run(spark, tiny_dir)
+    path = gold.wh.stage_tables(FIRST_RUN.stage("bronze").run_id, "bronze")["payments"][0]
+    rejected_rows(gold, "payments", path).explain()
+    plan = capsys.readouterr().out
+    # Both joins with what may be as long as the table: its rows' places and the orders.
+    assert plan.count("SortMergeJoin") == 4
