@@ -142,11 +142,12 @@ def _merge_silver(wh: Warehouse, loaded: RunContext, run: RunContext) -> None:
     base, stage = loaded.stage("silver").run_id, run.stage("silver")
     stored = wh.stage_tables(base, "silver")
     touched = _touched(wh, run)
+    shared_dir(wh.spark)  # makes sure that there is a checkpoint folder
 
     def load(name: str) -> tuple[str, int]:
         spec, keys = BY_SILVER[name], touched[name]
         parts = _part_labels(wh, keys, spec.key) if wh.ids_per_part else None
-        fresh = SILVER_BUILDERS[name](_raw_rows(wh, run, spec.name, keys, parts), stage)
+        fresh = SILVER_BUILDERS[name](_raw_rows(wh, run, spec.name, keys, parts).checkpoint(), stage)
         path = wh.new_table_path(stage.run_id, "silver", name)
         if name not in stored:
             return write_by_id(wh, fresh, spec.key, path)
