@@ -2,19 +2,22 @@
 
 Vectors are linked when their labels are equal and their cosine reaches the threshold.
 
-1. Each vector goes to the cell of its nearest pivot, and to those of pivots that are
-   almost as near. Pivots are a bounded sample of the vectors; every vector is indexed.
+1. A vector within half the threshold's angle of its nearest pivot is at home in that
+   pivot's cell, all others in one common cell. Each also visits the cells of pivots so near
+   that it may be linked with a vector at home there. Pivots are a bounded sample of the
+   vectors; every vector is indexed.
 2. Vectors of a cell are rounded to eight bits a component, and tiles of them are
    multiplied. The length of the rounding error bounds how far such a product can be
    off, so most pairs are decided for certain.
 3. Only vectors with an undecided pair are compared again in full precision.
 
-Vectors within half the threshold's angle of their pivot are all linked with each
-other, which needs no comparison: a large group of near copies costs little more than
-its size. Cells beyond the size of a tile are dealt out in blocks.
+Vectors at home with a pivot are all linked with each other, which needs no comparison: a
+large group of near copies costs little more than its size. Cells beyond the size of a
+tile are dealt out in blocks.
 
-A linked pair is missed if neither vector lies in the other's home cell. For pairs at
-the threshold that happens about once in a hundred, for closer ones hardly ever.
+No link is missed: by the angles, a vector linked with one at home with a pivot visits that
+pivot's cell, and every pair of the common cell is compared. That work grows with the
+square of the number of scattered vectors of one label, in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -35,10 +38,6 @@ THRESHOLD = 0.93
 # Most vectors that serve as pivots; below that, the square root of their number.
 PIVOTS = 4096
 
-# How much less similar than the nearest pivot another may be to get a copy, times the
-# root of the number of components.
-MARGIN = 0.6
-
 # Vectors on one side of a tile.
 TILE_ROWS = 8192
 
@@ -109,8 +108,8 @@ def _codes(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _indexer(pivots: dict[int, np.ndarray], threshold: float) -> Callable:
     """Adds cells and codes to vectors; rows without a direction get NULLs.
 
-    An entry of ``cells`` is twice the pivot's number, plus 1 if the vector is near
-    enough to be linked with one within half the threshold's angle of the pivot.
+    An entry of ``cells`` is twice the pivot's number, plus 1 as the vector is near
+    enough to be linked with one at home there. The common cell comes after all pivots.
     """
     half = math.acos(threshold) / 2
     core, reach = math.cos(half) + 1e-12, math.cos(min(3 * half, math.pi)) - 1e-12
@@ -125,15 +124,16 @@ def _indexer(pivots: dict[int, np.ndarray], threshold: float) -> Callable:
                     part, unit = rows[low:low + 1024], units[low:low + 1024]
                     scores = unit @ known.T
                     best = scores.max(1)
-                    near = scores >= best[:, None] - MARGIN / math.sqrt(units.shape[1])
-                    owner, cell = np.nonzero(near)
+                    inner = best >= core
+                    owner, cell = np.nonzero(np.column_stack([scores >= reach, ~inner]))
                     codes, scales, errors = _codes(unit)
                     edges = np.searchsorted(owner, np.arange(len(part) + 1)).astype(np.int32)
                     yield pa.record_batch(
                         [*batch.take(pa.array(part)).columns, pa.array(
                             np.full(len(part), units.shape[1], np.int32)),
-                         pa.array(scores.argmax(1).astype(np.int32)), pa.array(best >= core),
-                         pa.ListArray.from_arrays(edges, (2 * cell + (scores[near] >= reach))
+                         pa.array(np.where(inner, scores.argmax(1), len(known)).astype(np.int32)),
+                         pa.array(inner),
+                         pa.ListArray.from_arrays(edges, (2 * cell + (cell < len(known)))
                                                   .astype(np.int32)),
                          _fixed(codes), pa.array(scales), pa.array(errors)],
                         names=_INDEXED)
@@ -279,8 +279,8 @@ def _deal(members: DataFrame, tile_rows: int) -> DataFrame:
         (i == own("rest")).alias("within"), (i < own("rest")).cast("int").alias("side")))
     to_cores = tiles("cores", lambda i: place(1, i, own("near"), F.lit(False), 1))
     to_near = tiles("near", lambda i: place(1, own("cores"), i, F.lit(False), 0))
-    places = F.when(F.col("is_core"), to_near).otherwise(
-        F.when(F.col("close"), F.concat(among_rest, to_cores)).otherwise(among_rest))
+    # Visitors of a pivot's cell meet each other elsewhere.
+    places = F.when(F.col("is_core"), to_near).when(F.col("close"), to_cores).otherwise(among_rest)
     return (members.join(sizes, ["label", "size", "cell_no"])
             .withColumn("place", F.explode(places))
             .select("place.*", "cell_no", "row", "home", "cells", "code", "scale", "error"))

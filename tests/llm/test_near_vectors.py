@@ -62,3 +62,19 @@ def test_links_match_every_pair(spark, tile_rows):
 
 def test_no_vectors(spark):
     assert near_vector_groups(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_no_link_at_the_threshold_is_missed(spark):
+    """Made-up pairs just above the threshold, whose halves have different nearest pivots."""
+    random = np.random.default_rng(11)
+    rows = []
+    for i in range(600):
+        x, y = random.normal(size=(2, 16))
+        x /= np.linalg.norm(x)
+        y -= (y @ x) * x
+        y /= np.linalg.norm(y)
+        near = (THRESHOLD + 0.0005) * x + np.sqrt(1 - (THRESHOLD + 0.0005) ** 2) * y
+        rows += [(2 * i, [float(v) for v in x], 1, "x", 3), (2 * i + 1, [float(v) for v in near], 1, "x", 3)]
+    found = near_vector_groups(spark.createDataFrame(rows, SCHEMA), tile_rows=100).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in found) == \
+        sorted(every_pair(rows))
