@@ -45,6 +45,28 @@ def test_dedup_limits_each_partition_before_the_shuffle(spark, tiny_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+@contextlib.contextmanager
+def no_table_looks_small(spark):
+    saved = {k: spark.conf.get(k, None) for k in (
+        "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        for k in saved:
+            spark.conf.set(k, "-1")
+        yield
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def test_dedup_of_a_large_table_shuffles_no_rows_with_keys_of_their_own(spark, tiny_dir):
+    raw = bronze_stamp(read_source(spark, tiny_dir, "order_items"), FIRST_RUN)
+    with no_table_looks_small(spark):
+        assert "SortMergeJoin" not in plan_of(silver_order_items(raw, FIRST_RUN))
+
+
 def test_reports_push_filters_and_prune_columns(spark, tiny_dir):
     plan = plan_of(jobs.monthly_revenue_margin(spark, tiny_dir))
     assert "ReadSchema: struct<date_key:bigint,net_revenue:decimal(12,2),gross_margin:decimal(12,2)>" in plan
