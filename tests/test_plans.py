@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from storefront import jobs
 from storefront.config import FIRST_RUN
@@ -67,6 +68,22 @@ def test_dedup_of_a_large_table_shuffles_no_rows_with_keys_of_their_own(spark, t
         assert "SortMergeJoin" not in plan_of(silver_order_items(raw, FIRST_RUN))
 
 
+def test_sales_look_up_large_customer_dimensions_once_an_order(spark, tiny_dir):
+    gold = first_run(spark, tiny_dir)
+    silver = silver_frames(gold.wh, gold.silver_run_id, FIRST_RUN)
+    dims = dim_set(spark, gold.wh.stage_tables(gold.dims_run_id, "dimensions"))
+    dims.rows = {}
+    with no_table_looks_small(spark):
+        sales = FACT_BUILDERS["fact_sales"][0](silver, dims, FIRST_RUN)
+        moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(sales))
+        assert any("_customer_id#" in columns for columns in moved)
+        assert not any("_customer_id#" in columns and "order_item_id#" in columns
+                       for columns in moved)
+        own = [c for c in sales.columns if not c.startswith("_")]
+        assert sales.select(own).exceptAll(gold.fact_sales.select(own)).isEmpty()
+        assert sales.count() == gold.fact_sales.count()
+
+
 def test_reports_push_filters_and_prune_columns(spark, tiny_dir):
     plan = plan_of(jobs.monthly_revenue_margin(spark, tiny_dir))
     assert "ReadSchema: struct<date_key:bigint,net_revenue:decimal(12,2),gross_margin:decimal(12,2)>" in plan
