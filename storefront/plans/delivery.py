@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..config import RunContext, shared_dir
 from ..functions.dates import ntz
+from ..operators.cleanse import row_changes
 from ..operators.erase import forget
 from ..operators.scd import moved_validity
 from ..sources.bronze import bronze_stamp
@@ -56,6 +57,13 @@ class ChangeFeed:
         self.added = added
         self.gone = removed
 
+    @classmethod
+    def between(cls, old: dict[str, DataFrame], new: dict[str, DataFrame]) -> ChangeFeed:
+        """What differs between two states of the same source tables."""
+        changes = {name: row_changes(old[name], new[name], BY_SOURCE[name].key) for name in old}
+        return cls({name: added for name, (added, _) in changes.items()},
+                   {name: gone for name, (_, gone) in changes.items()})
+
     def exists(self, spark, name: str) -> bool:
         return name in self.added or name in self.gone
 

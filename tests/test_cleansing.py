@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from storefront.config import RunContext
 from storefront.functions.text import title_case, trim_spaces
-from storefront.operators.cleanse import (dedup_latest, dedup_stored, floor_at_zero,
+from storefront.operators import cleanse
+from storefront.operators.cleanse import (dedup_latest, dedup_stored, floor_at_zero, row_changes,
                                           split_repeated)
 from storefront.plans import silver
 from storefront.sources.bronze import bronze_stamp
@@ -157,3 +158,44 @@ def test_dedup_of_a_stored_table_keeps_the_same_rows_and_sorts_only_repeated_key
     assert len(found) == 4 and set(found) == expected
     once, again = split_repeated(stored, "k")
     assert {r["k"] for r in once.collect()} == {2, 3} and again.count() == 5
+
+
+def list_once(rows):
+    """The rows, of which none may come twice."""
+    found = rows.collect()
+    assert len(found) == len(set(found))
+    return found
+
+
+def test_row_changes_of_keys_and_columns_that_repeat_or_are_null(spark):
+    old = [(1, "a", None), (1, "a", None), (2, None, "b"), (3, "c", "d"), (None, "e", None),
+           (4, "x", "y"), (4, "x", "z")]
+    new = [(1, "a", None), (2, "b", None), (3, "c", "d"), (None, None, "e"), (4, "x", "z"),
+           (5, None, None), (5, None, None)]
+    old, new = (spark.createDataFrame(rows, "k bigint, v string, w string") for rows in (old, new))
+    added, gone = ({tuple(r) for r in rows} for rows in map(list_once, row_changes(old, new, "k")))
+    assert added == {(2, "b", None), (None, None, "e"), (5, None, None)}
+    assert gone == {(2, None, "b"), (None, "e", None), (4, "x", "y")}
+
+
+def test_row_changes_stay_right_if_all_rows_share_a_few_bits(spark, monkeypatch):
+    monkeypatch.setattr(cleanse, "FILTER_BITS", 3)
+    old, new = spark.range(0, 90).toDF("k"), spark.range(10, 100).toDF("k")
+    added, gone = row_changes(old, new, "k")
+    assert sorted(r[0] for r in list_once(added)) == list(range(90, 100))
+    assert sorted(r[0] for r in list_once(gone)) == list(range(10))
+
+
+def test_row_changes_compare_few_rows_as_a_whole(spark, monkeypatch):
+    compared, subtract = [], type(spark.range(1)).subtract
+
+    def counted(self, other):
+        compared.append(self.count() + other.count())
+        return subtract(self, other)
+
+    old = spark.range(5000).select(F.col("id").alias("k"), F.lit("text").alias("v"))
+    new = old.withColumn("v", F.when(F.col("k") == 7, "other").otherwise(F.col("v")))
+    monkeypatch.setattr(type(old), "subtract", counted)
+    added, _ = row_changes(old, new, "k")
+    assert [tuple(r) for r in added.collect()] == [(7, "other")]
+    assert compared and max(compared) < 10
