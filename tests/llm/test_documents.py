@@ -162,3 +162,41 @@ def test_letter_probabilities_add_up():
     chances = 10 ** language_model.fit_letters(codes, np.array([3, 40, 1, 1000])).astype(float)
     whole = chances.reshape(-1, 64) @ language_model._BYTES_OF
     assert whole == pytest.approx(np.ones(64 ** 3), abs=1e-3)
+
+
+def test_words_are_predicted_from_the_word_before(spark):
+    # Made-up sentences; the two held-out texts have the same words, one of them in disorder.
+    docs = spark.createDataFrame(
+        [(i, f"the cat {i % 7} sat on a mat and the dog {i % 5} ran to a tree") for i in range(200)]
+        + [(1000, "the cat 3 sat on a mat"), (1001, "mat on 3 the a sat cat")],
+        "doc_id long, text string")
+    rows = language_model.score_texts(docs, F.col("doc_id") < 1000).collect()
+    score = {r["doc_id"]: r["score"] for r in rows}
+    assert len(rows) == 202 and score[1000] > score[1001] + 5
+
+
+def test_probabilities_after_a_word_add_up(monkeypatch):
+    # Made-up words; a small group size spreads the common ones over several groups.
+    words = np.random.default_rng(1).zipf(1.5, 5000).clip(max=99).astype(np.uint64)
+    keys, counts = np.unique(words, return_counts=True)
+    keys, counts = keys[np.argsort(-counts)], np.sort(counts)[::-1]
+    pairs = {"context": np.r_[words[-1], words[:-1]], "word": words,
+             "place": np.zeros(5000, np.int32), "learnt": np.ones(5000, bool),
+             "spelled": np.zeros(5000, np.float32)}
+    for size in (language_model.GROUP_PAIRS, 1000):
+        monkeypatch.setattr(language_model, "GROUP_PAIRS", size)
+        head = language_model._Head(keys.astype(np.int64), counts, 5000)
+        packed = head.packed(pairs | {k: head.codes(pairs[k]) for k in ("context", "word")}, 0).to_pylist()
+        assert len(packed) == head.groups == (5 if size == 1000 else 1)
+        groups = [language_model._Restaurants([row], head) for row in packed]
+        opened = np.zeros(len(keys) + 1)
+        for group in groups:
+            group.seat(head.chances[head.places(group.words)], 0.7, None, 6)
+            np.add.at(opened, group.places[group.context], group.tables)
+        own, share = np.zeros(len(keys)), np.zeros(len(keys))
+        for group in groups:
+            group.opened = opened[group.places]
+            found, rest = group.predict(group.contexts[group.context], group.words[group.word])
+            np.add.at(own, group.places[group.context], found)
+            share[group.places[group.context]] = rest
+        assert own + share == pytest.approx(np.ones(len(keys)))
